@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import spending
+from ledgerlake.operators import patterns, spending
 from ledgerlake.operators.messages import typed_transactions, usable_transactions
 from ledgerlake.sources.tables import read_table
 
@@ -59,3 +59,23 @@ def implied_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.dormant_accounts(usable(spark, data_dir))
+
+
+def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.duplicate_charges(usable(spark, data_dir))
+
+
+def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.recurring_payments(usable(spark, data_dir))
+
+
+def transfer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.transfer_pairs(usable(spark, data_dir))
+
+
+def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.refund_matching(usable(spark, data_dir))
+
+
+def unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.unusual_amounts(usable(spark, data_dir))
