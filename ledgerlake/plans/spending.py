@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import patterns, spending
+from ledgerlake.operators import analyzers, patterns, spending
 from ledgerlake.operators.messages import typed_transactions, usable_transactions
 from ledgerlake.sources.tables import read_table
 
@@ -79,3 +79,7 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.unusual_amounts(usable(spark, data_dir))
+
+
+def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyzers.running_balance(usable(spark, data_dir))
