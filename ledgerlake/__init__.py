@@ -7,3 +7,12 @@ SparkSession; jobs never stop the session and work with ANSI mode on.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions from this package that run in Python workers (pandas UDFs and
+# mapInPandas steps) are shipped by value, so executors need not have the
+# package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
