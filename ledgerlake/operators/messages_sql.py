@@ -44,6 +44,16 @@ msg AS (
 )"""
 
 
+def utf8_text_sql(value: str) -> str:
+    """DuckDB expression: message bytes as text, each non-ASCII byte of an invalid
+    value shown as U+FFFD (exact for values whose only non-ASCII bytes are invalid)."""
+    return (
+        f"coalesce(TRY(decode({value})), array_to_string(list_transform(range(1, octet_length({value}) + 1), "
+        f"lambda i: CASE WHEN CAST('0x' || substr(hex({value}), 2 * i - 1, 2) AS INTEGER) < 128 "
+        f"THEN chr(CAST('0x' || substr(hex({value}), 2 * i - 1, 2) AS INTEGER)) ELSE chr(65533) END), ''))"
+    )
+
+
 def with_typed(select_sql: str) -> str:
     """Prefix a SELECT over `typed` / `usable` with the typed-table CTEs."""
     return "WITH " + TYPED_TRANSACTIONS_CTE + "\n" + select_sql

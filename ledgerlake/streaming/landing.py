@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.json_text import parse_object, utf8_text, value_text
+from ledgerlake.operators.messages_sql import utf8_text_sql
 from ledgerlake.schema import FIELD_COLUMNS, HEADER
 
 LANDED_SCHEMA = T.StructType(
@@ -140,7 +141,7 @@ def kafka_starting_offsets(starts: DataFrame) -> str:
 _LAND_CTE = r"""
 m AS (SELECT topic, "partition", "offset", any_value("timestamp") AS "timestamp", any_value(value) AS value
       FROM topic_messages GROUP BY ALL),
-d AS (SELECT *, coalesce(TRY(decode(value)), '') AS s FROM m WHERE value IS NOT NULL),
+d AS (SELECT *, """ + utf8_text_sql("value") + r""" AS s FROM m WHERE value IS NOT NULL),
 o AS (SELECT *, coalesce(json_valid(s) AND json_type(CASE WHEN json_valid(s) THEN s END) = 'OBJECT', false) AS ok FROM d),
 f AS (
   SELECT *, list_transform(['Account Type','Account Number','Transaction Date','Cheque Number',
