@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import analyzers, patterns, spending
+from ledgerlake.operators import analyzers, graphs, patterns, sketches, spending
 from ledgerlake.operators.messages import typed_transactions, usable_transactions
 from ledgerlake.sources.tables import read_table
 
@@ -83,3 +83,35 @@ def unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyzers.running_balance(usable(spark, data_dir))
+
+
+def approx_distinct_merchants_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_merchants_per_account(usable(spark, data_dir))
+
+
+def approx_daily_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_daily_active_accounts(usable(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_amount_quantiles(usable(spark, data_dir))
+
+
+def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_merchants(typed(spark, data_dir))
+
+
+def sample_transactions_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.sample_transactions_by_type(typed(spark, data_dir))
+
+
+def transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.transfer_groups(usable(spark, data_dir))
+
+
+def merchant_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.merchant_name_variants(typed(spark, data_dir))
+
+
+def merchant_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.merchant_name_clusters(typed(spark, data_dir))
