@@ -271,3 +271,48 @@ def resume_start_offsets(commits: DataFrame, envelope: DataFrame, group: str = "
     return lows.join(latest, ["topic", "partition"], "full").select(
         "topic", "partition", F.coalesce("committed", "low").alias("start_offset")
     )
+
+
+COMPACTED_COLUMNS = ("topic", "partition", *FIELD_COLUMNS, "balance", "corrupt_record")
+
+
+def compact_lake(records: DataFrame, target_root: str, max_records_per_file: int = 100_000) -> str:
+    """Rewrite lake records into larger JSON files per topic/partition folder.
+
+    Records are range-partitioned by (topic, partition, path, line_no), so
+    a large topic partition is spread over several tasks in order, and each
+    task writes files of at most `max_records_per_file` records.  The new
+    layout is published as a new version (see `sources.versioned`); the old
+    layout stays readable until then.  Returns the version name.
+    """
+    from ledgerlake.sources.versioned import write_version
+
+    ordered = records.repartitionByRange("topic", "partition", "path", "line_no").select(*COMPACTED_COLUMNS)
+    return write_version(
+        ordered,
+        target_root,
+        partition_by=["topic", "partition"],
+        fmt="json",
+        options={"maxRecordsPerFile": str(max_records_per_file)},
+    )
+
+
+def read_compacted(spark, target_root: str) -> DataFrame:
+    """The compacted lake's records (topic and partition come from the folders)."""
+    from pyspark.sql import types as T
+
+    from ledgerlake.sources.versioned import read_current
+
+    schema = T.StructType(
+        [T.StructField(c, T.StringType()) for c in (*FIELD_COLUMNS, "balance", "corrupt_record")]
+        + [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType())]
+    )
+    return read_current(spark, target_root, fmt="json", schema=schema).select(*COMPACTED_COLUMNS)
+
+
+LAKE_COMPACTION_SQL = (
+    "WITH r AS (" + READ_LAKE_RECORDS_SQL + """)
+SELECT topic, "partition", account_type, account_number, transaction_date, cheque_number, description_1,
+       description_2, cad_text, usd_text, balance, corrupt_record FROM r
+"""
+)

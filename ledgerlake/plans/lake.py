@@ -1,9 +1,14 @@
 """Jobs over the landed lake and the consumers' commit log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlake.operators import lake
+from ledgerlake.operators import lake, tables
+from ledgerlake.operators.messages import typed_transactions
+from ledgerlake.schema import TYPED_COLUMNS
 from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.versioned import read_current
+from ledgerlake.streaming.runner import scratch_root
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +43,29 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.consumer_lag(
         read_table(spark, data_dir, "committed_offsets"), read_table(spark, data_dir, "topic_messages")
     )
+
+
+def typed_lake_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed lake table to a fresh location and read the published version."""
+    root = scratch_root(spark, "typed_lake_table")
+    records = lake.typed_lake_records(lake.read_lake_records(_objects(spark, data_dir)))
+    tables.write_typed_lake_table(records, root)
+    return read_current(spark, root).select(*lake.TYPED_LAKE_COLUMNS)
+
+
+def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the lake's records into a fresh location and read the compacted layout."""
+    root = scratch_root(spark, "lake_compaction")
+    lake.compact_lake(lake.read_lake_records(_objects(spark, data_dir)), root, max_records_per_file=1000)
+    return lake.read_compacted(spark, root)
+
+
+def merge_messages_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge messages sent before 2024-07-01, then all messages, then all again."""
+    root = scratch_root(spark, "merge_messages_into_table")
+    envelope = read_table(spark, data_dir, "topic_messages")
+    first = envelope.where(F.col("timestamp") < F.lit("2024-07-01 00:00:00+00:00").cast("timestamp"))
+    tables.merge_into_table(spark, typed_transactions(first), root)
+    tables.merge_into_table(spark, typed_transactions(envelope), root)
+    tables.merge_into_table(spark, typed_transactions(envelope), root)
+    return read_current(spark, root).select(*TYPED_COLUMNS)
