@@ -8,9 +8,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one table; the scan prunes columns and pushes filters."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Batch read of one table; the scan prunes columns and pushes filters.
+
+    With `spread`, a table that yields fewer input splits than the cluster
+    has cores (a small table in one row group) is dealt round-robin over
+    the cores, so parse-heavy steps use them all.  Large tables have many
+    splits and are left as they are.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
