@@ -19,6 +19,20 @@ def _header_array() -> Column:
     return F.array(*[F.lit(h) for h in HEADER])
 
 
+def drop_tombstones(envelope: DataFrame) -> DataFrame:
+    """Messages whose value is NULL delete nothing here; they are skipped."""
+    return envelope.where(F.col("value").isNotNull())
+
+
+def encode_records(records: DataFrame, columns: tuple[str, ...] = HEADER) -> DataFrame:
+    """Each row's `columns` as a compact UTF-8 JSON object in column order (the message value).
+
+    NULL fields are written as JSON null, so every record carries every key.
+    """
+    obj = F.to_json(F.struct(*[F.col(f"`{c}`").alias(c) for c in columns]), {"ignoreNullFields": "false"})
+    return records.select(obj.cast("binary").alias("value"))
+
+
 def distinct_messages(envelope: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
