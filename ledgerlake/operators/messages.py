@@ -9,6 +9,7 @@ charges) and are all kept.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.functions.fields import blank_to_null, parse_amount, parse_statement_date
 from ledgerlake.functions.json_text import is_utf8, parse_object, utf8_text, value_text
@@ -114,6 +115,25 @@ def typed_records(records: DataFrame) -> list[Column]:
     ]
 
 
+def _record_schema() -> T.StructType:
+    return T.StructType(
+        [T.StructField(h, T.StringType()) for h in HEADER] + [T.StructField("_corrupt_record", T.StringType())]
+    )
+
+
+def record_struct(text: Column) -> Column:
+    """JSON text -> struct of the eight header fields as strings, plus `_corrupt_record`.
+
+    This is Spark's streaming JSON reader with a fixed schema: no
+    intermediate value per key, so it is the cheapest parse for the typed
+    table.  A value that is not a JSON object gets its text in
+    `_corrupt_record` (empty text gives a NULL struct).  Whole-number JSON
+    numbers come out without ".0"; that changes no typed value, so field
+    text for display uses the VARIANT path instead.
+    """
+    return F.from_json(text, _record_schema(), {"columnNameOfCorruptRecord": "_corrupt_record"})
+
+
 def typed_transactions(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
     """The typed transaction table: one row per message whose value is a JSON object.
 
@@ -122,9 +142,14 @@ def typed_transactions(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
     before the de-duplication shuffle, so only the typed columns cross it.
     Set `dedupe=False` when the input already holds each key once.
     """
-    parsed = with_record(envelope.select(*MESSAGE_KEY, F.col("timestamp").alias("msg_ts"), "value"))
-    parsed = parsed.where(F.col("_obj").isNotNull())
-    fields = parsed.select(*MESSAGE_KEY, "msg_ts", *header_fields(F.col("_obj")))
+    rec = record_struct(utf8_text(F.col("value")))
+    parsed = envelope.where(F.col("value").isNotNull()).select(
+        *MESSAGE_KEY, F.col("timestamp").alias("msg_ts"), rec.alias("_r")
+    )
+    parsed = parsed.where(F.col("_r").isNotNull() & F.col("_r._corrupt_record").isNull())
+    fields = parsed.select(
+        *MESSAGE_KEY, "msg_ts", *[F.col("_r").getField(h).alias(c) for h, c in zip(HEADER, FIELD_COLUMNS)]
+    )
     typed = fields.select(*MESSAGE_KEY, "msg_ts", *typed_records(fields)).select(*TYPED_COLUMNS)
     return typed.dropDuplicates(list(MESSAGE_KEY)) if dedupe else typed
 

@@ -10,8 +10,8 @@ def test_cli_reads_lake_and_fails_on_missing(spark, scratch_dir, capsys):
     os.makedirs(folder)
     # Invented lake objects: one credit below a dollar, one debit, one cut-off record.
     objects = {
-        "topic1+0+0000000001.json": '{"CAD$":"0.68","Description 1":"A"}',
-        "topic1+0+0000000002.json": '{"CAD$":"-4","Description 1":"B"}',
+        "topic1+0+0000000001.json": '{"CAD$":"0.68","Description 1":"CREDITSHOP"}',
+        "topic1+0+0000000002.json": '{"CAD$":"-4","Description 1":"DEBITSHOP"}',
         "topic1+0+0000000003.json": '{"CAD$":"9400","Descr',
     }
     for name, text in objects.items():
@@ -19,5 +19,5 @@ def test_cli_reads_lake_and_fails_on_missing(spark, scratch_dir, capsys):
             f.write(text)
     assert main(["--lake", os.path.join(scratch_dir, "landing")]) == 0
     out = capsys.readouterr().out
-    assert "0.68" in out and "-4" not in out
+    assert "CREDITSHOP" in out and "DEBITSHOP" not in out
     assert main(["--lake", os.path.join(scratch_dir, "missing")]) == 1
