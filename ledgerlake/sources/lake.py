@@ -63,3 +63,43 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
     )
     return files.select("path", F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
+
+
+def topic_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the topic folders directly under a lake root (a short listing, no file reads)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(
+        s.getPath().getName()
+        for s in fs.listStatus(path)
+        if s.isDirectory() and not s.getPath().getName().startswith(("_", "."))
+    )
+
+
+def read_lake(
+    spark: SparkSession,
+    root: str,
+    topics: list[str] | None = None,
+    schema=None,
+    store_options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a lake written as JSON records under <root>/<topic>/partition=<n>/.
+
+    Each topic folder is read with itself as base path, so `partition` is a
+    folder column and filters on it prune folders before any file is
+    opened.  With a `schema` nothing is inferred (one pass less over the
+    data).  `topics` defaults to the topic folders found under `root`.
+    """
+    names = topics or topic_folders(spark, root)
+    frames = []
+    for t in names:
+        reader = spark.read.options(**(store_options or {}))
+        if schema is not None:
+            reader = reader.schema(schema)
+        base = f"{root.rstrip('/')}/{t}"
+        frames.append(reader.option("basePath", base).json(base).withColumn("topic", F.lit(t)))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

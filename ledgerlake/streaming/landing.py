@@ -59,16 +59,18 @@ def start_landing(
     max_records_per_file: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    fmt: str = "json",
 ):
     """Start the file sink for one topic; returns the StreamingQuery.
 
     `max_records_per_file` caps records per landed file (files also end at
     task and micro-batch boundaries).  By default the query processes what
     is available and stops; pass `processing_time` to run continuously.
+    `fmt="parquet"` lands typed-ready columnar files instead of JSON.
     """
     rows = landing_records(envelope.where(F.col("topic") == topic)).drop("topic")
     writer = (
-        rows.writeStream.format("json")
+        rows.writeStream.format(fmt)
         .outputMode("append")
         .partitionBy("partition")
         .option("timestampFormat", TIMESTAMP_FORMAT)
@@ -115,6 +117,22 @@ def read_landed(spark: SparkSession, lake_root: str, topics: list[str]) -> DataF
     return out.select(*LANDED_COLUMNS)
 
 
+def landed_file_starts(spark: SparkSession, lake_root: str, topic: str) -> DataFrame:
+    """Per landed file of a topic: partition, first offset, record count.
+
+    Spark names the files it writes, so the start offset that an object
+    store sink would put in the name is read from the records instead.
+    """
+    landed = (
+        spark.read.schema(T.StructType([*LANDED_SCHEMA.fields, T.StructField("partition", T.IntegerType())]))
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .json(f"{lake_root.rstrip('/')}/{topic}")
+    )
+    return landed.groupBy(F.col("_metadata.file_path").alias("file"), "partition").agg(
+        F.min("offset").alias("start_offset"), F.count(F.lit(1)).alias("records")
+    )
+
+
 def resume_from_commits(envelope: DataFrame, starts: DataFrame) -> DataFrame:
     """Keep messages at or after each partition's start offset.
 

@@ -29,3 +29,15 @@ def test_land_restart_and_file_cap(spark, scratch_dir):
             if f.endswith(".json") and "_spark_metadata" not in root:
                 with open(os.path.join(root, f), encoding="utf-8") as fh:
                     assert sum(1 for _ in fh) <= 50
+
+
+def test_landed_files_respect_cap_and_starts(spark, scratch_dir):
+    from ledgerlake.streaming.landing import landed_file_starts
+
+    source = table_path(sf_dir("sf0.001"), "topic_messages")
+    lake, ckpt = f"{scratch_dir}/lake", f"{scratch_dir}/ckpt"
+    land_topics(read_topic(spark, source, fmt="parquet", streaming=True), lake, ckpt, ["card-statements"], max_records_per_file=7)
+    files = landed_file_starts(spark, lake, "card-statements").collect()
+    assert files and all(r["records"] <= 7 for r in files)
+    landed = read_landed(spark, lake, ["card-statements"])
+    assert sum(r["records"] for r in files) == landed.count()
