@@ -96,7 +96,7 @@ def statement_record_errors(lines: DataFrame) -> DataFrame:
         "line_no",
         n.cast("int").alias("field_count"),
         expected.cast("int").alias("expected_count"),
-        "record",
+        F.regexp_replace("record", "\r", "").alias("record"),
     )
 
 

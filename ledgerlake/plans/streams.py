@@ -12,7 +12,7 @@ from ledgerlake.operators import lake, progress
 from ledgerlake.sources.tables import read_table, table_path
 from ledgerlake.sources.topic import read_topic
 from ledgerlake.streaming import aggregates, landing
-from ledgerlake.streaming.runner import run_append, run_complete, scratch_root
+from ledgerlake.streaming.runner import read_latest, run_append, run_updates, scratch_root
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,22 +54,24 @@ def stream_credit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out")
 
 
-def _complete(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+def _summary(spark: SparkSession, name: str, df: DataFrame, keys: list[str]) -> DataFrame:
     root = scratch_root(spark, name)
-    run_complete(df, f"{root}/out", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out")
+    run_updates(df, f"{root}/log", f"{root}/checkpoint")
+    return read_latest(spark, f"{root}/log", keys)
 
 
 def stream_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _complete(spark, "stream_daily_spend", aggregates.daily_spend(_stream(spark, data_dir)))
+    return _summary(spark, "stream_daily_spend", aggregates.daily_spend(_stream(spark, data_dir)), ["account_number", "txn_date"])
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _complete(spark, "stream_late_arrivals", aggregates.late_arrivals(_stream(spark, data_dir)))
+    return _summary(spark, "stream_late_arrivals", aggregates.late_arrivals(_stream(spark, data_dir)), ["topic", "arrival_month"])
 
 
 def stream_hourly_message_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _complete(spark, "stream_hourly_message_rates", aggregates.hourly_message_rates(_stream(spark, data_dir)))
+    return _summary(
+        spark, "stream_hourly_message_rates", aggregates.hourly_message_rates(_stream(spark, data_dir)), ["topic", "window_start"]
+    )
 
 
 def stream_partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,13 +79,14 @@ def stream_partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     are computed over the de-duplicated messages the same stream lands."""
     root = scratch_root(spark, "stream_partition_progress")
     stream = _stream(spark, data_dir)
-    run_complete(aggregates.partition_counters(stream), f"{root}/counters", f"{root}/checkpoint-counters")
+    run_updates(aggregates.partition_counters(stream), f"{root}/counters", f"{root}/checkpoint-counters")
     run_append(
         aggregates.dedupe_messages(stream).select("topic", "partition", "offset", "timestamp"),
         f"{root}/messages",
         f"{root}/checkpoint-messages",
     )
-    return progress.partition_progress(spark.read.parquet(f"{root}/messages"), spark.read.parquet(f"{root}/counters"))
+    counters = read_latest(spark, f"{root}/counters", ["topic", "partition"])
+    return progress.partition_progress(spark.read.parquet(f"{root}/messages"), counters)
 
 
 def statement_send_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ledgerlake.session import ensure_checkpoint_dir
 
@@ -25,8 +26,33 @@ def run_append(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
     _finish(writer.start())
 
 
+def run_updates(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> None:
+    """Maintain a keyed summary as a change log.
+
+    In update mode each micro-batch emits only the keys whose values
+    changed; they are appended with the batch id, so a batch's write costs
+    what the batch changed, not the size of the whole summary.  A batch
+    replayed after a failure writes the same rows again under the same id,
+    which `read_latest` treats as one.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+
+    writer = df.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    _finish(writer.start())
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current summary from a change log: the newest row of each key."""
+    log = spark.read.parquet(path)
+    newest = F.max("_batch").over(Window.partitionBy(*keys))
+    return log.withColumn("_newest", newest).where(F.col("_batch") == F.col("_newest")).drop("_batch", "_newest").dropDuplicates(keys)
+
+
 def run_complete(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> None:
-    """Maintain a keyed summary: each micro-batch rewrites the whole (key-bounded) result."""
+    """Maintain a small keyed summary: each micro-batch rewrites the whole result."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)

@@ -41,3 +41,50 @@ def test_landed_files_respect_cap_and_starts(spark, scratch_dir):
     assert files and all(r["records"] <= 7 for r in files)
     landed = read_landed(spark, lake, ["card-statements"])
     assert sum(r["records"] for r in files) == landed.count()
+
+
+def test_restart_counts_each_message_once(spark, scratch_dir):
+    from ledgerlake.operators.messages import typed_transactions, usable_transactions
+    from ledgerlake.operators.spending import MONEY
+    from ledgerlake.streaming import aggregates
+    from ledgerlake.streaming.runner import read_latest, run_append, run_updates
+
+    topic = spark.read.parquet(table_path(sf_dir("odd"), "topic_messages"))
+    src = f"{scratch_dir}/src"
+    early = topic.where(F.col("timestamp") < F.lit("2024-07-01 00:00:00+00:00").cast("timestamp"))
+    early.write.parquet(f"{src}/part=a")
+    keys = ["account_number", "txn_date"]
+
+    def run():
+        stream = read_topic(spark, src, fmt="parquet", streaming=True)
+        run_updates(aggregates.daily_spend(stream), f"{scratch_dir}/log", f"{scratch_dir}/ck-spend")
+        stream = read_topic(spark, src, fmt="parquet", streaming=True)
+        run_append(aggregates.credit_alerts(stream), f"{scratch_dir}/alerts", f"{scratch_dir}/ck-alerts")
+        stream = read_topic(spark, src, fmt="parquet", streaming=True)
+        run_append(aggregates.dedupe_messages(stream), f"{scratch_dir}/dedup", f"{scratch_dir}/ck-dedup")
+
+    run()
+    # The second file repeats every early message (a re-read) and adds the rest.
+    topic.write.parquet(f"{src}/part=b")
+    run()
+    run()
+
+    a = F.col("amount_cad")
+    expected = (
+        usable_transactions(typed_transactions(topic))
+        .groupBy(*keys)
+        .agg(
+            F.sum(F.when(a < 0, -a).otherwise(0)).cast(MONEY).alias("spend"),
+            F.sum(F.when(a > 0, a).otherwise(0)).cast(MONEY).alias("credits"),
+            F.count(F.lit(1)).alias("txns"),
+        )
+    )
+    got = read_latest(spark, f"{scratch_dir}/log", keys).select(*keys, "spend", "credits", "txns")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+    alerts = spark.read.parquet(f"{scratch_dir}/alerts")
+    assert alerts.count() == alerts.select("topic", "partition", "offset").distinct().count()
+    assert alerts.count() == typed_transactions(topic).where(a >= 1000).count()
+
+    dedup = spark.read.parquet(f"{scratch_dir}/dedup")
+    assert dedup.count() == topic.select("topic", "partition", "offset").distinct().count()
