@@ -316,3 +316,47 @@ SELECT topic, "partition", account_type, account_number, transaction_date, chequ
        description_2, cad_text, usd_text, balance, corrupt_record FROM r
 """
 )
+
+
+def _canonical_object_sql(text: str) -> str:
+    """DuckDB expression: a JSON object's sorted key/value pairs, numbers compared as doubles."""
+    v = f"""json_extract({text}, '$."' || k || '"')"""
+    return (
+        f"list_sort(list_transform(json_keys({text}), lambda k: k || chr(1) || CASE json_type({v}) "
+        f"WHEN 'VARCHAR' THEN 's' || json_extract_string({text}, '$.\"' || k || '\"') "
+        f"WHEN 'BIGINT' THEN 'n' || CAST(CAST({v} AS DOUBLE) AS VARCHAR) "
+        f"WHEN 'UBIGINT' THEN 'n' || CAST(CAST({v} AS DOUBLE) AS VARCHAR) "
+        f"WHEN 'DOUBLE' THEN 'n' || CAST(CAST({v} AS DOUBLE) AS VARCHAR) "
+        f"ELSE 'o' || CAST({v} AS VARCHAR) END))"
+    )
+
+
+LAKE_TOPIC_RECONCILIATION_SQL = r"""
+WITH l AS (
+  SELECT path, list_filter(string_split(content, chr(10)), lambda x: x <> '') AS ls FROM lake_objects
+), one AS (
+  SELECT path, ls[1] AS line,
+    regexp_extract(path, '([^/]+)/partition=([0-9]+)/[^/]*\+([0-9]+)\.json$', 1) AS topic,
+    CAST(regexp_extract(path, '([^/]+)/partition=([0-9]+)/[^/]*\+([0-9]+)\.json$', 2) AS INTEGER) AS "partition",
+    CAST(regexp_extract(path, '([^/]+)/partition=([0-9]+)/[^/]*\+([0-9]+)\.json$', 3) AS BIGINT) AS "offset"
+  FROM l WHERE len(ls) = 1
+), m AS (
+  SELECT topic, "partition", "offset", any_value(value) AS value FROM topic_messages GROUP BY ALL
+), low AS (SELECT topic, "partition", MIN("offset") AS low FROM m GROUP BY ALL),
+chk AS (
+  SELECT one.*, m.value, m."offset" IS NOT NULL AS found,
+    CASE WHEN json_valid(one.line) AND json_type(CASE WHEN json_valid(one.line) THEN one.line END) = 'OBJECT'
+         THEN one.line ELSE NULL END AS lj,
+    CASE WHEN TRY(decode(m.value)) IS NOT NULL AND json_valid(TRY(decode(m.value)))
+          AND json_type(CASE WHEN json_valid(TRY(decode(m.value))) THEN TRY(decode(m.value)) END) = 'OBJECT'
+         THEN TRY(decode(m.value)) ELSE NULL END AS mj
+  FROM one JOIN low USING (topic, "partition")
+  LEFT JOIN m USING (topic, "partition", "offset")
+  WHERE one."offset" >= low.low
+)
+SELECT path, topic, "partition", "offset",
+  CASE WHEN NOT found THEN 'missing'
+       WHEN lj IS NOT NULL AND mj IS NOT NULL AND """ + _canonical_object_sql("coalesce(lj, '{}')") + " = " + _canonical_object_sql("coalesce(mj, '{}')") + r"""
+       THEN 'match' ELSE 'differs' END AS status
+FROM chk
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.fields import month_start
 from ledgerlake.functions.text import cleaned_code, question_key
+from ledgerlake.operators.questions import run_completions
+from ledgerlake.schema import TYPED_SCHEMA
 
 
 def _month_index(d: Column) -> Column:
@@ -140,11 +142,21 @@ def query_template(code: Column) -> Column:
 
 
 def intent_examples(questions: DataFrame, completions: DataFrame) -> DataFrame:
-    """(question_id, text, template) for questions whose completion ended normally as one SELECT."""
+    """(question_id, text, template) for questions whose completion was accepted.
+
+    Accepted: the model stopped normally and the cleaned code passes the
+    query guard and runs against the transactions view's schema (it is
+    tried on an empty view, so only planning work is spent).  The first
+    accepted attempt of a question gives its template.
+    """
+    spark = questions.sparkSession
     done = completions.dropDuplicates(["question_id", "attempt"]).where(F.col("finish_reason") == "stop")
-    code = cleaned_code(F.col("completion"))
-    shaped = done.select("question_id", "attempt", query_template(code).alias("template"))
-    accepted = shaped.where(F.col("template").rlike(r"^(select|with) ") & ~F.col("template").contains(";"))
+    cleaned = done.select("question_id", "attempt", cleaned_code(F.col("completion")).alias("generated_code"))
+    empty = spark.createDataFrame([], TYPED_SCHEMA)
+    ran = run_completions(spark, empty, cleaned)
+    accepted = ran.where(F.col("status") == "ok").select(
+        "question_id", "attempt", query_template(F.col("generated_code")).alias("template")
+    )
     first = accepted.groupBy("question_id").agg(F.min_by("template", "attempt").alias("template"))
     return questions.join(first, "question_id").select(
         "question_id", question_key(F.col("description")).alias("text"), "template"

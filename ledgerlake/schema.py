@@ -61,3 +61,20 @@ TYPED_COLUMNS = (
     "amount_cad",
     "amount_usd",
 )
+
+TYPED_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("msg_ts", T.TimestampType()),
+        T.StructField("account_type", T.StringType()),
+        T.StructField("account_number", T.StringType()),
+        T.StructField("txn_date", T.DateType()),
+        T.StructField("cheque_number", T.StringType()),
+        T.StructField("merchant", T.StringType()),
+        T.StructField("memo", T.StringType()),
+        T.StructField("amount_cad", AMOUNT),
+        T.StructField("amount_usd", AMOUNT),
+    ]
+)

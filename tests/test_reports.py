@@ -212,3 +212,11 @@ def test_spending_forecast(spark, folder):
             f = icpt + slope * (months[-1] + 1)
         assert abs(float(got[acct]["forecast_spend"]) - max(f, 0.0)) <= 0.02, acct
         assert got[acct]["history_months"] == len(months)
+
+
+def test_intent_model_beats_majority(spark):
+    out = model_jobs.question_intent_model(spark, sf_dir("sf0.01")).toPandas()
+    assert len(out) > 20
+    accuracy = out.correct.mean()
+    majority = out.template.value_counts().iloc[0] / len(out)
+    assert accuracy >= 0.6 and accuracy > majority
