@@ -173,3 +173,17 @@ WITH f AS (
 )
 SELECT file_name, group_first, copies FROM g WHERE copies >= 2
 """
+
+
+def publish_statement_lines(lines: DataFrame, target: str, topic: str, quarantine_path: str, fmt: str = "kafka", options: dict | None = None) -> None:
+    """The statement producer as a batch job.
+
+    Records whose field count differs from their header go to the
+    quarantine table at `quarantine_path` (Parquet, appended); every other
+    data record is published as one keyless JSON message to `topic`.  The
+    write returns after all producers have flushed.
+    """
+    from ledgerlake.sources.topic import write_topic
+
+    statement_record_errors(lines).write.mode("append").parquet(quarantine_path)
+    write_topic(publish_statements(lines).select("value"), target, topic, fmt=fmt, options=options)

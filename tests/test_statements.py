@@ -68,3 +68,20 @@ def test_headers_and_copies(spark):
     assert variants == {HEADER: (8, 3)}
     copies = {r["file_name"]: (r["group_first"], r["copies"]) for r in duplicate_statement_files(_lines(spark)).collect()}
     assert copies == {"b.csv": ("b.csv", 2), "c.csv": ("b.csv", 2)}
+
+
+def test_publish_to_topic_and_quarantine(spark, scratch_dir):
+    from ledgerlake.operators.messages import decode_messages
+    from ledgerlake.operators.statements import publish_statement_lines
+
+    target, quarantine = f"{scratch_dir}/topic", f"{scratch_dir}/quarantine"
+    publish_statement_lines(_lines(spark), target, "statements", quarantine, fmt="parquet")
+    errors, published = _brute()
+    assert spark.read.parquet(quarantine).count() == len(errors)
+    sent = spark.read.parquet(target)
+    assert sent.count() == len(published) and "key" not in sent.columns
+    values = sorted(bytes(r["value"]).decode() for r in sent.collect())
+    assert values == sorted(v for _, _, v in published)
+    env = sent.selectExpr("CAST(NULL AS BINARY) AS key", "value", "topic", "0 AS partition",
+                          "monotonically_increasing_id() AS offset", "current_timestamp() AS timestamp", "0 AS timestampType")
+    assert {r["status"] for r in decode_messages(env).collect()} == {"ok"}

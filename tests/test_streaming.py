@@ -88,3 +88,23 @@ def test_restart_counts_each_message_once(spark, scratch_dir):
 
     dedup = spark.read.parquet(f"{scratch_dir}/dedup")
     assert dedup.count() == topic.select("topic", "partition", "offset").distinct().count()
+
+
+def test_resume_twice_adds_nothing(spark, scratch_dir):
+    from ledgerlake.operators.lake import resume_start_offsets
+    from ledgerlake.sources.tables import read_table
+    from ledgerlake.streaming.landing import resume_from_commits
+
+    folder = sf_dir("sf0.001")
+    source = table_path(folder, "topic_messages")
+    starts = resume_start_offsets(read_table(spark, folder, "committed_offsets"), read_table(spark, folder, "topic_messages"))
+    topics = ["bank-statements", "card-statements"]
+    lake, ckpt = f"{scratch_dir}/lake", f"{scratch_dir}/ckpt"
+    for _ in range(2):
+        stream = read_topic(spark, source, fmt="parquet", streaming=True)
+        land_topics(resume_from_commits(stream, starts), lake, ckpt, topics)
+    landed = read_landed(spark, lake, topics)
+    keys = landed.select("topic", "partition", "offset")
+    assert keys.count() == keys.distinct().count()
+    low = {(r["topic"], r["partition"]): r["start_offset"] for r in starts.collect()}
+    assert all(r["offset"] >= low[(r["topic"], r["partition"])] for r in keys.collect())
