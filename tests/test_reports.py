@@ -220,3 +220,32 @@ def test_intent_model_beats_majority(spark):
     accuracy = out.correct.mean()
     majority = out.template.value_counts().iloc[0] / len(out)
     assert accuracy >= 0.6 and accuracy > majority
+
+
+def test_spend_profiles_and_clusters(spark):
+    from ledgerlake.operators.models import MERCHANT_KINDS, account_spend_clusters, account_spend_profiles
+
+    folder = sf_dir("sf0.001")
+    u = _usable("sf0.001")
+    d = u[(u.amount_cad < 0) & u.merchant.notna()].copy()
+
+    def kind(m):
+        up = m.upper()
+        for k, words in MERCHANT_KINDS:
+            if any(w in up for w in words):
+                return k
+        return "other"
+
+    d["kind"] = d.merchant.map(kind)
+    d["x"] = -d.amount_cad.astype(float)
+    spending_rows = spending_jobs.usable(spark, folder)
+    prof = {r["account_number"]: r for r in account_spend_profiles(spending_rows).collect()}
+    assert set(prof) == set(d.account_number)
+    for acct, g in d.groupby("account_number"):
+        total = g.x.sum()
+        for k, share in (g.groupby("kind").x.sum() / total).items():
+            assert abs(prof[acct][f"share_{k}"] - share) < 1e-9
+        assert prof[acct]["months"] == len({(t.year, t.month) for t in g.txn_date})
+    clusters = account_spend_clusters(spending_rows, k=3).collect()
+    assert {r["account_number"] for r in clusters} == set(prof)
+    assert {r["cluster"] for r in clusters} <= {0, 1, 2}
