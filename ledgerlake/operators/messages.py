@@ -50,11 +50,6 @@ def with_record(envelope: DataFrame, value_col: str = "value") -> DataFrame:
     return envelope.withColumn("_obj", parse_object(utf8_text(F.col(value_col))))
 
 
-def header_fields(obj: Column) -> list[Column]:
-    """The eight header fields of a parsed record as field text columns."""
-    return [value_text(obj[h]).alias(c) for h, c in zip(HEADER, FIELD_COLUMNS)]
-
-
 def extra_keys(obj: Column) -> Column:
     """Sorted keys of a record other than the eight header names."""
     return F.array_sort(F.filter(F.map_keys(obj), lambda k: ~F.array_contains(_header_array(), k)))

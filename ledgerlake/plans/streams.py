@@ -6,7 +6,6 @@ session's checkpoint folder and returns what it wrote.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlake.operators import lake, progress
 from ledgerlake.sources.tables import read_table, table_path

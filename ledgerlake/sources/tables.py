@@ -22,17 +22,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
         if df.rdd.getNumPartitions() < cores:
             df = df.repartition(cores)
     return df
-
-
-def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one table's files, with the table's own schema.
-
-    A file source needs its schema up front; it is taken from the existing
-    files, so new files must share it.
-    """
-    path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)

@@ -49,14 +49,3 @@ def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     log = spark.read.parquet(path)
     newest = F.max("_batch").over(Window.partitionBy(*keys))
     return log.withColumn("_newest", newest).where(F.col("_batch") == F.col("_newest")).drop("_batch", "_newest").dropDuplicates(keys)
-
-
-def run_complete(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> None:
-    """Maintain a small keyed summary: each micro-batch rewrites the whole result."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    writer = df.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    _finish(writer.start())

@@ -32,3 +32,15 @@ def test_read_lake_partition_pruning(spark, scratch_dir, capsys):
     one.explain("formatted")
     assert "PartitionFilters: [isnotnull(partition" in capsys.readouterr().out
     assert one.count() == 1
+
+
+def test_list_objects(spark, scratch_dir):
+    from ledgerlake.sources.lake import list_objects
+
+    folder = os.path.join(scratch_dir, "t", "partition=0")
+    os.makedirs(folder)
+    for i in range(3):
+        with open(os.path.join(folder, f"t+0+{i:010d}.json"), "w") as f:
+            f.write("{}" * (i + 1))
+    rows = sorted((os.path.basename(r["path"]), r["size"]) for r in list_objects(spark, scratch_dir).collect())
+    assert rows == [("t+0+0000000000.json", 2), ("t+0+0000000001.json", 4), ("t+0+0000000002.json", 6)]
