@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.fields import month_start
 from ledgerlake.functions.text import cleaned_code, question_key
+from ledgerlake.operators.messages_sql import with_typed
 from ledgerlake.operators.questions import run_completions
 from ledgerlake.schema import TYPED_SCHEMA
 
@@ -190,3 +191,33 @@ def question_intent_model(questions: DataFrame, completions: DataFrame, test_fra
         "question_id", "text", "template", "predicted_template",
         (F.col("template") == F.col("predicted_template")).alias("correct"),
     )
+
+
+def merchant_kind_spending(txns: DataFrame) -> DataFrame:
+    """Spend and debit count per account, merchant kind and calendar month.
+
+    The kind comes from keywords in the merchant name (`MERCHANT_KINDS`);
+    this is the spending profile that `account_spend_clusters` groups.
+    """
+    debits = txns.where((F.col("amount_cad") < 0) & F.col("merchant").isNotNull())
+    return debits.groupBy(
+        "account_number", merchant_kind(F.col("merchant")).alias("kind"), month_start(F.col("txn_date")).alias("month")
+    ).agg(F.sum(-F.col("amount_cad")).cast("decimal(38,2)").alias("spend"), F.count(F.lit(1)).alias("debits"))
+
+
+def _kind_case_sql(col: str) -> str:
+    parts = []
+    for kind, words in MERCHANT_KINDS:
+        cond = " OR ".join(f"contains(upper({col}), '{w}')" for w in words)
+        parts.append(f"WHEN {cond} THEN '{kind}'")
+    return "CASE " + " ".join(parts) + " ELSE 'other' END"
+
+
+MERCHANT_KIND_SPENDING_SQL = with_typed(
+    "SELECT account_number, "
+    + _kind_case_sql("merchant")
+    + """ AS kind, CAST(date_trunc('month', txn_date) AS DATE) AS month,
+       CAST(SUM(-amount_cad) AS DECIMAL(38,2)) AS spend, COUNT(*) AS debits
+FROM usable WHERE amount_cad < 0 AND merchant IS NOT NULL GROUP BY ALL
+"""
+)

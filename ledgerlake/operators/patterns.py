@@ -244,3 +244,45 @@ SELECT d.topic, d."partition", d."offset", d.account_number, d.amount_cad,
 FROM d JOIN m USING (account_number) JOIN mad USING (account_number)
 WHERE mad.mad > 0 AND d.x > m.m + 5 * mad.mad
 """)
+
+
+def transfer_unmatched_legs(txns: DataFrame) -> DataFrame:
+    """Transfer references seen on one side only: money left and never arrived, or the reverse.
+
+    One row per reference whose rows are all negative ('out') or all
+    positive ('in'): the smallest account, total amount, first and last
+    date and number of legs.
+    """
+    a = F.col("amount_cad")
+    refs = txns.withColumn("reference", transfer_reference(F.col("memo"))).where(
+        F.col("reference").isNotNull() & (a != 0)
+    )
+    per_ref = refs.groupBy("reference").agg(
+        F.count(F.when(a < 0, 1)).alias("_out"),
+        F.count(F.when(a > 0, 1)).alias("_in"),
+        F.min("account_number").alias("account_number"),
+        F.sum("amount_cad").cast("decimal(38,2)").alias("amount"),
+        F.min("txn_date").alias("first_date"),
+        F.max("txn_date").alias("last_date"),
+        F.count(F.lit(1)).alias("legs"),
+    )
+    one_sided = per_ref.where((F.col("_out") == 0) | (F.col("_in") == 0))
+    return one_sided.select(
+        "reference",
+        F.when(F.col("_in") == 0, "out").otherwise("in").alias("side"),
+        "account_number",
+        "amount",
+        "first_date",
+        "last_date",
+        "legs",
+    )
+
+
+TRANSFER_UNMATCHED_LEGS_SQL = with_typed(r"""
+, r AS (SELECT *, regexp_replace(memo, '^\s+|\s+$', '', 'g') AS reference FROM usable WHERE amount_cad <> 0)
+SELECT reference, CASE WHEN COUNT(*) FILTER (WHERE amount_cad > 0) = 0 THEN 'out' ELSE 'in' END AS side,
+       MIN(account_number) AS account_number, CAST(SUM(amount_cad) AS DECIMAL(38,2)) AS amount,
+       MIN(txn_date) AS first_date, MAX(txn_date) AS last_date, COUNT(*) AS legs
+FROM r WHERE starts_with(reference, 'XFER ') GROUP BY reference
+HAVING COUNT(*) FILTER (WHERE amount_cad < 0) = 0 OR COUNT(*) FILTER (WHERE amount_cad > 0) = 0
+""")

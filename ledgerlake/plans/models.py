@@ -17,3 +17,7 @@ def account_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_intent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.question_intent_model(read_table(spark, data_dir, "questions"), read_table(spark, data_dir, "completions"))
+
+
+def merchant_kind_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.merchant_kind_spending(usable(spark, data_dir))

@@ -115,3 +115,7 @@ def merchant_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.merchant_name_clusters(typed(spark, data_dir))
+
+
+def transfer_unmatched_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.transfer_unmatched_legs(usable(spark, data_dir))
