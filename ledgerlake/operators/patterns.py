@@ -106,15 +106,22 @@ def refund_matching(txns: DataFrame, window_days: int = 60) -> DataFrame:
     debit is the latest one, ties by the smallest message key; a debit may
     serve several credits.
 
-    This is an as-of join done without pairing rows: credits and debits of
-    one (account, merchant, amount) meet in one window, ordered by day with
-    debits first, and each credit takes the last debit seen.  To bound the
-    window of a busy key, days are cut into buckets of `window_days + 1`
-    days; a debit is also copied into the following bucket, so every credit
-    finds all debits of its look-back period inside its own bucket.
+    This is an as-of join done without pairing rows.  Rows are first
+    reduced to one per (account, merchant, amount, day) holding that day's
+    smallest debit message key and whether the day has a credit, so a key
+    with millions of rows contributes at most one row per day.  Those day
+    rows are scanned in day order and each credit day takes the last debit
+    day seen, its own day included.  Days are cut into buckets of
+    `window_days + 1` days and every day row is also copied into the
+    following bucket, so each credit day finds its whole look-back period
+    inside its own bucket and a window holds at most two buckets of days.
+    The matched debit is then joined back to every credit of that key and
+    day; both sides read the same de-duplicated rows, so the message table
+    is scanned and shuffled once.
     """
     width = window_days + 1
     a = F.col("amount_cad")
+    key = ["account_number", "merchant", "size"]
     base = txns.where(F.col("merchant").isNotNull() & (a != 0)).select(
         "account_number",
         "merchant",
@@ -125,38 +132,39 @@ def refund_matching(txns: DataFrame, window_days: int = 60) -> DataFrame:
         "partition",
         "offset",
     )
-    bucket = F.floor(F.col("day") / width)
-    credits = base.where("is_credit").withColumn("bucket", bucket)
-    debits = base.where(~F.col("is_credit")).withColumn(
-        "bucket", F.explode(F.array(bucket, bucket + 1))
+    credits = base.where("is_credit")
+    days = base.groupBy(*key, "day").agg(
+        F.min(F.when(~F.col("is_credit"), F.struct("topic", "partition", "offset"))).alias("d"),
+        F.max("is_credit").alias("has_credit"),
     )
-    events = credits.unionByName(debits)
-    w = (
-        Window.partitionBy("account_number", "merchant", "size", "bucket")
-        .orderBy(
-            F.col("day"),
-            F.col("is_credit"),
-            F.col("topic").desc(),
-            F.col("partition").desc(),
-            F.col("offset").desc(),
-        )
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own_bucket = F.floor(F.col("day") / width)
+    events = days.select(
+        "*", own_bucket.alias("own"), F.explode(F.array(own_bucket, own_bucket + 1)).alias("bucket")
     )
-    debit = F.when(~F.col("is_credit"), F.struct("day", "topic", "partition", "offset"))
-    matched = events.withColumn("d", F.last(debit, ignorenulls=True).over(w)).where(
-        F.col("is_credit") & F.col("d").isNotNull() & (F.col("day") - F.col("d.day") <= window_days)
+    w = Window.partitionBy(*key, "bucket").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_debit = F.last(F.when(F.col("d").isNotNull(), F.struct(F.col("day").alias("debit_day"), "d")), ignorenulls=True)
+    matched_days = (
+        events.withColumn("m", last_debit.over(w))
+        .where(
+            F.col("has_credit")
+            & (F.col("bucket") == F.col("own"))
+            & F.col("m").isNotNull()
+            & (F.col("day") - F.col("m.debit_day") <= window_days)
+        )
+        .select(*key, "day", "m")
     )
+    matched = credits.join(matched_days, key + ["day"])
     return matched.select(
         F.col("topic").alias("credit_topic"),
         F.col("partition").alias("credit_partition"),
         F.col("offset").alias("credit_offset"),
-        F.col("d.topic").alias("debit_topic"),
-        F.col("d.partition").alias("debit_partition"),
-        F.col("d.offset").alias("debit_offset"),
+        F.col("m.d.topic").alias("debit_topic"),
+        F.col("m.d.partition").alias("debit_partition"),
+        F.col("m.d.offset").alias("debit_offset"),
         "account_number",
         "merchant",
         F.col("size").alias("amount"),
-        (F.col("day") - F.col("d.day")).cast("int").alias("days_between"),
+        (F.col("day") - F.col("m.debit_day")).cast("int").alias("days_between"),
     )
 
 
