@@ -1,7 +1,7 @@
 """Continuously maintained results over the topic stream.
 
 Every job de-duplicates re-read records by (topic, partition, offset) with
-streaming state, then aggregates.  Results that are keyed summaries run in
+streaming state (seen offset ranges per topic partition), then aggregates.  Results that are keyed summaries run in
 complete mode and each micro-batch rewrites the (small, key-bounded)
 summary; row-level outputs (alerts, de-duplicated messages) are appended
 through an exactly-once file sink.
@@ -16,16 +16,27 @@ from ledgerlake.operators import spending
 from ledgerlake.operators.messages import typed_transactions, usable_transactions
 from ledgerlake.operators.messages_sql import with_typed
 from ledgerlake.schema import MESSAGE_KEY
+from ledgerlake.streaming.dedupe import drop_reread_copies
 
 
 def dedupe_messages(envelope: DataFrame) -> DataFrame:
-    """Re-read copies dropped; equal values at different offsets kept."""
+    """Re-read copies dropped; equal values at different offsets kept.
+
+    A stream keeps the seen offsets of each topic partition as ranges
+    (`dedupe.drop_reread_copies`); a batch uses a hash aggregate on the key.
+    """
+    if envelope.isStreaming:
+        return drop_reread_copies(envelope)
     return envelope.dropDuplicates(list(MESSAGE_KEY))
 
 
+def _stream_typed(envelope: DataFrame) -> DataFrame:
+    return typed_transactions(dedupe_messages(envelope), dedupe=False)
+
+
 def daily_spend(envelope: DataFrame) -> DataFrame:
     """Spend, credits and count per account and transaction day."""
-    txns = usable_transactions(typed_transactions(envelope))
+    txns = usable_transactions(_stream_typed(envelope))
     a = F.col("amount_cad")
     return txns.groupBy("account_number", "txn_date").agg(
         F.sum(F.when(a < 0, -a).otherwise(F.lit(0))).cast(spending.MONEY).alias("spend"),
@@ -36,7 +47,7 @@ def daily_spend(envelope: DataFrame) -> DataFrame:
 
 def late_arrivals(envelope: DataFrame, days: int = 45) -> DataFrame:
     """Per topic and UTC arrival month: messages, and those arriving over `days` days late."""
-    txns = typed_transactions(envelope).where(F.col("txn_date").isNotNull())
+    txns = _stream_typed(envelope).where(F.col("txn_date").isNotNull())
     late = (F.unix_seconds("msg_ts") - F.unix_date("txn_date").cast("bigint") * 86400) > days * 86400
     month = F.trunc(utc_date(F.col("msg_ts")), "month")
     return txns.groupBy("topic", month.alias("arrival_month")).agg(
@@ -58,7 +69,7 @@ def hourly_message_rates(envelope: DataFrame) -> DataFrame:
 
 def credit_alerts(envelope: DataFrame, minimum: int = 1000) -> DataFrame:
     """One alert per incoming credit of at least `minimum` dollars."""
-    txns = typed_transactions(envelope)
+    txns = _stream_typed(envelope)
     return txns.where(F.col("amount_cad") >= minimum).select(
         "topic", "partition", "offset", "msg_ts", "account_number", "merchant", "amount_cad"
     )

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from ledgerlake.functions.json_text import parse_object, utf8_text, value_text
 from ledgerlake.operators.messages_sql import utf8_text_sql
 from ledgerlake.schema import FIELD_COLUMNS, HEADER
+from ledgerlake.streaming.dedupe import drop_reread_copies
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -33,10 +34,11 @@ LANDED_COLUMNS = ("topic", "partition", "offset", "timestamp", *FIELD_COLUMNS, "
 def landing_records(envelope: DataFrame) -> DataFrame:
     """Envelope rows -> rows to land: one per message with a value.
 
-    Re-read copies of a (topic, partition, offset) are dropped with
-    streaming state keyed by the message key.
+    Re-read copies of a (topic, partition, offset) are dropped; a stream
+    keeps the seen offset ranges of each topic partition as its state.
     """
-    msgs = envelope.where(F.col("value").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
+    msgs = envelope.where(F.col("value").isNotNull())
+    msgs = drop_reread_copies(msgs) if msgs.isStreaming else msgs.dropDuplicates(["topic", "partition", "offset"])
     text = utf8_text(F.col("value"))
     obj = parse_object(text)
     with_obj = msgs.select("topic", "partition", "offset", "timestamp", text.alias("_text"), obj.alias("_obj"))
