@@ -10,6 +10,7 @@ executors.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import name_key
@@ -94,36 +95,81 @@ def merchant_name_variants(typed: DataFrame) -> DataFrame:
     )
 
 
-def deletion_variants(key: str, max_deletions: int = 2):
-    """Every string made by deleting up to two characters (code points) of column `key`.
+def _row(kind, s, p, r, centre) -> str:
+    """SQL: one group row: struct(g = struct(kind, s, p, r), centre)."""
+    return f"named_struct('g', named_struct('kind', {kind}, 's', {s}, 'p', {p}, 'r', {r}), 'centre', {centre})"
 
-    Two strings within edit distance 2 always share such a variant, so
-    joining on variants finds every close pair without comparing all pairs.
+
+# For a key and positions 0 <= p <= r: p = 0 is the key itself, p = r the key
+# without its character at p, p < r the key without its characters at p and r.
+_FORM = (
+    "CASE WHEN p = 0 THEN key "
+    "WHEN p = r THEN concat(substring(key, 1, p - 1), substring(key, p + 1)) "
+    "ELSE concat(substring(key, 1, p - 1), substring(key, p + 1, r - p - 1), substring(key, r + 1)) END"
+)
+
+# The groups each form puts its key in, with whether the key may be the centre.
+_GROUPS = (
+    f"CASE WHEN p = 0 THEN array({_row(1, 's', 0, 0, 'true')}, {_row(4, 's', 0, 0, 'true')}) "
+    f"WHEN p = r THEN array({_row(1, 's', 0, 0, 'true')}, {_row(3, 's', 'p', 0, 'true')}) "
+    f"ELSE array({_row(2, 's', 'p', 'r', 'true')}, {_row(4, 's', 0, 0, 'false')}, "
+    f"{_row(3, 's', 'p', 0, 'false')}, {_row(3, 's', 'r - 1', 0, 'false')}) END"
+)
+
+
+def near_name_links(keys: DataFrame, key: str = "key") -> DataFrame:
+    """Links (k1, k2) whose connected components equal those of "edit distance <= 2".
+
+    Every pair of strings within two edits (insertions, deletions,
+    substitutions of code points) shares a group of one of four kinds in
+    which every member is provably within two edits of the group's centre,
+    so each member is linked to the centre only and no pairs are formed:
+
+    1. a string s: the keys that are s with one character inserted, and s
+       itself if it is a key (all within two edits of each other);
+    2. a string s at positions p < r: the keys that are s with characters
+       inserted at p and r (equal length, differing only there);
+    3. a string s at position q: the keys that are s with a character
+       inserted at q (centre candidates), and the keys that are such a
+       string with one more character inserted anywhere (one deletion and
+       one substitution away from every candidate);
+    4. a key s and the keys that are s with two characters inserted,
+       centred on s.
+
+    Every link joins two strings within two edits, and every such pair is
+    joined through some group's centre, so the components are exact.  Each
+    key yields about twice its squared length in group rows, made in one
+    codegen pass; the centre of each group is the smallest key allowed to
+    be one.  A group holds only keys within two insertions of its string,
+    so its size follows the vocabulary, never the transaction count.
     """
-    if max_deletions != 2:
-        raise ValueError("only two deletions are supported")
-    k = key
-    return F.expr(
-        f"array_distinct(flatten(transform(sequence(0, char_length({k})), p -> "
-        f"transform(sequence(p, char_length({k})), q -> "
-        f"concat(substring({k}, 1, p - 1), substring({k}, p + 1, q - p - 1), substring({k}, q + 1))))))"
+    # Each key expands to many rows below, so the distinct keys are spread
+    # over the configured shuffle partitions rather than left to runtime
+    # coalescing, which only sees the small key volume.
+    parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ks = keys.select(F.col(key).alias("key")).where(F.col("key").isNotNull() & (F.col("key") != ""))
+    ks = ks.repartition(parts, "key").distinct()
+    length = F.char_length("key")
+    spans = ks.select("key", F.explode(F.sequence(F.lit(0), length)).alias("p"))
+    spans = spans.select(
+        "key", "p", F.explode(F.when(F.col("p") == 0, F.array(F.lit(0))).otherwise(F.sequence("p", length))).alias("r")
     )
+    forms = spans.select("key", "p", "r", F.expr(_FORM).alias("s"))
+    rows = forms.select("key", F.explode(F.expr(_GROUPS)).alias("m"))
+    centre = F.min(F.when(F.col("m.centre"), F.col("key"))).over(Window.partitionBy("m.g"))
+    starred = rows.select("key", centre.alias("c")).where(F.col("c").isNotNull() & (F.col("key") != F.col("c")))
+    return starred.select(F.col("key").alias("k1"), F.col("c").alias("k2")).distinct()
 
 
-def merchant_name_clusters(typed: DataFrame, max_distance: int = 2) -> DataFrame:
+def merchant_name_clusters(typed: DataFrame) -> DataFrame:
     """Cluster name keys whose Levenshtein distance is at most 2, through chains of links.
 
-    Candidate pairs come from shared deletion variants and are confirmed
-    with Spark's `levenshtein` (code points).  The candidate join runs over
-    distinct name keys, whose number follows the merchant vocabulary, not
-    the transaction volume.
+    Links come from `near_name_links`, which never forms candidate pairs: a
+    name with many near neighbours costs one link per group it is in.  The
+    work follows the merchant vocabulary (distinct keys), not the
+    transaction volume.
     """
     keys = merchant_name_variants(typed).select("key")
-    variants = keys.select("key", F.explode(deletion_variants("key")).alias("v"))
-    left = variants.select(F.col("key").alias("k1"), "v")
-    right = variants.select(F.col("key").alias("k2"), "v")
-    pairs = left.join(right, "v").where(F.col("k1") < F.col("k2")).select("k1", "k2").distinct()
-    edges = pairs.where(F.levenshtein("k1", "k2", max_distance) >= 0)
     self_links = keys.select(F.col("key").alias("k1"), F.col("key").alias("k2"))
-    comps = connected_components(edges.unionByName(self_links), "k1", "k2")
+    comps = connected_components(near_name_links(keys).unionByName(self_links), "k1", "k2")
     return with_component_sizes(comps, "key", "cluster_id", "cluster_size")
