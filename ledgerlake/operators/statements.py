@@ -4,8 +4,8 @@
 line).  A quoted field may run over several lines, so a record is a run of
 lines.  Records are rebuilt without ordering whole files in one task: only
 lines with an odd number of quote characters change the "inside quotes"
-state, those toggle lines are paired in order, and each pair marks one
-record that spans lines.  Everything else is a one-line record.
+state, and each line finds the record it belongs to from running counts of
+such lines kept per bucket of line numbers.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +18,9 @@ CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 BOM = "﻿"
 
+# Line numbers per bucket when finding each line's record.
+LINE_BUCKET = 1 << 16
+
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Drop a final carriage return per line and a byte-order mark at the start of a file."""
@@ -26,32 +29,46 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_no", text.alias("line"))
 
 
-def statement_records(lines: DataFrame) -> DataFrame:
+def statement_records(lines: DataFrame, bucket_lines: int = LINE_BUCKET) -> DataFrame:
     """Rebuild CSV records from lines: (file_name, line_no of first line, record text).
 
     Lines of one record are joined with a line feed.  Empty one-line records
     are skipped.  A quote left open runs to the end of its file.
+
+    A line is inside quotes when an odd number of earlier lines of its file
+    have an odd quote count; it then belongs to the record opened by the
+    last such line, and otherwise starts a record of its own.  Both counts
+    are taken within fixed buckets of `bucket_lines` line numbers and
+    carried across buckets from a per-bucket summary, so a very large file
+    is never ordered in one task.
     """
     lines = clean_lines(lines)
     quotes = F.length(F.col("line")) - F.length(F.regexp_replace(F.col("line"), '"', ""))
-    toggles = lines.where(quotes % 2 == 1).select("file_name", "line_no")
-    w = Window.partitionBy("file_name").orderBy("line_no")
-    toggles = toggles.withColumn("_k", F.row_number().over(w))
-    opens = toggles.where(F.col("_k") % 2 == 1).select("file_name", F.col("line_no").alias("_a"), "_k")
-    closes = toggles.where(F.col("_k") % 2 == 0).select("file_name", F.col("line_no").alias("_b"), (F.col("_k") - 1).alias("_k"))
-    last = lines.groupBy("file_name").agg(F.max("line_no").alias("_end"))
-    spans = (
-        opens.join(closes, ["file_name", "_k"], "left")
-        .join(last, "file_name")
-        .select("file_name", "_a", F.coalesce("_b", "_end").alias("_b"))
+    odd = F.col("_odd")
+    bucket = F.expr(f"line_no div {int(bucket_lines)}")
+    marked = lines.select("*", (quotes % 2 == 1).alias("_odd"), bucket.alias("_b"))
+    before = Window.partitionBy("file_name", "_b").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    rows = marked.select(
+        "*",
+        F.count(F.when(odd, 1)).over(before).alias("_c_in"),
+        F.max(F.when(odd, F.col("line_no"))).over(before).alias("_last_in"),
     )
-    covered = spans.select(
-        "file_name", F.col("_a").alias("start"), F.explode(F.sequence(F.col("_a") + 1, F.col("_b"))).alias("line_no")
-    ).where(F.col("line_no") > F.col("start"))
-    owned = lines.join(covered, ["file_name", "line_no"], "left").withColumn(
-        "start", F.coalesce("start", "line_no")
+    # The per-bucket summary is a plain aggregation with a map-side step,
+    # so only one small row per file bucket is shuffled for it.
+    earlier = Window.partitionBy("file_name").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = marked.groupBy("file_name", "_b").agg(
+        F.count(F.when(odd, 1)).alias("_n_odd"), F.max(F.when(odd, F.col("line_no"))).alias("_last_odd")
+    )
+    buckets = buckets.select(
+        "file_name",
+        "_b",
+        F.coalesce(F.sum("_n_odd").over(earlier), F.lit(0)).alias("_c_prev"),
+        F.max("_last_odd").over(earlier).alias("_last_prev"),
     )
-    records = owned.groupBy("file_name", "start").agg(
+    owned = rows.join(buckets, ["file_name", "_b"])
+    inside = (F.col("_c_in") + F.col("_c_prev")) % 2 == 1
+    start = F.when(inside, F.coalesce("_last_in", "_last_prev")).otherwise(F.col("line_no"))
+    records = owned.groupBy("file_name", start.alias("start")).agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
         F.count(F.lit(1)).alias("_n"),
     )

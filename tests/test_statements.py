@@ -3,12 +3,16 @@
 import csv
 import io
 import json
+import random
+
+import pytest
 
 from ledgerlake.operators.statements import (
     duplicate_statement_files,
     publish_statements,
     statement_header_variants,
     statement_record_errors,
+    statement_records,
 )
 
 HEADER = "Account Type,Account Number,Transaction Date,Cheque Number,Description 1,Description 2,CAD$,USD$"
@@ -63,6 +67,35 @@ def test_records_match_csv_module(spark):
     assert any("TWO\\nLINES" in v for _, _, v in got)
 
 
+def _brute_records(files):
+    out = []
+    for f, ls in files.items():
+        cur = None
+        for i, t in enumerate(ls, 1):
+            cur = [i, [t]] if cur is None else [cur[0], cur[1] + [t]]
+            if sum(x.count('"') for x in cur[1]) % 2 == 0:
+                out.append((f, cur[0], "\n".join(cur[1])))
+                cur = None
+        if cur is not None:
+            out.append((f, cur[0], "\n".join(cur[1])))
+    return sorted(r for r in out if r[2] != "")
+
+
+@pytest.mark.parametrize("bucket_lines", [1, 2, 3, 1 << 16])
+def test_records_across_line_buckets(spark, bucket_lines):
+    rng = random.Random(7)
+    # Made-up files of short lines; some lines open or close a quoted field,
+    # some are blank, and the last file leaves a quote open to its end.
+    pieces = ["a,b", '"x', 'y"', '""', "", 'q,"r,s",t', '"', "plain"]
+    files = {f"f{n}.csv": [rng.choice(pieces) for _ in range(rng.randint(1, 14))] for n in range(12)}
+    files["open.csv"] = ["h1,h2", '"starts', "goes on", "", "to the end"]
+    rows = [(f, i + 1, line) for f, ls in files.items() for i, line in enumerate(ls)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    got = sorted(tuple(r) for r in statement_records(lines, bucket_lines).collect())
+    assert got == _brute_records(files)
+    assert ("open.csv", 2, '"starts\ngoes on\n\nto the end') in got
+
+
 def test_headers_and_copies(spark):
     variants = {r["header"]: (r["column_count"], r["file_count"]) for r in statement_header_variants(_lines(spark)).collect()}
     assert variants == {HEADER: (8, 3)}
