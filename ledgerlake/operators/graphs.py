@@ -19,8 +19,13 @@ from ledgerlake.operators.patterns import transfer_pairs
 from ledgerlake.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """(node, component) where component is the smallest node in the node's component."""
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int | None = None) -> DataFrame:
+    """(node, component) where component is the smallest node in the node's component.
+
+    Rounds run until no label changes (labels only decrease, so this ends).
+    `max_rounds` is a guard for callers that want one: exceeding it raises
+    instead of returning labels that are not yet final.
+    """
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint(eager=True)
@@ -28,7 +33,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         F.col("a").alias("node"), "label"
     )
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise RuntimeError(f"components not settled after {max_rounds} rounds")
         neighbour = (
             both.join(labels, both["b"] == labels["node"])
             .groupBy("a")
