@@ -135,6 +135,10 @@ def landed_file_starts(spark: SparkSession, lake_root: str, topic: str) -> DataF
     )
 
 
+# Most (topic, partition) start rows copied to every task instead of shuffled.
+BROADCAST_START_ROWS = 100_000
+
+
 def resume_from_commits(envelope: DataFrame, starts: DataFrame) -> DataFrame:
     """Keep messages at or after each partition's start offset.
 
@@ -143,8 +147,10 @@ def resume_from_commits(envelope: DataFrame, starts: DataFrame) -> DataFrame:
     stream.  With Kafka the same table becomes the `startingOffsets` option
     of a fresh query (see `kafka_starting_offsets`).
     """
-    bounded = F.broadcast(starts)
-    joined = envelope.join(bounded, ["topic", "partition"])
+    # A topic has at most a few thousand partitions; the copy to every task is
+    # made only after counting, and a larger table takes the shuffle join.
+    small = starts.limit(BROADCAST_START_ROWS + 1).count() <= BROADCAST_START_ROWS
+    joined = envelope.join(F.broadcast(starts) if small else starts, ["topic", "partition"])
     return joined.where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
 
 
