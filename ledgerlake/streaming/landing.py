@@ -139,7 +139,9 @@ def landed_file_starts(spark: SparkSession, lake_root: str, topic: str) -> DataF
 BROADCAST_START_ROWS = 100_000
 
 
-def resume_from_commits(envelope: DataFrame, starts: DataFrame) -> DataFrame:
+def resume_from_commits(
+    envelope: DataFrame, starts: DataFrame, broadcast_rows: int = BROADCAST_START_ROWS
+) -> DataFrame:
     """Keep messages at or after each partition's start offset.
 
     `starts` has one row per (topic, partition) (see
@@ -149,7 +151,7 @@ def resume_from_commits(envelope: DataFrame, starts: DataFrame) -> DataFrame:
     """
     # A topic has at most a few thousand partitions; the copy to every task is
     # made only after counting, and a larger table takes the shuffle join.
-    small = starts.limit(BROADCAST_START_ROWS + 1).count() <= BROADCAST_START_ROWS
+    small = starts.limit(broadcast_rows + 1).count() <= broadcast_rows
     joined = envelope.join(F.broadcast(starts) if small else starts, ["topic", "partition"])
     return joined.where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
 

@@ -108,3 +108,22 @@ def test_resume_twice_adds_nothing(spark, scratch_dir):
     assert keys.count() == keys.distinct().count()
     low = {(r["topic"], r["partition"]): r["start_offset"] for r in starts.collect()}
     assert all(r["offset"] >= low[(r["topic"], r["partition"])] for r in keys.collect())
+
+
+def test_resume_join_same_with_or_without_copying_starts(spark, capsys):
+    from ledgerlake.operators.lake import resume_start_offsets
+    from ledgerlake.sources.tables import read_table
+    from ledgerlake.streaming.landing import resume_from_commits
+
+    folder = sf_dir("sf0.001")
+    starts = resume_start_offsets(read_table(spark, folder, "committed_offsets"), read_table(spark, folder, "topic_messages"))
+    envelope = read_topic(spark, table_path(folder, "topic_messages"), fmt="parquet", streaming=False)
+    copied = resume_from_commits(envelope, starts)
+    shuffled = resume_from_commits(envelope, starts, broadcast_rows=0)
+    capsys.readouterr()
+    copied.explain("formatted")
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    keys = ["topic", "partition", "offset"]
+    assert copied.select(keys).exceptAll(shuffled.select(keys)).count() == 0
+    assert shuffled.select(keys).exceptAll(copied.select(keys)).count() == 0
+    assert copied.count() == shuffled.count()
