@@ -6,12 +6,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import exact_dedup, packing, token_counts, toxicity
+from ledgerlake.llm import exact_dedup, main_text, packing, quality, token_counts, toxicity
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
 TOXIC_SAMPLE = 6000  # labelled texts that the toxicity markers are learnt from
+QUALITY_SAMPLE = 4000  # labelled texts that vote on quality
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +62,18 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     score = toxicity.toxicity(toxicity_model(spark, data_dir))
     scored = table(spark, data_dir, "documents").select("doc_id", (fold(5) == 0).alias("held_out"), score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    text = main_text.main_text(main_text.trained_field())
+    pages = table(spark, data_dir, "pages").select("page_id", "url", text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, learnt from labelled ones outside fold 1 of 3, which is held out."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(fold(3) != 1)
+    score = quality.quality(quality.Voters(*quality.labelled_counts(docs, labels, "quality", QUALITY_SAMPLE)))
+    scored = docs.select("doc_id", (fold(3) == 1).alias("held_out"), score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
