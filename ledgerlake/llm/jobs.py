@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import exact_dedup, main_text, packing, quality, token_counts, toxicity
+from ledgerlake.llm import exact_dedup, main_text, near_copies, packing, quality, token_counts, toxicity
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources.tables import table_path
 
@@ -77,3 +77,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     score = quality.quality(quality.Voters(*quality.labelled_counts(docs, labels, "quality", QUALITY_SAMPLE)))
     scored = docs.select("doc_id", (fold(3) == 1).alias("held_out"), score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by nine tenths of their runs of three words, each with the smallest doc_id it is connected with."""
+    found = near_copies.near_copies(table(spark, data_dir, "documents"), words=3, similarity="0.9")
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
