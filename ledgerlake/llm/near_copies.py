@@ -139,9 +139,8 @@ class Lists:
 
     def linked(self, shingles: np.ndarray, size: int, share: Fraction) -> np.ndarray:
         """The sets whose Jaccard similarity with a set of `size` shingles is at least `share`; `shingles` are those that it shares."""
-        at = np.searchsorted(self.shingles, shingles)
-        at = at[at < len(self.shingles)]
-        lists = at[np.isin(self.shingles[at], shingles)]
+        at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
+        lists = at[self.shingles[at] == shingles]
         least = math.ceil(share * size)
         if len(lists) < least:
             return np.zeros(0, dtype=np.int64)
