@@ -20,6 +20,7 @@ short, and no pair is written out but those that connect a class of texts.
 Sets and shingles are told apart by 64-bit hashes.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
 from fractions import Fraction
@@ -27,7 +28,6 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ from ledgerlake.llm.texts import mix, shingle_sets, slices
 from ledgerlake.operators.graphs import connected_components
 from ledgerlake.session import ensure_checkpoint_dir
 
-CHUNK_SHINGLES = 1 << 21  # looked up together: 16 MB
+CHUNK_SHINGLES = 1 << 20  # looked up together: 8 MB
 PART_SHINGLES = 1 << 18  # of a group that one task compares with as many others
 _SKIP = 0.5  # how much dearer a step of binary search is than one of merging
 
@@ -46,13 +46,16 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(mix(total).astype(np.int64)[0])
 
 
-def _sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
-    return [s for _, run in slices(batch["text"].to_pylist()) for s in shingle_sets(run, size)]
+def _sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
+    for _, run in slices(batch["text"].to_pylist()):
+        yield from shingle_sets(run, size)
 
 
 def _lookups(batches: Iterator[pa.RecordBatch], size: int, ranges: int) -> Iterator[pa.RecordBatch]:
-    """Rows (chunk, part, texts, shingles): part -1 has the set hashes and sizes of a chunk's texts, the others its shingles by range."""
-    chunk = TaskContext.get().partitionId() << 32
+    """Rows (chunk, part, texts, shingles): part -1 has the set hashes and sizes of a chunk's texts, the others its shingles by range.
+
+    A chunk is named after its texts, so reading the table again names it alike.
+    """
     held: dict[int, np.ndarray] = {}
     count = 0
 
@@ -65,7 +68,9 @@ def _lookups(batches: Iterator[pa.RecordBatch], size: int, ranges: int) -> Itera
         bounds = np.searchsorted(part[order], np.arange(ranges + 1))
         full = [p for p in range(ranges) if bounds[p] < bounds[p + 1]]
         owner, shingles = owner[order], shingles[order]
-        texts = [np.array(list(held), dtype=np.int64).tobytes(), *(owner[bounds[p] : bounds[p + 1]].tobytes() for p in full)]
+        names = np.array(list(held), dtype=np.int64).tobytes()
+        chunk = int.from_bytes(hashlib.blake2b(names, digest_size=8).digest(), signed=True)
+        texts = [names, *(owner[bounds[p] : bounds[p + 1]].tobytes() for p in full)]
         values = [sizes.tobytes(), *(shingles[bounds[p] : bounds[p + 1]].tobytes() for p in full)]
         return pa.RecordBatch.from_arrays(
             [pa.array([chunk] * len(texts), pa.int64()), pa.array([-1, *full], pa.int32()), pa.array(texts, pa.binary()), pa.array(values, pa.binary())],
@@ -79,7 +84,7 @@ def _lookups(batches: Iterator[pa.RecordBatch], size: int, ranges: int) -> Itera
                 count += len(shingles)
             if count >= CHUNK_SHINGLES:
                 yield ended()
-                held, count, chunk = {}, 0, chunk + 1
+                held, count = {}, 0
     if held:
         yield ended()
 
@@ -105,6 +110,7 @@ def _shared(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _candidates(rows: pd.DataFrame, share: Fraction) -> pd.DataFrame:
     """The texts of one chunk that have enough shared shingles to be linked with any other."""
+    rows = rows.drop_duplicates("part")  # of chunks with the very same texts
     head = rows[rows["part"] == -1]
     rows = rows[rows["part"] >= 0]
     names, sizes = np.frombuffer(head["texts"].iloc[0], dtype=np.int64), np.frombuffer(head["shingles"].iloc[0], dtype=np.uint32)
@@ -222,15 +228,15 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: str = "0.8", id: st
 
     def name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = _sets(batch, words)
-            names = pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["id"], names, pa.array([len(s) for s in sets], pa.int64())], ["id", "text_set", "n_shingles"])
+            sets = [(set_hash(s) if len(s) else None, len(s)) for s in _sets(batch, words)]
+            names, sizes = (pa.array(list(c), pa.int64()) for c in zip(*sets)) if sets else (pa.array([], pa.int64()),) * 2
+            yield pa.RecordBatch.from_arrays([batch["id"], names, sizes], ["id", "text_set", "n_shingles"])
 
     named = texts.mapInArrow(name_sets, f"id {id_type}, text_set long, n_shingles long").checkpoint(eager=True)
     classes = named.where("text_set is not null").groupBy("text_set").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
 
+    # Read twice, for the shingles and for the chunks' heads: that is cheaper than storing all shingles.
     sent = texts.select("text").mapInArrow(lambda it: _lookups(it, words, ranges), "chunk long, part int, texts binary, shingles binary")
-    sent = sent.checkpoint(eager=True)
     shared = sent.where("part >= 0").groupBy("part").applyInPandas(_shared, "chunk long, part int, texts binary, shingles binary, spread binary")
     heads = sent.where("part = -1").withColumn("spread", F.lit(None).cast("binary"))
     candidates = (
