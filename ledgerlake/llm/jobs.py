@@ -6,12 +6,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import exact_dedup, main_text, near_copies, packing, quality, token_counts, toxicity
+from ledgerlake.llm import exact_dedup, language_model, main_text, mixing, near_copies, packing, quality, token_counts, toxicity
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
 TOXIC_SAMPLE = 6000  # labelled texts that the toxicity markers are learnt from
+#: The shares of the corpus that its domains should have; of the first all is taken.
+DOMAIN_SHARES = {"prose": 0.92, "low quality": 0.06, "toxic": 0.02}
 QUALITY_SAMPLE = 4000  # labelled texts that vote on quality
 
 
@@ -83,3 +85,24 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked by nine tenths of their runs of three words, each with the smallest doc_id it is connected with."""
     found = near_copies.near_copies(table(spark, data_dir, "documents"), words=3, similarity="0.9")
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a model of the documents outside fold 0 of 10, which is held out."""
+    scored = language_model.score_texts(table(spark, data_dir, "documents"), fold(10) != 0)
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """`docs` with the rates that bring the labelled domains to their shares, as `mixing.mix` returns them."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low quality").when(F.col("quality") == 1, "prose")
+    labels = table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
+    classifier = mixing.learn_domains(table(spark, data_dir, "documents"), labels, list(DOMAIN_SHARES))
+    return mixing.mix(docs, classifier, DOMAIN_SHARES)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words, domain probabilities and rate for a corpus mixed to the target shares."""
+    mixed = mixed_documents(spark, table(spark, data_dir, "documents").select("doc_id", "text"), data_dir)
+    shares = [(F.col("parts")[k] / mixing.GRAIN).alias("p_" + d.replace(" ", "_")) for k, d in enumerate(DOMAIN_SHARES)]
+    return mixed.select("row.doc_id", "n_words", *shares, "rate")

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.texts import mix, shingle_sets, slices
+from ledgerlake.llm.texts import as_text, mix, shingle_sets, slices
 from ledgerlake.operators.graphs import connected_components
 from ledgerlake.session import ensure_checkpoint_dir
 
@@ -223,7 +223,7 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: str = "0.8", id: st
     ensure_checkpoint_dir(spark)
     share = Fraction(similarity)
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    texts = docs.select(F.col(id).alias("id"), as_text(F.col(text)).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
 
     def name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,3 +280,15 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: str = "0.8", id: st
         "id", "text_set", "n_shingles", F.when(F.col("text_set").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+
+
+def drop_near_copies(docs: DataFrame, words: int = 5, similarity: str = "0.8", id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each class of linked texts, that with the smallest id, with all its columns; null ids count as largest.
+
+    Rows that have both id and text in common are one.  Texts without words stay.
+    """
+    key = F.struct(docs[id].isNull().alias("none"), docs[id].alias("id"), F.sha2(as_text(docs[text]), 256).alias("text_sha256"))
+    found = near_copies(docs.select(key.alias("id"), docs[text].alias("text")), words, similarity, "id", "text")
+    stay = found.where("id = component_id").select(F.col("id").alias("key")).distinct()
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), key.alias("key"))
+    return rows.join(stay, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

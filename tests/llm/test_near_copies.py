@@ -58,3 +58,16 @@ def test_matches_all_pairs(spark, monkeypatch, words, percent, part):
 
 def test_no_rows(spark):
     assert near_copies.near_copies(documents(spark, [])).count() == 0
+    assert near_copies.drop_near_copies(documents(spark, [])).count() == 0
+
+
+def test_one_row_of_each_class_stays(spark):
+    rows = made_up(5)
+    docs = documents(spark, rows)
+    kept = near_copies.drop_near_copies(docs)
+    assert kept.schema == docs.schema
+    expected = {c for _, n, c, _ in brute(rows, 5, 80) if n} - {None}
+    got = [(r["doc_id"], r["text"]) for r in kept.collect()]
+    with_words = [i for i, t in got if (t or "").split()]
+    assert sorted(with_words) == sorted(expected)
+    assert sorted(i for i, t in got if i is not None and not (t or "").split()) == [4, 6, 7]
