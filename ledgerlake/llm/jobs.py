@@ -93,16 +93,16 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(F.col("id").alias("doc_id"), (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str, keep: list[str] | None = None) -> DataFrame:
     """`docs` with the rates that bring the labelled domains to their shares, as `mixing.mix` returns them."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low quality").when(F.col("quality") == 1, "prose")
     labels = table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
     classifier = mixing.learn_domains(table(spark, data_dir, "documents"), labels, list(DOMAIN_SHARES))
-    return mixing.mix(docs, classifier, DOMAIN_SHARES)
+    return mixing.mix(docs, classifier, DOMAIN_SHARES, keep=keep)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's words, domain probabilities and rate for a corpus mixed to the target shares."""
-    mixed = mixed_documents(spark, table(spark, data_dir, "documents").select("doc_id", "text"), data_dir)
+    mixed = mixed_documents(spark, table(spark, data_dir, "documents"), data_dir, keep=["doc_id"])
     shares = [(F.col("parts")[k] / mixing.GRAIN).alias("p_" + d.replace(" ", "_")) for k, d in enumerate(DOMAIN_SHARES)]
     return mixed.select("row.doc_id", "n_words", *shares, "rate")

@@ -17,11 +17,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.texts import UPPER, as_text, ascii_lower
+from ledgerlake.llm.texts import as_text
 from ledgerlake.session import ensure_checkpoint_dir
 
 VOCABULARY = 256  # words and traits that tell the domains apart
-SIGNS = "!#$%&*|"
+LOUD = r"[A-Z!#$%&*|]+"
 GRAIN = 100  # probabilities are rounded to so many parts
 
 
@@ -32,19 +32,18 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def words_of(text: Column) -> Column:
     """The blank-separated words in lower case."""
-    return F.filter(F.split(ascii_lower(text), r"[\x09-\x0D ]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), r"[\x09-\x0D ]+"), "")
 
 
 def traits(text: Column, words: Column) -> Column:
-    """The text's words, and "?" followed by how varied they are, how much is in capitals and how much is signs."""
-    size = F.greatest(F.char_length(text), F.lit(1))
+    """The text's words, and "?" followed by how varied they are and by how much is in capitals or signs."""
 
     def tenths(name: str, share: Column) -> Column:
         return F.concat(F.lit(f"?{name}"), F.floor(10 * share).cast("string"))
 
     varied = F.size(F.array_distinct(words)) / F.greatest(F.size(words), F.lit(1))
-    rest = [1 - F.char_length(F.translate(text, letters, "")) / size for letters in (UPPER, SIGNS)]
-    return F.concat(words, F.array(tenths("varied", varied), tenths("capitals", rest[0]), tenths("signs", rest[1])))
+    loud = 1 - F.char_length(F.regexp_replace(text, LOUD, "")) / F.greatest(F.char_length(text), F.lit(1))
+    return F.concat(words, F.array(tenths("varied", varied), tenths("loud", loud)))
 
 
 class Classifier(NamedTuple):
@@ -149,8 +148,8 @@ def fit_steps(cells: DataFrame, targets: list[float], most: float, rounds: int =
     return steps
 
 
-def mix(docs: DataFrame, classifier: Classifier, targets: dict[str, float], most: float = 1.0, text: str = "text") -> DataFrame:
-    """One row per row of `docs`: row (all its columns), n_words, parts, rate.
+def mix(docs: DataFrame, classifier: Classifier, targets: dict[str, float], most: float = 1.0, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """One row per row of `docs`: row (the columns `keep`, or all), n_words, parts, rate.
 
     `targets` are the domains' shares of the tokens (words, here); of the first
     domain all is taken if `most` is 1, and the others are thinned to fit.  parts
@@ -159,9 +158,11 @@ def mix(docs: DataFrame, classifier: Classifier, targets: dict[str, float], most
     """
     ensure_checkpoint_dir(docs.sparkSession)
     shares = [targets[d] for d in classifier.domains]
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), as_text(docs[text]).alias("t"))
+    rows = docs.select(F.struct(*(docs[c] for c in keep or docs.columns)).alias("row"), as_text(docs[text]).alias("t"))
     rows = rows.withColumn("w", words_of(F.col("t")))
     rows = rows.select("row", F.size("w").cast("long").alias("n_words"), let(F.col("w"), lambda w: classifier.parts(traits(F.col("t"), w))).alias("parts"))
+    if keep and text not in keep:
+        rows = rows.checkpoint()  # few bytes a row, and the text is read once
     cells = rows.groupBy("parts").agg(F.sum("n_words").alias("tokens")).coalesce(1).checkpoint()
     return rows.withColumn("rate", rate(F.col("parts"), fit_steps(cells, shares, most), most))
 
