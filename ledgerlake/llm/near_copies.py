@@ -251,12 +251,13 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: str = "0.8", id: st
     # Groups of texts that are connected by rare shingles.
     meets = candidates.select(F.col("text_set").alias("src"), F.explode("rare").alias("dst"))
     groups = connected_components(meets).withColumnRenamed("node", "text_set").withColumnRenamed("component", "group")
-    members = candidates.drop("rare").join(groups, "text_set").checkpoint(eager=True)
+    members = candidates.select("text_set", F.octet_length("shingles").alias("bytes")).join(groups, "text_set").checkpoint(eager=True)
     sizes = members.groupBy("group").agg(
-        F.count(F.lit(1)).alias("members"), F.ceil(F.sum(F.octet_length("shingles")) / (8 * PART_SHINGLES)).cast("int").alias("parts")
+        F.count(F.lit(1)).alias("members"), F.ceil(F.sum("bytes") / (8 * PART_SHINGLES)).cast("int").alias("parts")
     )
+    placed = members.join(sizes.where("members > 1").checkpoint(eager=True), "group").select("text_set", "group", "parts")
     dealt = (
-        members.join(sizes.where("members > 1").checkpoint(eager=True), "group")
+        candidates.drop("rare").join(placed, "text_set")
         .withColumn("own", F.pmod(F.xxhash64("text_set"), "parts").cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("group", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"),
