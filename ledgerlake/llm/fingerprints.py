@@ -21,6 +21,8 @@ from ledgerlake.llm.texts import mix, slices, span_hashes
 
 CELLS = 24  # of a fingerprint
 PASSES = 3  # cells for each digest, one in every third of the table
+_SLICE_BYTES = 1 << 18  # of text worked on at once
+_PAIRS = 50  # compared at once
 _CHECK = np.uint64(0xA5A5F00DCAFE1234)
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[9, 10, 11, 12, 13, 32]] = True
@@ -30,7 +32,7 @@ _LOOK_BACK = 4  # a passage ends after a word whose last bytes, so many, have an
 def passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The digests of all passages and the number of the text each belongs to; a repeated passage gets new digests."""
     digests, owners = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
-    for first, run in slices(texts):
+    for first, run in slices(texts, _SLICE_BYTES):
         data = np.frombuffer(b"\n".join([*run, b""]), dtype=np.uint8)
         sizes = np.array([len(t) + 1 for t in run])
         text_ends = np.cumsum(sizes) - 1
@@ -156,7 +158,7 @@ def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """A text's fingerprint; equal texts have equal ones, and null counts as the empty text."""
     for texts in batches:
         rows = texts.tolist()
-        out = [base64.b64encode(f).decode() for i in range(0, len(rows), 500) for f in fingerprint_bytes(rows[i : i + 500])]
+        out = [base64.b64encode(f).decode() for i in range(0, len(rows), _PAIRS) for f in fingerprint_bytes(rows[i : i + _PAIRS])]
         yield pd.Series(out, dtype="object")
 
 
@@ -165,5 +167,5 @@ def likeness(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Seri
     """How much of two texts' passages their fingerprints have in common, 0 to 1."""
     for left, right in batches:
         a, b = left.tolist(), right.tolist()
-        parts = [pair_likeness(a[i : i + 200], b[i : i + 200]) for i in range(0, len(a), 200)]
+        parts = [pair_likeness(a[i : i + _PAIRS], b[i : i + _PAIRS]) for i in range(0, len(a), _PAIRS)]
         yield pd.Series(np.concatenate(parts) if parts else [], dtype="float64")

@@ -41,7 +41,7 @@ _POWERS: dict[str, np.ndarray] = {}
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the base and of its inverse, modulo 2^64."""
     if not _POWERS or len(_POWERS["up"]) < n:
-        size = max(n, SLICE_BYTES + 1)
+        size = max(n, 1 << (n - 1).bit_length())
         for name, base in (("up", _ODD), ("down", _INVERSE)):
             factors = np.full(size, base, dtype=np.uint64)
             factors[0] = 1
