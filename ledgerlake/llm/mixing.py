@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.texts import as_text
 from ledgerlake.session import ensure_checkpoint_dir
 
+TELLING = 1.8  # a trait counts if a domain has it so many times as often as all texts do
 VOCABULARY = 256  # words and traits that tell the domains apart
 LOUD = r"[A-Z!#$%&*|]+"
 GRAIN = 100  # probabilities are rounded to so many parts
@@ -99,7 +100,8 @@ def learn_domains(docs: DataFrame, labels: DataFrame, domains: list[str], rows:
     telling = sum((F.col(f"n{k}") * F.log(share(k) / overall) for k in range(len(domains))), F.lit(0.0))
     base = [_log(n[k] + 1) for k in range(len(domains))]
     weights = {}
-    for r in counts.withColumn("telling", telling).orderBy(F.desc("telling"), "trait").limit(VOCABULARY).collect():
+    frequent = F.greatest(*(share(k) for k in range(len(domains))), F.lit(0.0)) >= TELLING * overall
+    for r in counts.where(frequent).withColumn("telling", telling).orderBy(F.desc("telling"), "trait").limit(VOCABULARY).collect():
         has = [(r[f"n{k}"] + 0.1) / (n[k] + 0.2) for k in range(len(domains))]
         base = [b + _log(1 - p) for b, p in zip(base, has)]
         weights[r["trait"]] = [_log(p) - _log(1 - p) for p in has]
