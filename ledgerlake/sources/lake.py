@@ -17,11 +17,11 @@ def path_topic(path):
 
 
 def path_partition(path):
-    return F.regexp_extract(path, LAKE_PATH_PATTERN, 2).cast("int")
+    return F.regexp_extract(path, LAKE_PATH_PATTERN, 2).try_cast("int")
 
 
 def path_start_offset(path):
-    return F.regexp_extract(path, LAKE_PATH_PATTERN, 3).cast("bigint")
+    return F.regexp_extract(path, LAKE_PATH_PATTERN, 3).try_cast("bigint")
 
 
 def object_lines(objects: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def daily_spend(envelope: DataFrame) -> DataFrame:
 def late_arrivals(envelope: DataFrame, days: int = 45) -> DataFrame:
     """Per topic and UTC arrival month: messages, and those arriving over `days` days late."""
     txns = _stream_typed(envelope).where(F.col("txn_date").isNotNull())
-    late = (F.unix_seconds("msg_ts") - F.unix_date("txn_date").cast("bigint") * 86400) > days * 86400
+    day = 86_400_000_000  # in microseconds, so that a moment over the limit counts
+    late = (F.unix_micros("msg_ts") - F.unix_date("txn_date").cast("bigint") * day) > days * day
     month = F.trunc(utc_date(F.col("msg_ts")), "month")
     return txns.groupBy("topic", month.alias("arrival_month")).agg(
         F.count(F.lit(1)).alias("messages"), F.count(F.when(late, 1)).alias("late")
