@@ -5,8 +5,8 @@ itself determines, and the passages' digests go into an invertible Bloom
 lookup table: each adds its digest, a checksum and a count to three cells.
 Two tables can be subtracted cell by cell; what the texts share cancels out,
 and peeling the cells that hold a single digest recovers the others one after
-another.  A table too small for the difference is built anew, four times as
-large, until peeling succeeds, so the result is exact at any size.
+another.  Where the tables are too small for the difference, larger ones are
+built until peeling succeeds, so the result is exact at any size.
 """
 
 import base64
@@ -22,7 +22,8 @@ from ledgerlake.llm.texts import mix, slices, span_hashes
 CELLS = 24  # of a fingerprint
 PASSES = 3  # cells for each digest, one in every third of the table
 _SLICE_BYTES = 1 << 18  # of text worked on at once
-_PAIRS = 50  # compared at once
+_ROWS = 50  # worked on at once
+_ROOM = 1.5  # cells for each passage; peeling needs 1.23
 _CHECK = np.uint64(0xA5A5F00DCAFE1234)
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[9, 10, 11, 12, 13, 32]] = True
@@ -58,114 +59,138 @@ def passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(digests), np.concatenate(owners)
 
 
-def _cells(digests: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
-    """The positions of each digest's cells in the tables of all texts, one row for each pass."""
-    third = size // PASSES
-    spread = mix(digests + np.uint64(size))
-    return np.stack([owners * size + k * third + (spread >> np.uint64(20 * k)).astype(np.int64) % third for k in range(PASSES)])
-
-
 class Tables:
-    """One table of `size` cells for each of `count` texts, side by side."""
-
-    def __init__(self, digests: np.ndarray, owners: np.ndarray, count: int, size: int):
-        self.size = size
-        self.counts = np.zeros(count * size, dtype=np.int64)
-        self.sums, self.checks = np.zeros(count * size, dtype=np.uint64), np.zeros(count * size, dtype=np.uint64)
-        self.add(digests, owners, np.ones(len(digests), dtype=np.int64))
-
-    def add(self, digests: np.ndarray, owners: np.ndarray, signs: np.ndarray) -> None:
-        factor = signs.astype(np.uint64)
-        for cells in _cells(digests, owners, self.size):
+    """A table of sizes[i] cells for each text i, side by side; sizes are multiples of PASSES."""
+
+    def __init__(self, sizes: np.ndarray):
+        self.sizes, self.starts = sizes, np.concatenate(([0], np.cumsum(sizes)))
+        self.counts = np.zeros(self.starts[-1], dtype=np.int64)
+        self.sums, self.checks = np.zeros(self.starts[-1], dtype=np.uint64), np.zeros(self.starts[-1], dtype=np.uint64)
+
+    def add(self, digests: np.ndarray, owners: np.ndarray, signs: np.ndarray | int = 1) -> np.ndarray:
+        """Add each digest to its cells, one in every third of its owner's table; returns the cells."""
+        signs = np.broadcast_to(np.int64(signs), len(digests))
+        factor, third = signs.astype(np.uint64), self.sizes[owners] // PASSES
+        spread = mix(digests + self.sizes[owners].astype(np.uint64))
+        sums, checks = digests * factor, mix(digests ^ _CHECK) * factor
+        touched = [self.starts[owners] + k * third + (spread >> np.uint64(20 * k)).astype(np.int64) % third for k in range(PASSES)]
+        for cells in touched:
             np.add.at(self.counts, cells, signs)
-            np.add.at(self.sums, cells, digests * factor)
-            np.add.at(self.checks, cells, mix(digests ^ _CHECK) * factor)
-
-    def subtract(self, other: "Tables") -> None:
-        self.counts -= other.counts
-        self.sums -= other.sums
-        self.checks -= other.checks
+            np.add.at(self.sums, cells, sums)
+            np.add.at(self.checks, cells, checks)
+        return np.concatenate(touched)
+
+    def between(self, left: np.ndarray, right: np.ndarray) -> "Tables":
+        """For tables of one size: those numbered `left` less those numbered `right`."""
+        out = Tables(self.sizes[left])
+        for name in ("counts", "sums", "checks"):
+            cells = getattr(self, name).reshape(len(self.sizes), -1)
+            setattr(out, name, (cells[left] - cells[right]).ravel())
+        return out
 
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(digests, owners, signs, done): what the tables hold, and which of them could be emptied."""
-        found = []
-        while True:
-            single = np.flatnonzero(np.abs(self.counts) == 1)
-            signs = self.counts[single]
-            digests = self.sums[single] * signs.astype(np.uint64)
-            pure = mix(digests ^ _CHECK) * signs.astype(np.uint64) == self.checks[single]
-            if not pure.any():
-                break
-            owners = single[pure] // self.size
-            signs, digests = signs[pure], digests[pure]
+        found = [(np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))]
+        changed = np.arange(len(self.counts))
+        while len(changed):
+            single = changed[np.abs(self.counts[changed]) == 1]
+            factor = self.counts[single].astype(np.uint64)
+            digests = self.sums[single] * factor
+            pure = mix(digests ^ _CHECK) * factor == self.checks[single]
+            single, digests = single[pure], digests[pure]
+            owners, signs = np.searchsorted(self.starts, single, side="right") - 1, self.counts[single]
             order = np.lexsort((digests, owners))
             owners, signs, digests = owners[order], signs[order], digests[order]
             once = np.ones(len(order), dtype=bool)
             once[1:] = (digests[1:] != digests[:-1]) | (owners[1:] != owners[:-1])
             found.append((digests[once], owners[once], signs[once]))
-            self.add(digests[once], owners[once], -signs[once])
-        left = (self.counts != 0) | (self.sums != 0) | (self.checks != 0)
-        done = ~left.reshape(-1, self.size).any(axis=1)
-        parts = zip(*found) if found else ([np.zeros(0, dtype=t)] for t in (np.uint64, np.int64, np.int64))
-        return *(np.concatenate(list(p)) for p in parts), done
-
-
-def _differences(a, of_a, b, of_b, count: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(digests, pair numbers, signs) of what pairs differ in, as larger and larger tables give them up."""
-    open_pairs, size = np.arange(count), CELLS
-    while len(open_pairs):
-        here = np.full(count, -1)
-        here[open_pairs] = np.arange(len(open_pairs))
-        in_a, in_b = here[of_a] >= 0, here[of_b] >= 0
-        tables = Tables(a[in_a], here[of_a[in_a]], len(open_pairs), size)
-        tables.subtract(Tables(b[in_b], here[of_b[in_b]], len(open_pairs), size))
-        digests, owners, signs, done = tables.peel()
-        whole = done[owners]
-        yield digests[whole], open_pairs[owners[whole]], signs[whole]
-        open_pairs = open_pairs[~done]
-        size *= 4
+            changed = self.add(digests[once], owners[once], -signs[once])
+        left = np.flatnonzero((self.counts != 0) | (self.sums != 0) | (self.checks != 0))
+        done = np.ones(len(self.sizes), dtype=bool)
+        done[np.searchsorted(self.starts, left, side="right") - 1] = False
+        return *(np.concatenate(part) for part in zip(*found)), done
+
+
+class Sketched:
+    """The passages and fingerprints of some texts; each distinct text is cut and hashed once."""
+
+    def __init__(self, texts: list[str | None]):
+        numbers: dict[str, int] = {}
+        self.which = np.array([numbers.setdefault(t or "", len(numbers)) for t in texts], dtype=np.int64)
+        self.digests, owners = passages(list(numbers))
+        self.bounds = np.searchsorted(owners, np.arange(len(numbers) + 1))
+        self.tables = Tables(np.full(len(numbers), CELLS))
+        self.tables.add(self.digests, owners)
+
+    def n_passages(self, texts: np.ndarray) -> np.ndarray:
+        at = self.which[texts]
+        return self.bounds[at + 1] - self.bounds[at]
+
+    def passages_of(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The digests of the given texts and, for each, the position of its text in `texts`."""
+        sizes = self.n_passages(texts)
+        shift = self.bounds[self.which[texts]] - (np.cumsum(sizes) - sizes)
+        return self.digests[np.arange(sizes.sum()) + np.repeat(shift, sizes)], np.repeat(np.arange(len(texts)), sizes)
+
+    def fingerprints(self) -> list[bytes]:
+        """The table of each text: its cells' counts (16 bits), digest sums (64) and checksums (32)."""
+        parts = [self.tables.counts.astype("<u2"), self.tables.sums.astype("<u8"), self.tables.checks.astype("<u4")]
+        return [b"".join(p[i * CELLS : (i + 1) * CELLS].tobytes() for p in parts) for i in self.which.tolist()]
+
+    def differences(self, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(digests, pair numbers, signs) of what pairs of texts differ in.
+
+        The fingerprints are tried first.  A pair that they can't tell gets
+        tables with room for all its passages, doubled until peeling succeeds.
+        """
+        tables, pairs, room = self.tables.between(self.which[left], self.which[right]), np.arange(len(left)), _ROOM
+        while len(pairs):
+            digests, owners, signs, done = tables.peel()
+            whole = done[owners]
+            yield digests[whole], pairs[owners[whole]], signs[whole]
+            pairs = pairs[~done]
+            total = self.n_passages(left[pairs]) + self.n_passages(right[pairs])
+            tables = Tables(PASSES * (CELLS + np.ceil(total * room / PASSES).astype(np.int64)))
+            tables.add(*self.passages_of(left[pairs]))
+            tables.add(*self.passages_of(right[pairs]), -1)
+            room *= 2
+
+    def likeness(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Shared passages as a share of all passages of both texts: 1 for equal texts, also for two empty ones."""
+        differ = np.zeros(len(left))
+        for _, pairs, _ in self.differences(left, right):
+            differ += np.bincount(pairs, minlength=len(left))
+        return 1 - differ / np.maximum(self.n_passages(left) + self.n_passages(right), 1)
 
 
 def differing_passages(left: list[str | None], right: list[str | None]) -> list[tuple[set[int], set[int]]]:
     """For each pair of texts, the digests of the passages that only the left and only the right one has."""
     out: list[tuple[set[int], set[int]]] = [(set(), set()) for _ in left]
-    for digests, pairs, signs in _differences(*passages(left), *passages(right), len(left)):
+    numbers = np.arange(len(left))
+    for digests, pairs, signs in Sketched([*left, *right]).differences(numbers, numbers + len(left)):
         for digest, pair, sign in zip(digests.tolist(), pairs.tolist(), signs.tolist()):
             out[pair][sign < 0].add(digest)
     return out
 
 
-def pair_likeness(left: list[str | None], right: list[str | None]) -> np.ndarray:
-    """Shared passages as a share of all passages of both texts: 1 for equal texts, also for two empty ones."""
-    (a, of_a), (b, of_b) = passages(left), passages(right)
-    total = np.bincount(of_a, minlength=len(left)) + np.bincount(of_b, minlength=len(left))
-    differ = np.zeros(len(left))
-    for _, pairs, _ in _differences(a, of_a, b, of_b, len(left)):
-        differ += np.bincount(pairs, minlength=len(left))
-    return 1 - differ / np.maximum(total, 1)
-
-
-def fingerprint_bytes(texts: list[str | None]) -> list[bytes]:
-    """The table of each text: its cells' counts (16 bits), digest sums (64) and checksums (32)."""
-    digests, owners = passages(texts)
-    tables = Tables(digests, owners, len(texts), CELLS)
-    parts = [tables.counts.astype("<u2"), tables.sums.astype("<u8"), tables.checks.astype("<u4")]
-    return [b"".join(p[i * CELLS : (i + 1) * CELLS].tobytes() for p in parts) for i in range(len(texts))]
-
-
 @F.pandas_udf(T.StringType())
 def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """A text's fingerprint; equal texts have equal ones, and null counts as the empty text."""
     for texts in batches:
         rows = texts.tolist()
-        out = [base64.b64encode(f).decode() for i in range(0, len(rows), _PAIRS) for f in fingerprint_bytes(rows[i : i + _PAIRS])]
+        out = [base64.b64encode(f).decode() for i in range(0, len(rows), _ROWS) for f in Sketched(rows[i : i + _ROWS]).fingerprints()]
         yield pd.Series(out, dtype="object")
 
 
-@F.pandas_udf(T.DoubleType())
-def likeness(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    """How much of two texts' passages their fingerprints have in common, 0 to 1."""
-    for left, right in batches:
-        a, b = left.tolist(), right.tolist()
-        parts = [pair_likeness(a[i : i + _PAIRS], b[i : i + _PAIRS]) for i in range(0, len(a), _PAIRS)]
-        yield pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
+@F.pandas_udf(T.StructType().add("fingerprints", T.ArrayType(T.StringType())).add("likeness", T.ArrayType(T.DoubleType())))
+def compared(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    """The fingerprints of several text columns, and how much of its passages the first shares with each other one (0 to 1)."""
+    for columns in batches:
+        out = []
+        for i in range(0, len(columns[0]), _ROWS):
+            parts = [c.iloc[i : i + _ROWS].tolist() for c in columns]
+            sketched, rows = Sketched([t for part in parts for t in part]), np.arange(len(parts[0]))
+            prints = [base64.b64encode(f).decode() for f in sketched.fingerprints()]
+            near = [sketched.likeness(rows, rows + k * len(rows)).tolist() for k in range(1, len(parts))]
+            out += [(prints[r :: len(rows)], [n[r] for n in near]) for r in rows.tolist()]
+        yield pd.DataFrame(out, columns=["fingerprints", "likeness"])
