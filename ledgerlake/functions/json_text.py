@@ -6,9 +6,12 @@ same double, with at least one decimal digit (2.50 -> "2.5", -9400 ->
 "-9400.0"); a missing key or JSON null gives NULL.  Parsing goes through
 Spark's VARIANT type, which keeps the difference between the string "5" and
 the number 5 that a string-typed JSON schema would lose.
+
+One strict rule holds for every job: the whole text is one JSON value, with
+double quotes, without NaN and without a repeated key.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,9 +25,34 @@ def is_utf8(value: Column) -> Column:
     return F.is_valid_utf8(value.cast("string"))
 
 
-def parse_object(text: Column) -> Column:
-    """JSON text -> map<string, variant> when it is a JSON object, else NULL."""
-    return F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+def _closed(text: Column) -> Column:
+    """The text and its hash as a JSON array.
+
+    Spark's parser stops after the first value and ignores what follows it.
+    In the array, the hash only comes second if the text is exactly one value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _is_whole(closed: Column, text: Column) -> Column:
+    return F.coalesce(F.try_variant_get(closed, "$[1]", "bigint") == F.xxhash64(text), F.lit(False))
+
+
+def computed_once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Add columns that are computed once per row, however often later steps use them.
+
+    They come from a generator, which the optimizer doesn't copy into the
+    filters and projections that follow.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
+def with_object(df: DataFrame, text: Column) -> DataFrame:
+    """Add `_is_json` and `_obj`, the text as map<string, variant> when it is a JSON object (else NULL); one parse per row."""
+    parsed = computed_once(df, text.alias("_text"), _closed(text).alias("_closed"))
+    whole = _is_whole(F.col("_closed"), F.col("_text"))
+    obj = F.when(whole, F.try_variant_get(F.col("_closed"), "$[0]", "map<string,variant>"))
+    return computed_once(parsed, whole.alias("_is_json"), obj.alias("_obj")).drop("_text", "_closed")
 
 
 def value_text(v: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.fields import parse_amount, parse_legacy_amount
-from ledgerlake.functions.json_text import parse_object, utf8_text, value_text
+from ledgerlake.functions.json_text import computed_once, utf8_text, value_text, with_object
 from ledgerlake.operators.messages import distinct_messages, typed_records
 from ledgerlake.schema import FIELD_COLUMNS, HEADER
 from ledgerlake.sources.lake import object_lines, path_partition, path_start_offset, path_topic
@@ -18,20 +18,21 @@ def lake_records(lines: DataFrame) -> DataFrame:
 
     A line that is a JSON object gives field text for the eight header keys
     and `balance`; any other line is corrupt and kept whole in
-    `corrupt_record`.
+    `corrupt_record`, as is the text of a message that was landed as such.
     """
-    parsed = lines.withColumn("_obj", parse_object(F.col("line")))
+    parsed = with_object(lines, F.col("line"))
     obj = F.col("_obj")
     keys = {**dict(zip(HEADER, FIELD_COLUMNS)), **EXTRA_LAKE_KEYS}
-    fields = [value_text(obj[k]).alias(c) for k, c in keys.items()]
+    corrupt = F.when(obj.isNull(), F.col("line")).otherwise(value_text(obj["corrupt_record"]))
+    parsed = computed_once(parsed, *[value_text(obj[k]).alias(c) for k, c in keys.items()], corrupt.alias("corrupt_record"))
     return parsed.select(
         "path",
         "line_no",
         path_topic(F.col("path")).alias("topic"),
         path_partition(F.col("path")).alias("partition"),
         path_start_offset(F.col("path")).alias("start_offset"),
-        *fields,
-        F.when(obj.isNull(), F.col("line")).alias("corrupt_record"),
+        *keys.values(),
+        "corrupt_record",
     )
 
 
@@ -216,8 +217,9 @@ def lake_topic_reconciliation(objects: DataFrame, envelope: DataFrame) -> DataFr
     retained = msgs.groupBy("topic", "partition").agg(F.min("offset").alias("_low"))
     checked = single.join(retained, ["topic", "partition"]).where(F.col("offset") >= F.col("_low"))
     joined = checked.join(msgs.withColumn("_found", F.lit(True)), ["topic", "partition", "offset"], "left")
-    lake_obj = parse_object(F.col("line"))
-    msg_obj = parse_object(utf8_text(F.col("value")))
+    joined = with_object(joined, F.col("line")).withColumnsRenamed({"_obj": "_lake_obj", "_is_json": "_lake_json"})
+    joined = with_object(joined, utf8_text(F.col("value")))
+    lake_obj, msg_obj = F.col("_lake_obj"), F.col("_obj")
     same = lake_obj.isNotNull() & msg_obj.isNotNull() & (_canonical_json(lake_obj) == _canonical_json(msg_obj))
     status = F.when(F.col("_found").isNull(), "missing").when(same, "match").otherwise("differs")
     return joined.select("path", "topic", "partition", "offset", status.alias("status"))

@@ -9,10 +9,9 @@ charges) and are all kept.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlake.functions.fields import blank_to_null, parse_amount, parse_statement_date
-from ledgerlake.functions.json_text import is_utf8, parse_object, utf8_text, value_text
+from ledgerlake.functions.json_text import computed_once, is_utf8, utf8_text, value_text, with_object
 from ledgerlake.schema import FIELD_COLUMNS, HEADER, MESSAGE_KEY, TYPED_COLUMNS
 
 
@@ -46,8 +45,13 @@ def distinct_messages(envelope: DataFrame) -> DataFrame:
 
 
 def with_record(envelope: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add `_obj`, the message value parsed as a JSON object (NULL otherwise)."""
-    return envelope.withColumn("_obj", parse_object(utf8_text(F.col(value_col))))
+    """Add `_is_json` and `_obj`, the message value parsed as a JSON object (NULL otherwise)."""
+    return with_object(envelope, utf8_text(F.col(value_col)))
+
+
+def field_texts(obj: Column) -> list[Column]:
+    """The eight header fields of a record as field text."""
+    return [value_text(obj[h]).alias(c) for h, c in zip(HEADER, FIELD_COLUMNS)]
 
 
 def extra_keys(obj: Column) -> Column:
@@ -60,8 +64,8 @@ def missing_header(obj: Column) -> Column:
     return ~F.forall(_header_array(), lambda h: F.map_contains_key(obj, h))
 
 
-def message_status(value: Column, obj: Column) -> Column:
-    """Why a message can or cannot be decoded.
+def message_status(value: Column) -> Column:
+    """Why a message (with the columns of `with_record`) can or cannot be decoded.
 
     tombstone (NULL value), not_utf8, not_json (including empty text),
     not_object (valid JSON of another kind) or ok.
@@ -69,8 +73,8 @@ def message_status(value: Column, obj: Column) -> Column:
     return (
         F.when(value.isNull(), "tombstone")
         .when(~is_utf8(value), "not_utf8")
-        .when(F.try_parse_json(value.cast("string")).isNull(), "not_json")
-        .when(obj.isNull(), "not_object")
+        .when(~F.col("_is_json"), "not_json")
+        .when(F.col("_obj").isNull(), "not_object")
         .otherwise("ok")
     )
 
@@ -82,14 +86,14 @@ def decode_messages(envelope: DataFrame) -> DataFrame:
     `extra_keys` lists the record's other keys; otherwise they are NULL.
     """
     msgs = with_record(distinct_messages(envelope))
-    status = message_status(F.col("value"), F.col("_obj"))
-    ok = status == "ok"
+    msgs = computed_once(msgs, message_status(F.col("value")).alias("status"))
+    ok = F.col("status") == "ok"
     fields = [F.when(ok, value_text(F.col("_obj")[h])).alias(c) for h, c in zip(HEADER, FIELD_COLUMNS)]
     return msgs.select(
         "topic",
         "partition",
         "offset",
-        status.alias("status"),
+        "status",
         *fields,
         F.when(ok, extra_keys(F.col("_obj"))).alias("extra_keys"),
     )
@@ -110,25 +114,6 @@ def typed_records(records: DataFrame) -> list[Column]:
     ]
 
 
-def _record_schema() -> T.StructType:
-    return T.StructType(
-        [T.StructField(h, T.StringType()) for h in HEADER] + [T.StructField("_corrupt_record", T.StringType())]
-    )
-
-
-def record_struct(text: Column) -> Column:
-    """JSON text -> struct of the eight header fields as strings, plus `_corrupt_record`.
-
-    This is Spark's streaming JSON reader with a fixed schema: no
-    intermediate value per key, so it is the cheapest parse for the typed
-    table.  A value that is not a JSON object gets its text in
-    `_corrupt_record` (empty text gives a NULL struct).  Whole-number JSON
-    numbers come out without ".0"; that changes no typed value, so field
-    text for display uses the VARIANT path instead.
-    """
-    return F.from_json(text, _record_schema(), {"columnNameOfCorruptRecord": "_corrupt_record"})
-
-
 def typed_transactions(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
     """The typed transaction table: one row per message whose value is a JSON object.
 
@@ -137,14 +122,9 @@ def typed_transactions(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
     before the de-duplication shuffle, so only the typed columns cross it.
     Set `dedupe=False` when the input already holds each key once.
     """
-    rec = record_struct(utf8_text(F.col("value")))
-    parsed = envelope.where(F.col("value").isNotNull()).select(
-        *MESSAGE_KEY, F.col("timestamp").alias("msg_ts"), rec.alias("_r")
-    )
-    parsed = parsed.where(F.col("_r").isNotNull() & F.col("_r._corrupt_record").isNull())
-    fields = parsed.select(
-        *MESSAGE_KEY, "msg_ts", *[F.col("_r").getField(h).alias(c) for h, c in zip(HEADER, FIELD_COLUMNS)]
-    )
+    msgs = envelope.where(F.col("value").isNotNull()).select(*MESSAGE_KEY, F.col("timestamp").alias("msg_ts"), "value")
+    records = with_record(msgs).where(F.col("_obj").isNotNull())
+    fields = computed_once(records, *field_texts(F.col("_obj")))
     typed = fields.select(*MESSAGE_KEY, "msg_ts", *typed_records(fields)).select(*TYPED_COLUMNS)
     return typed.dropDuplicates(list(MESSAGE_KEY)) if dedupe else typed
 

@@ -33,7 +33,7 @@ def message_validation_report(envelope: DataFrame) -> DataFrame:
     )
     msgs = with_record(per_key)
     obj = F.col("_obj")
-    status = message_status(F.col("value"), obj)
+    status = message_status(F.col("value"))
     ok = status == "ok"
     cad, date = value_text(obj["CAD$"]), value_text(obj["Transaction Date"])
     flags = msgs.select(

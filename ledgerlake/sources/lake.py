@@ -1,4 +1,4 @@
-"""The landed JSON lake: objects named <topic>/partition=<n>/<topic>+<n>+<start>.json.
+"""The landed JSON lake: objects named <topic>/partition=<n>/<topic>+<n>+<start>.json, or as Spark names its files.
 
 Lake records can come from two places: the object listing as a table
 (`path`, `content`, `size`, `modified`) or the files themselves in a store.
@@ -8,8 +8,9 @@ Both are turned into (path, line_no, line) rows and parsed the same way.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# <topic>/partition=<n>/<topic>+<n>+<start offset>.json at the end of a path.
-LAKE_PATH_PATTERN = r"([^/]+)/partition=([0-9]+)/[^/]*\+([0-9]+)\.json$"
+# <topic>/partition=<n>/<any name>.json at the end of a path; the name may end in +<start offset>.
+LAKE_PATH_PATTERN = r"([^/]+)/partition=([0-9]+)/[^/]*\.json$"
+START_OFFSET_PATTERN = r"/partition=[0-9]+/[^/]*\+([0-9]+)\.json$"
 
 
 def path_topic(path):
@@ -21,7 +22,7 @@ def path_partition(path):
 
 
 def path_start_offset(path):
-    return F.regexp_extract(path, LAKE_PATH_PATTERN, 3).try_cast("bigint")
+    return F.regexp_extract(path, START_OFFSET_PATTERN, 1).try_cast("bigint")
 
 
 def object_lines(objects: DataFrame) -> DataFrame:

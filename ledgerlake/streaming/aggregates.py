@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.fields import utc_date, utc_hour_start
-from ledgerlake.functions.json_text import is_utf8, parse_object, utf8_text
+from ledgerlake.functions.json_text import is_utf8, utf8_text, with_object
 from ledgerlake.operators import spending
 from ledgerlake.operators.messages import typed_transactions, usable_transactions
 from ledgerlake.operators.messages_sql import with_typed
@@ -58,9 +58,9 @@ def late_arrivals(envelope: DataFrame, days: int = 45) -> DataFrame:
 
 def hourly_message_rates(envelope: DataFrame) -> DataFrame:
     """Per topic and UTC hour of message time: messages, tombstones, undecodable values."""
-    msgs = dedupe_messages(envelope)
     v = F.col("value")
-    undecodable = v.isNotNull() & (~is_utf8(v) | parse_object(utf8_text(v)).isNull())
+    msgs = with_object(dedupe_messages(envelope), utf8_text(v))
+    undecodable = v.isNotNull() & (~is_utf8(v) | F.col("_obj").isNull())
     return msgs.groupBy("topic", utc_hour_start(F.col("timestamp")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(v.isNull(), 1)).alias("tombstones"),

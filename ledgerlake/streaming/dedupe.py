@@ -3,13 +3,15 @@
 A re-read copy of a record has the (topic, partition, offset) of a record
 already seen.  Keeping one state entry per seen key grows with every message
 ever received.  Offsets of a topic partition are nearly contiguous, so the
-state here is, per topic partition, the set of seen offsets stored as sorted
-disjoint ranges [start, end]: its size follows the number of gaps in the
-offset sequence, not the number of messages.  The result is exact whatever
+state here is the set of seen offsets stored as sorted disjoint ranges
+[start, end]: its size follows the number of gaps in the offset sequence, not
+the number of messages.  A topic partition is dealt over LANES tasks by the
+remainder of its offsets; within a lane, offsets divided by LANES are nearly
+contiguous again.  The result is exact whatever
 order the records arrive in; a record is emitted the first time its offset
 is seen and never again.
 
-Each micro-batch's rows of one topic partition are handled chunk by chunk
+Each micro-batch's rows of one lane are handled chunk by chunk
 (Arrow batches), so a busy partition is streamed through the function rather
 than held whole.
 """
@@ -19,8 +21,13 @@ from typing import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# Tasks that share a topic partition.  State is kept by lane: a changed number needs a new stream checkpoint.
+LANES = 16
+
 SEEN_RANGES = "starts array<bigint>, ends array<bigint>"
 
 
@@ -59,10 +66,10 @@ def _first_copies(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Ite
     else:
         starts = ends = np.empty(0, dtype=np.int64)
     for chunk in chunks:
-        offsets = chunk["offset"].to_numpy(dtype=np.int64)
+        offsets = chunk["offset"].to_numpy(dtype=np.int64) // LANES
         fresh = ~contains(starts, ends, offsets) & ~pd.Series(offsets).duplicated().to_numpy()
         if fresh.any():
-            yield chunk[fresh]
+            yield chunk[fresh].drop(columns="_lane")
             starts, ends = add_offsets(starts, ends, offsets[fresh])
     state.update((starts.tolist(), ends.tolist()))
 
@@ -75,10 +82,14 @@ def drop_reread_copies(envelope: DataFrame) -> DataFrame:
     are dropped.
     """
     keyed = envelope.where("topic IS NOT NULL AND partition IS NOT NULL AND offset IS NOT NULL")
-    return keyed.groupBy("topic", "partition").applyInPandasWithState(
+    # Python gets times as whole microseconds: local times repeat an hour each autumn.
+    times = [f.name for f in envelope.schema if isinstance(f.dataType, T.TimestampType)]
+    plain = keyed.withColumns({c: F.unix_micros(c) for c in times})
+    first = plain.withColumn("_lane", F.pmod("offset", F.lit(LANES))).groupBy("topic", "partition", "_lane").applyInPandasWithState(
         _first_copies,
-        outputStructType=envelope.schema,
+        outputStructType=plain.schema,
         stateStructType=SEEN_RANGES,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    return first.withColumns({c: F.timestamp_micros(c) for c in times})

@@ -3,7 +3,8 @@
 Each subscribed topic gets its own file sink under `<lake>/<topic>/`,
 partitioned into `partition=<n>/` folders, with its own checkpoint.  The
 file sink commits files and offsets together, so a restart lands nothing
-twice.  Tombstones are skipped; values that are not JSON objects are landed
+twice.  Records keep the statement's header names as keys, so the jobs over the
+lake read them as they read any other.  Tombstones are skipped; values that are not JSON objects are landed
 with their raw text in `corrupt_record`, so nothing vanishes silently.
 """
 
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.functions.json_text import parse_object, utf8_text, value_text
+from ledgerlake.functions.json_text import computed_once, utf8_text, with_object
+from ledgerlake.operators.messages import field_texts
 from ledgerlake.operators.messages_sql import utf8_text_sql
 from ledgerlake.schema import FIELD_COLUMNS, HEADER
 from ledgerlake.streaming.dedupe import drop_reread_copies
@@ -20,7 +22,7 @@ LANDED_SCHEMA = T.StructType(
     [
         T.StructField("offset", T.LongType()),
         T.StructField("timestamp", T.TimestampType()),
-        *[T.StructField(c, T.StringType()) for c in FIELD_COLUMNS],
+        *[T.StructField(h, T.StringType()) for h in HEADER],
         T.StructField("corrupt_record", T.StringType()),
     ]
 )
@@ -39,18 +41,10 @@ def landing_records(envelope: DataFrame) -> DataFrame:
     """
     msgs = envelope.where(F.col("value").isNotNull())
     msgs = drop_reread_copies(msgs) if msgs.isStreaming else msgs.dropDuplicates(["topic", "partition", "offset"])
-    text = utf8_text(F.col("value"))
-    obj = parse_object(text)
-    with_obj = msgs.select("topic", "partition", "offset", "timestamp", text.alias("_text"), obj.alias("_obj"))
-    fields = [F.when(F.col("_obj").isNotNull(), value_text(F.col("_obj")[h])).alias(c) for h, c in zip(HEADER, FIELD_COLUMNS)]
-    return with_obj.select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        *fields,
-        F.when(F.col("_obj").isNull(), F.col("_text")).alias("corrupt_record"),
-    )
+    msgs = computed_once(msgs.select("topic", "partition", "offset", "timestamp", "value"), utf8_text(F.col("value")).alias("text"))
+    records = with_object(msgs, F.col("text"))
+    corrupt = F.when(F.col("_obj").isNull(), F.col("text")).alias("corrupt_record")
+    return records.select("topic", "partition", "offset", "timestamp", *field_texts(F.col("_obj")), corrupt)
 
 
 def start_landing(
@@ -70,7 +64,7 @@ def start_landing(
     is available and stops; pass `processing_time` to run continuously.
     `fmt="parquet"` lands typed-ready columnar files instead of JSON.
     """
-    rows = landing_records(envelope.where(F.col("topic") == topic)).drop("topic")
+    rows = landing_records(envelope.where(F.col("topic") == topic)).drop("topic").withColumnsRenamed(dict(zip(FIELD_COLUMNS, HEADER)))
     writer = (
         rows.writeStream.format(fmt)
         .outputMode("append")
@@ -116,7 +110,7 @@ def read_landed(spark: SparkSession, lake_root: str, topics: list[str]) -> DataF
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out.select(*LANDED_COLUMNS)
+    return out.withColumnsRenamed(dict(zip(HEADER, FIELD_COLUMNS))).select(*LANDED_COLUMNS)
 
 
 def landed_file_starts(spark: SparkSession, lake_root: str, topic: str) -> DataFrame:

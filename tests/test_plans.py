@@ -37,3 +37,27 @@ def test_scan_prunes_columns(spark, capsys):
     text = _plan(spending_jobs.merchant_spending(spark, sf_dir()), capsys)
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in text
     assert "PushedFilters: [IsNotNull(value)]" in text
+
+
+@pytest.mark.parametrize("job", [message_jobs.typed_transactions, message_jobs.decode_messages, lake_jobs.lake_credit_report])
+def test_json_is_parsed_once(spark, job):
+    plan = job(spark, sf_dir())._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1, plan
+
+
+def test_every_job_takes_the_same_texts_for_records(spark):
+    from ledgerlake.operators.lake import lake_records
+    from ledgerlake.operators.messages import decode_messages, typed_transactions
+
+    # Texts made up for this test: only the first three are JSON objects.
+    texts = ['{"Cheque Number": 123}', ' {"Cheque Number": "a"} ', "{}", "{'Cheque Number': 'a'}", '{"CAD$": NaN}', '{"a": 1} x', '{"a": 1}, {"b": 2}',
+             '{"a": 1}] [', '{"a": 1, "a": 2}', "[1]", "1", "null", ""]
+    rows = [(t.encode(), "t", 0, n) for n, t in enumerate(texts)]
+    envelope = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long").selectExpr("*", "timestamp_micros(0) AS timestamp")
+    decoded = {r["offset"]: (r["status"], r["cheque_number"]) for r in decode_messages(envelope).collect()}
+    typed = {r["offset"]: r["cheque_number"] for r in typed_transactions(envelope).collect()}
+    lines = spark.createDataFrame([("p", n, t) for n, t in enumerate(texts)], "path string, line_no int, line string")
+    landed = {r["line_no"]: r["cheque_number"] for r in lake_records(lines).where("corrupt_record IS NULL").collect()}
+    assert typed == landed == {0: "123.0", 1: "a", 2: None}
+    assert [decoded[n][0] for n in range(len(texts))] == ["ok"] * 3 + ["not_json"] * 6 + ["not_object"] * 3 + ["not_json"]
+    assert {n: c for n, (status, c) in decoded.items() if status == "ok"} == typed

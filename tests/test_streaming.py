@@ -127,3 +127,31 @@ def test_resume_join_same_with_or_without_copying_starts(spark, capsys):
     assert copied.select(keys).exceptAll(shuffled.select(keys)).count() == 0
     assert shuffled.select(keys).exceptAll(copied.select(keys)).count() == 0
     assert copied.count() == shuffled.count()
+
+
+def test_credit_report_reads_the_landed_lake(spark, scratch_dir):
+    from ledgerlake.operators.lake import lake_credit_report, read_lake_records
+    from ledgerlake.sources.lake import read_lake_objects
+
+    # Messages made up for this test, around the hour that Toronto's clocks repeat in autumn.
+    values = ['{"Account Number": "1", "CAD$": "12.50"}', '{"CAD$": 7}', '{"CAD$": "-3"}', "oops", '{"CAD$": "5"} junk', None]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Toronto")
+    try:
+        start = 1_730_611_800_000_000  # 2024-11-03 05:30 UTC
+        rows = [(None, v and v.encode(), "made-up", 0, n, start + n * 1_800_000_000, 0) for n, v in enumerate(values)]
+        frame = spark.createDataFrame(rows * 2, "key binary, value binary, topic string, partition int, offset long, t long, timestampType int")
+        source = frame.selectExpr("key", "value", "topic", "partition", "offset", "timestamp_micros(t) AS timestamp", "timestampType")
+        source.write.parquet(f"{scratch_dir}/source")
+        stream = read_topic(spark, f"{scratch_dir}/source", fmt="parquet", streaming=True)
+        land_topics(stream, f"{scratch_dir}/lake", f"{scratch_dir}/checkpoint", ["made-up"])
+        landed = read_landed(spark, f"{scratch_dir}/lake", ["made-up"]).select("offset", F.unix_micros("timestamp"), "corrupt_record").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    corrupt = {3: "oops", 4: '{"CAD$": "5"} junk'}
+    assert sorted(map(tuple, landed)) == [(n, start + n * 1_800_000_000, corrupt.get(n)) for n in range(5)]
+    records = read_lake_records(read_lake_objects(spark, f"{scratch_dir}/lake"))
+    credits = lake_credit_report(records).select("account_number", "cad_text", F.col("amount_cad").cast("double")).collect()
+    assert sorted(map(tuple, credits), key=str) == [("1", "12.50", 12.5), (None, "7.0", 7.0)]
+    assert {r["corrupt_record"] for r in records.where("corrupt_record IS NOT NULL").collect()} == set(corrupt.values())
+    assert {(r["topic"], r["partition"]) for r in records.collect()} == {("made-up", 0)}
