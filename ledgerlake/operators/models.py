@@ -7,7 +7,7 @@ aggregated sums, clustering and intent learning use Spark ML pipelines.
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,30 +70,29 @@ def spending_forecast(txns: DataFrame) -> DataFrame:
 MERCHANT_KINDS = (
     ("transfer", ("TRANSFER", "XFER")),
     ("payroll", ("PAYROLL",)),
-    ("fees", ("FEE", "INTEREST", "CHARGE")),
-    ("groceries", ("MARKET", "GROCER", "FOODS")),
+    ("fees", ("FEE", "FEES", "INTEREST", "CHARGE", "CHARGES")),
+    ("groceries", ("MARKET", "GROCER", "GROCERY", "GROCERIES", "FOODS")),
     ("dining", ("CAFE", "GRILL", "NOODLE", "RESTAURANT", "PIZZA", "BAR")),
-    ("transport", ("PARKING", "TRANSIT", "AIR", "GAS", "FUEL", "TAXI")),
+    ("transport", ("PARKING", "TRANSIT", "AIR", "AIRLINES", "GAS", "FUEL", "TAXI")),
     ("health", ("DENTAL", "OPTICAL", "PHARMACY", "CLINIC")),
     ("utilities", ("HYDRO", "TELECOM", "POWER", "WATER", "INTERNET")),
-    ("online", (".COM", "ONLINE", "CLOUD")),
-    ("shopping", ("BOOKS", "HARDWARE", "PET", "STORE", "SHOP")),
+    ("online", ("COM", "ONLINE", "CLOUD")),
+    ("shopping", ("BOOKS", "HARDWARE", "PET", "PETS", "STORE", "SHOP")),
     ("lodging", ("HOTEL", "INN")),
     ("fitness", ("FITNESS", "GYM")),
 )
 
 
+def _word_pattern(words: tuple[str, ...]) -> str:
+    """Matches text in which one of the words stands whole."""
+    return r"(^|[^\p{L}\p{N}])(" + "|".join(words) + r")([^\p{L}\p{N}]|$)"
+
+
 def merchant_kind(merchant: Column) -> Column:
-    """Kind of a merchant from keywords in its upper-cased name; 'other' when none match."""
+    """Kind of a merchant from whole words in its upper-cased name; 'other' when none match."""
     up = F.upper(merchant)
-    out = None
-    for kind, words in MERCHANT_KINDS:
-        cond = None
-        for w in words:
-            c = up.contains(w)
-            cond = c if cond is None else (cond | c)
-        out = F.when(cond, F.lit(kind)) if out is None else out.when(cond, F.lit(kind))
-    return out.otherwise(F.lit("other"))
+    kinds = [F.when(up.rlike(_word_pattern(words)), F.lit(kind)) for kind, words in MERCHANT_KINDS]
+    return F.coalesce(*kinds, F.lit("other"))
 
 
 def account_spend_profiles(txns: DataFrame) -> DataFrame:
@@ -115,11 +114,18 @@ def account_spend_profiles(txns: DataFrame) -> DataFrame:
 
 
 def account_spend_clusters(txns: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
-    """Cluster accounts by spending profile (merchant-kind shares, activity, size) with k-means."""
+    """Cluster accounts by spending profile (merchant-kind shares, activity, size) with k-means.
+
+    Features are scaled to equal spread, so that no single one decides.
+    """
     prof = account_spend_profiles(txns)
     features = [c for c in prof.columns if c != "account_number"]
     model = Pipeline(
-        stages=[VectorAssembler(inputCols=features, outputCol="features"), KMeans(k=k, seed=seed, featuresCol="features")]
+        stages=[
+            VectorAssembler(inputCols=features, outputCol="profile"),
+            StandardScaler(inputCol="profile", outputCol="features", withMean=True),
+            KMeans(k=k, seed=seed, featuresCol="features"),
+        ]
     ).fit(prof)
     out = model.transform(prof)
     kinds = [c for c in features if c.startswith("share_")]
@@ -165,15 +171,19 @@ def intent_examples(questions: DataFrame, completions: DataFrame) -> DataFrame:
 
 
 def question_intent_model(questions: DataFrame, completions: DataFrame, test_fraction: float = 0.25, seed: int = 5):
-    """Learn question text -> query template and report held-out predictions.
+    """Learn question text -> query template and predict the template of every question with text.
 
-    Questions are split by a hash of their id; a TF-IDF + logistic
-    regression pipeline is fitted on the rest.  Returns the test rows with
-    the true and predicted template and whether they agree.
+    Questions are split by a hash of their text, so that a held-out one is
+    new to the model and not a repeat; a TF-IDF + logistic regression
+    pipeline is fitted on the rest.  `template` is that of the question's
+    accepted completion, null without one, and `correct` says whether the
+    prediction agrees with it.
     """
-    ex = intent_examples(questions, completions)
-    is_test = (F.abs(F.xxhash64("question_id", F.lit(seed))) % 1000) < int(test_fraction * 1000)
-    train, test = ex.where(~is_test), ex.where(is_test)
+    ex = intent_examples(questions, completions).checkpoint()
+    held_out = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1000)) < int(test_fraction * 1000)
+    train = ex.where(~held_out)
+    asked = questions.select("question_id", question_key(F.col("description")).alias("text")).where(F.col("text") != "")
+    asked = asked.join(ex.select("question_id", "template"), "question_id", "left").withColumn("held_out", held_out)
     indexer = StringIndexer(inputCol="template", outputCol="label", handleInvalid="keep").fit(train)
     pipeline = Pipeline(
         stages=[
@@ -186,17 +196,17 @@ def question_intent_model(questions: DataFrame, completions: DataFrame, test_fra
         ]
     )
     model = pipeline.fit(train)
-    scored = model.transform(test)
+    scored = model.transform(asked)
     return scored.select(
         "question_id", "text", "template", "predicted_template",
-        (F.col("template") == F.col("predicted_template")).alias("correct"),
+        (F.col("template") == F.col("predicted_template")).alias("correct"), "held_out",
     )
 
 
 def merchant_kind_spending(txns: DataFrame) -> DataFrame:
     """Spend and debit count per account, merchant kind and calendar month.
 
-    The kind comes from keywords in the merchant name (`MERCHANT_KINDS`);
+    The kind comes from whole words in the merchant name (`MERCHANT_KINDS`);
     this is the spending profile that `account_spend_clusters` groups.
     """
     debits = txns.where((F.col("amount_cad") < 0) & F.col("merchant").isNotNull())
@@ -208,8 +218,7 @@ def merchant_kind_spending(txns: DataFrame) -> DataFrame:
 def _kind_case_sql(col: str) -> str:
     parts = []
     for kind, words in MERCHANT_KINDS:
-        cond = " OR ".join(f"contains(upper({col}), '{w}')" for w in words)
-        parts.append(f"WHEN {cond} THEN '{kind}'")
+        parts.append(f"WHEN regexp_matches(upper({col}), '{_word_pattern(words)}') THEN '{kind}'")
     return "CASE " + " ".join(parts) + " ELSE 'other' END"
 
 

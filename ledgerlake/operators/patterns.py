@@ -228,7 +228,9 @@ def unusual_amounts(txns: DataFrame, min_debits: int = 20, spread: int = 5) -> D
         "account_number", F.col("_median").alias("mad")
     )
     stats = med.join(mad, "account_number").where(F.col("mad") > 0)
-    flagged = debits.join(stats, "account_number").where(F.col("x") > F.col("m") + spread * F.col("mad"))
+    # The few amounts over the limit are found first: rows are then joined by account and amount, not by account alone.
+    high = value_counts.join(stats, "account_number").where(F.col("x") > F.col("m") + spread * F.col("mad")).drop("c")
+    flagged = debits.join(high, ["account_number", "x"])
     return flagged.select(
         "topic",
         "partition",

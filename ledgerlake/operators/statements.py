@@ -11,10 +11,12 @@ such lines kept per bucket of line numbers.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# One CSV field after a separator: a quoted field (with "" for a quote
-# inside) or plain text up to the next comma.  Records are matched with a
-# comma put in front, so every field, empty ones included, is one match.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after a separator: text in quotes (with "" for a quote
+# inside), if any, and plain text up to the next comma.  Records are matched
+# with a comma put in front, so every field, empty ones included, is one match.
+# Nothing is tried twice, so a field can be of any length.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+CSV_FIELD_PATTERN = f',((?:{_QUOTED}"?+)?+[^,]*+)'
 
 BOM = "﻿"
 
@@ -79,12 +81,13 @@ def statement_records(lines: DataFrame, bucket_lines: int = LINE_BUCKET) -> Data
 
 
 def split_fields(record):
-    """CSV record text -> array of field texts (outer quotes removed, "" made ")."""
+    """CSV record text -> array of field texts (quotes around a field removed, "" inside them made ")."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CSV_FIELD_PATTERN), 1)
 
     def unquote(f):
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        return F.when(quoted, F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f)
+        quoted = F.regexp_extract(f, f"^{_QUOTED}", 0)
+        rest = F.regexp_replace(f, f'^{_QUOTED}"?+', "")
+        return F.when(f.startswith('"'), F.concat(F.replace(F.substring(quoted, 2, (1 << 31) - 1), F.lit('""'), F.lit('"')), rest)).otherwise(f)
 
     return F.transform(raw, unquote)
 
@@ -122,12 +125,15 @@ def publish_statements(lines: DataFrame) -> DataFrame:
 
     The value maps each header name as written to its field text, in header
     order, as compact JSON that keeps non-ASCII text.  Records whose field
-    count differs from the header are left to the quarantine.  Copies of a
-    file or line publish again: nothing is deduplicated.
+    count differs from the header are left to the quarantine.  Of a repeated
+    header name the last field counts.  Copies of a file or line publish
+    again: nothing is deduplicated.
     """
     rec = with_headers(statement_records(lines))
     good = rec.where(F.size("fields") == F.size("header"))
-    value = F.to_json(F.map_from_arrays(F.col("header"), F.col("fields")))
+    header, fields = F.col("header"), F.col("fields")
+    last = F.transform(F.array_distinct(header), lambda h: F.get(fields, (F.size(header) - F.array_position(F.reverse(header), h)).cast("int")))
+    value = F.to_json(F.map_from_arrays(F.array_distinct(header), last))
     return good.select("file_name", "line_no", value.alias("value"))
 
 

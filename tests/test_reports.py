@@ -216,10 +216,12 @@ def test_spending_forecast(spark, folder):
 
 def test_intent_model_beats_majority(spark):
     out = model_jobs.question_intent_model(spark, sf_dir("sf0.01")).toPandas()
-    assert len(out) > 20
-    accuracy = out.correct.mean()
-    majority = out.template.value_counts().iloc[0] / len(out)
-    assert accuracy >= 0.6 and accuracy > majority
+    assert out.predicted_template.notna().all() and out.question_id.is_unique
+    held_out = out[out.held_out & out.template.notna()]
+    assert len(held_out) > 20 and not set(held_out.text) & set(out.text[~out.held_out])
+    majority = held_out.template.value_counts().iloc[0] / len(held_out)
+    print("accuracy on new texts", held_out.correct.mean(), "commonest template", majority, "on all", out.correct.mean())
+    assert held_out.correct.mean() > majority
 
 
 def test_spend_profiles_and_clusters(spark):
@@ -230,9 +232,9 @@ def test_spend_profiles_and_clusters(spark):
     d = u[(u.amount_cad < 0) & u.merchant.notna()].copy()
 
     def kind(m):
-        up = m.upper()
+        found = set("".join(c if c.isalnum() else " " for c in m.upper()).split())
         for k, words in MERCHANT_KINDS:
-            if any(w in up for w in words):
+            if found & set(words):
                 return k
         return "other"
 

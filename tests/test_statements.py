@@ -96,6 +96,23 @@ def test_records_across_line_buckets(spark, bucket_lines):
     assert ("open.csv", 2, '"starts\ngoes on\n\nto the end') in got
 
 
+def test_fields_of_any_length_match_csv_module(spark):
+    from ledgerlake.operators.statements import split_fields
+
+    # Made-up records with very long fields and with quotes in odd places.
+    records = ['"' + "x," * 500_000 + '",1', 'a,"' + '""' * 100_000 + '",b', "y" * 1_000_000 + ",", '"a"b"c",d', 'a"b,c"d', '"",""', '"open, to the end']
+    frame = spark.createDataFrame(list(enumerate(records)), "n int, record string")
+    got = {r["n"]: r["f"] for r in frame.select("n", split_fields("record").alias("f")).collect()}
+    csv.field_size_limit(10_000_000)
+    assert got == {n: next(csv.reader([r])) for n, r in enumerate(records)}
+
+
+def test_repeated_header_name_keeps_the_last_field(spark):
+    rows = [("a.csv", 1, "A,B,A"), ("a.csv", 2, "1,2,3")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    assert publish_statements(lines).first()["value"] == '{"A":"3","B":"2"}'
+
+
 def test_headers_and_copies(spark):
     variants = {r["header"]: (r["column_count"], r["file_count"]) for r in statement_header_variants(_lines(spark)).collect()}
     assert variants == {HEADER: (8, 3)}
