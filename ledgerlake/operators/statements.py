@@ -11,6 +11,10 @@ such lines kept per bucket of line numbers.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.fields import parse_amount
+from ledgerlake.operators.messages import typed_records
+from ledgerlake.schema import FIELD_COLUMNS, HEADER
+
 # One CSV field after a separator: text in quotes (with "" for a quote
 # inside), if any, and plain text up to the next comma.  Records are matched
 # with a comma put in front, so every field, empty ones included, is one match.
@@ -137,6 +141,23 @@ def publish_statements(lines: DataFrame) -> DataFrame:
     return good.select("file_name", "line_no", value.alias("value"))
 
 
+def statement_transactions(lines: DataFrame) -> DataFrame:
+    """Statement records as typed transactions with their stated balance, whatever the header's layout.
+
+    A field is found by its header name without surrounding blanks, so
+    reordered and additional columns change nothing.  A name that the header
+    lacks gives NULL; of a repeated name the last column counts.  Records
+    whose field count differs from the header are left to the quarantine.
+    """
+    rec = with_headers(statement_records(lines)).where(F.size("fields") == F.size("header"))
+    backwards = F.reverse(F.transform("header", lambda h: F.trim(h)))
+    rec = rec.select("file_name", "line_no", "fields", backwards.alias("_names"))
+    names = {**dict(zip(HEADER, FIELD_COLUMNS)), "Balance": "balance_text"}
+    at = {c: F.array_position("_names", F.lit(h)).cast("int") for h, c in names.items()}
+    texts = rec.select("file_name", "line_no", *[F.when(n > 0, F.get("fields", F.size("fields") - n)).alias(c) for c, n in at.items()])
+    return texts.select("file_name", "line_no", *typed_records(texts), parse_amount(F.col("balance_text")).alias("balance"))
+
+
 def statement_header_variants(lines: DataFrame) -> DataFrame:
     """Distinct header layouts (first line of each file) and how many files use each."""
     head = clean_lines(lines.where(F.col("line_no") == 1))

@@ -1,9 +1,15 @@
 """Jobs over exported statement files held as lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlake.operators import statements
+from ledgerlake.operators import lake, statements
+from ledgerlake.schema import FIELD_COLUMNS
+from ledgerlake.sources.lake import read_lake_objects
 from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.topic import read_topic
+from ledgerlake.streaming.landing import land_topics
+from ledgerlake.streaming.runner import scratch_root
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +30,26 @@ def statement_header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.duplicate_statement_files(_lines(spark, data_dir))
+
+
+def statement_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed transactions of all statement files, those with balances included."""
+    return statements.statement_transactions(_lines(spark, data_dir).unionByName(read_table(spark, data_dir, "balance_lines")))
+
+
+def statements_to_credit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the statement files, land the topic as a JSON lake and list the credits in that lake.
+
+    A folder stands in for the topic; its messages get their partitions and
+    offsets, which a broker would give, when they are written to the log.
+    """
+    root, topic = scratch_root(spark, "statements_to_credit_report"), "statements"
+    statements.publish_statement_lines(_lines(spark, data_dir), f"{root}/sent", topic, f"{root}/quarantine", fmt="parquet")
+    log = spark.read.parquet(f"{root}/sent").select(
+        F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    log.write.parquet(f"{root}/log")
+    land_topics(read_topic(spark, f"{root}/log", fmt="parquet", streaming=True), f"{root}/lake", f"{root}/checkpoint", [topic])
+    records = lake.read_lake_records(read_lake_objects(spark, f"{root}/lake"))
+    return lake.lake_credit_report(records).select(*FIELD_COLUMNS, "amount_cad")

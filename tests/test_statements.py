@@ -135,3 +135,28 @@ def test_publish_to_topic_and_quarantine(spark, scratch_dir):
     env = sent.selectExpr("CAST(NULL AS BINARY) AS key", "value", "topic", "0 AS partition",
                           "monotonically_increasing_id() AS offset", "current_timestamp() AS timestamp", "0 AS timestampType")
     assert {r["status"] for r in decode_messages(env).collect()} == {"ok"}
+
+
+def test_typed_statements_with_any_header(spark):
+    from ledgerlake.operators.statements import statement_transactions
+
+    # Made-up files: reordered columns, a blank after CAD$, a balance, a repeated name and a record that is too short.
+    files = {"a.csv": ["\ufeffCAD$ ,Account Number,Balance,Transaction Date\r", "5,1,105.5,1/2/2024\r", "5,1"],
+             "b.csv": ["Account Number,CAD$,Other,CAD$", "2,1,x,-3"]}
+    rows = [(f, i + 1, line) for f, ls in files.items() for i, line in enumerate(ls)]
+    got = statement_transactions(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
+    short = got.selectExpr("file_name", "line_no", "account_number", "string(txn_date)", "double(amount_cad)", "double(balance)", "merchant")
+    assert sorted(map(tuple, short.collect())) == [("a.csv", 2, "1", "2024-01-02", 5.0, 105.5, None), ("b.csv", 2, "2", None, -3.0, None, None)]
+
+
+def test_whole_chain_reports_every_published_credit(spark):
+    from collections import Counter
+
+    from ledgerlake.operators.lake import lake_credit_report, lake_records
+    from ledgerlake.plans import statements as jobs
+    from tests.conftest import sf_dir
+
+    got = jobs.statements_to_credit_report(spark, sf_dir("odd"))
+    published = jobs.publish_statements(spark, sf_dir("odd")).selectExpr("file_name AS path", "line_no", "value AS line")
+    expected = lake_credit_report(lake_records(published)).select(*got.columns)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect())) and expected.count() > 0
