@@ -34,6 +34,16 @@ def test_scores(spark):
     assert all(r["score"] < 0 for r in got)
 
 
+def test_learns_which_word_follows_which(spark):
+    """All words end alike, so only whole words before can tell the pairs apart."""
+    rng = random.Random(4)
+    firsts, seconds = [f"a{i}ing" for i in range(20)], [f"b{i}ing" for i in range(20)]
+    rows = [(i, " ".join(f"{firsts[k]} {seconds[k]}" for k in rng.choices(range(20), k=30))) for i in range(1, 400)]
+    rows += [(1000, " ".join(f"{firsts[k]} {seconds[k]}" for k in range(20))), (1001, " ".join(f"{firsts[k]} {seconds[k - 1]}" for k in range(20)))]
+    got = {r["doc_id"]: r["score"] for r in score_texts(documents(spark, rows), F.col("doc_id") < 1000).withColumnRenamed("id", "doc_id").collect()}
+    assert got[1000] > got[1001] + 20  # a factor of ten and more for each pair
+
+
 def test_nothing_to_learn_from(spark):
     got = score_texts(documents(spark, odd_documents()), F.lit(None).cast("boolean")).collect()
     assert len(got) == len(odd_documents()) and all(r["n_known"] == 0 and r["train_tokens"] == 0 and r["score"] <= 0 for r in got)
