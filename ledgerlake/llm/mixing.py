@@ -22,7 +22,7 @@ from ledgerlake.session import ensure_checkpoint_dir
 
 TELLING = 1.8  # a trait counts if a domain has it so many times as often as all texts do
 VOCABULARY = 256  # words and traits that tell the domains apart
-LOUD = r"[A-Z!#$%&*|]+"
+CAPITALS, SIGNS = r"[A-Z]+", r"[!#$%&*|]+"
 GRAIN = 100  # probabilities are rounded to so many parts
 
 
@@ -37,14 +37,15 @@ def words_of(text: Column) -> Column:
 
 
 def traits(text: Column, words: Column) -> Column:
-    """The text's words, and "?" followed by how varied they are and by how much is in capitals or signs."""
+    """The text's words, and "?" followed by how varied they are, how much is in capitals and how much is signs."""
 
     def tenths(name: str, share: Column) -> Column:
         return F.concat(F.lit(f"?{name}"), F.floor(10 * share).cast("string"))
 
     varied = F.size(F.array_distinct(words)) / F.greatest(F.size(words), F.lit(1))
-    loud = 1 - F.char_length(F.regexp_replace(text, LOUD, "")) / F.greatest(F.char_length(text), F.lit(1))
-    return F.concat(words, F.array(tenths("varied", varied), tenths("loud", loud)))
+    size = F.greatest(F.char_length(text), F.lit(1))
+    capitals, signs = (1 - F.char_length(F.regexp_replace(text, x, "")) / size for x in (CAPITALS, SIGNS))
+    return F.concat(words, F.array(tenths("varied", varied), tenths("capitals", capitals), tenths("signs", signs)))
 
 
 class Classifier(NamedTuple):

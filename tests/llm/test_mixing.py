@@ -39,6 +39,19 @@ def test_totals_meet_targets(corpus):
     assert all(r["rate"] == 1 for r in known if r["parts"][0] == 100)
 
 
+def test_tells_capitals_from_signs(spark):
+    """Made-up words that never come again, a third of each in capitals or signs."""
+    rng = random.Random(9)
+
+    def text(letters):
+        return " ".join("".join(rng.choices("abcdefghij", k=8)) + "".join(rng.choices(letters, k=5)) for _ in range(40))
+
+    docs = documents(spark, [(i, text(["ABCDEFGH", "!#$%&*|"][i % 2])) for i in range(400)])
+    labels = spark.createDataFrame([(i, ["capitals", "signs"][i % 2]) for i in range(200)], "doc_id long, domain string")
+    rows = mix(docs, learn_domains(docs, labels, ["capitals", "signs"]), {"capitals": 0.5, "signs": 0.5}).collect()
+    assert all(r["parts"][r["row"]["doc_id"] % 2] > 90 for r in rows)
+
+
 def test_takes_whole_rows_and_repeats_when_allowed(corpus):
     docs, classifier, kinds = corpus
     taken = take(mix(docs, classifier, {"prose": 0.4, "code": 0.5, "chat": 0.1}, most=3), "doc_id")
