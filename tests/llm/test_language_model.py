@@ -44,6 +44,20 @@ def test_learns_which_word_follows_which(spark):
     assert got[1000] > got[1001] + 20  # a factor of ten and more for each pair
 
 
+def test_scores_do_not_follow_the_number_of_partitions(spark):
+    """One very frequent word falls into one range of words, which must not stand for the others."""
+    rng = random.Random(2)
+    rows = [(i, " ".join("the" if rng.random() < 0.6 else f"w{int(rng.expovariate(0.01))}" for _ in range(40))) for i in range(300)]
+    before, means = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for ranges in (1, 12):
+            spark.conf.set("spark.sql.shuffle.partitions", ranges)
+            means.append(score_texts(documents(spark, rows), F.col("doc_id") % 4 != 0).agg(F.sum("score") / F.sum("n_tokens")).first()[0])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert abs(means[0] - means[1]) < 0.003, means
+
+
 def test_nothing_to_learn_from(spark):
     got = score_texts(documents(spark, odd_documents()), F.lit(None).cast("boolean")).collect()
     assert len(got) == len(odd_documents()) and all(r["n_known"] == 0 and r["train_tokens"] == 0 and r["score"] <= 0 for r in got)
