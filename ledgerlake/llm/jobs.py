@@ -6,11 +6,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import exact_dedup, language_model, main_text, mixing, near_copies, packing, quality, token_counts, toxicity
+from ledgerlake.llm import exact_dedup, language_model, main_text, mixing, near_copies, packing, quality, token_counts, token_files, toxicity
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 2  # of token files, and the id that ends a document there
 TOXIC_SAMPLE = 6000  # labelled texts that the toxicity markers are learnt from
 #: The shares of the corpus that its domains should have; of the first all is taken.
 DOMAIN_SHARES = {"prose": 0.92, "low quality": 0.06, "toxic": 0.02}
@@ -47,6 +48,13 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
 
 
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to seekable files, then read every document back from these."""
+    path = f"{ensure_checkpoint_dir(spark)}/token-files-{uuid.uuid4().hex}"
+    token_files.write_tokens(table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER), path, WORD_END_ID)
+    return token_files.read_tokens(spark, path).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of its equal texts: that with the largest doc_id."""
     groups = exact_dedup.copy_groups(table(spark, data_dir, "documents"), keep="largest")
