@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import exact_dedup, language_model, main_text, mixing, near_copies, packing, quality, token_counts, token_files, toxicity
+from ledgerlake.llm import collocations, exact_dedup, language_model, main_text, mixing, near_copies, packing, quality, token_counts, token_files, toxicity
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources.tables import table_path
 
@@ -55,6 +55,11 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_tokens(spark, path).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most beyond chance."""
+    return collocations.collocations(table(spark, data_dir, "documents"), min_count=100, longest=5, top=2000)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of its equal texts: that with the largest doc_id."""
     groups = exact_dedup.copy_groups(table(spark, data_dir, "documents"), keep="largest")
