@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,12 +38,24 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Filter:
-    """For each number of words the hashes of phrases that have reached the threshold, in a bit array."""
+    """For each number of words the hashes of phrases that have reached the threshold, in a bit array.
+
+    Those of the longest phrases decide nothing while counting, but spare the
+    totals most of the rare phrases.
+    """
 
     def __init__(self, lengths: int, bits: int):
         self.bits = bits
         self.words = [np.zeros(1 << bits - 6, dtype=np.uint64) for _ in range(lengths)]
 
+    def __getstate__(self) -> tuple[int, list[bytes]]:
+        """Packed, as most bits are unset: tasks get little more than the phrases' places."""
+        return self.bits, [zstandard.compress(w.tobytes()) for w in self.words]
+
+    def __setstate__(self, state: tuple[int, list[bytes]]) -> None:
+        self.bits = state[0]
+        self.words = [np.frombuffer(zstandard.decompress(w), dtype=np.uint64) for w in state[1]]
+
     def with_bits(self, found: pa.Table) -> "Filter":
         """A copy with more bits set: rows of (words, at, bits)."""
         more = Filter(0, self.bits)
@@ -59,7 +72,8 @@ class Filter:
         return found
 
     def same(self, other: "Filter | None") -> bool:
-        return other is not None and all(np.array_equal(a, b) for a, b in zip(self.words, other.words))
+        """Whether both ask for the same phrases."""
+        return other is not None and all(np.array_equal(a, b) for a, b in zip(self.words[:-1], other.words[:-1]))
 
 
 def _filter_bits(frequent: DataFrame, bits: int) -> DataFrame:
@@ -149,6 +163,7 @@ def phrase_counts(docs: DataFrame, min_count: int, longest: int, lang: str, text
                         yield from _counted(name, run, longest, *told.value)
 
         texts.where(F.col("shard") == shard).select("lang", "text").mapInArrow(count, COUNTS).write.parquet(f"{folder}/counts/step={step}")
+        told.destroy()
         asked[shard] = now
         found = spark.read.schema(COUNTS + ", step int").parquet(f"{folder}/counts")
         changed = [r["words"] for r in found.where(F.col("step") == step).select("words").distinct().collect()]
