@@ -1,12 +1,6 @@
-"""Hooks that run a caller's analysis over the transaction table.
+"""Running totals: a distributed ordered scan, and the balance of each account by it."""
 
-`run_analyzer` takes a DataFrame function; `run_pandas_analyzer` takes a
-pandas function and runs it on Arrow batches inside the executors, never on
-the driver.  `running_balance` is the worked example of the pandas hook: a
-per-account running total computed as a distributed ordered scan.
-"""
-
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,28 +10,6 @@ from ledgerlake.operators.messages_sql import with_typed
 from ledgerlake.session import ensure_checkpoint_dir
 
 
-def run_analyzer(txns: DataFrame, fn: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a caller-supplied DataFrame analysis; the result stays lazy."""
-    return txns.transform(fn)
-
-
-def run_pandas_analyzer(
-    txns: DataFrame,
-    fn: Callable,
-    schema: str,
-    by: list[str] | None = None,
-) -> DataFrame:
-    """Apply a caller-supplied pandas analysis on the executors.
-
-    Without `by`, `fn` maps an iterator of pandas batches to an iterator of
-    result batches (one call per partition).  With `by`, `fn` receives one
-    pandas DataFrame per group; use it only for groups of bounded size.
-    """
-    if by:
-        return txns.groupBy(*by).applyInPandas(fn, schema)
-    return txns.mapInPandas(fn, schema)
-
-
 def running_total(
     df: DataFrame,
     group: str,

@@ -164,7 +164,7 @@ TYPED_LAKE_COLUMNS = (
 def typed_lake_records(records: DataFrame) -> DataFrame:
     """Well-formed lake records typed like the transaction table."""
     good = records.where(F.col("corrupt_record").isNull())
-    return good.select("path", "line_no", "topic", "partition", "start_offset", *typed_records(good))
+    return good.select("path", "line_no", "topic", "partition", "start_offset", *typed_records())
 
 
 TYPED_LAKE_TABLE_SQL = (

@@ -7,12 +7,14 @@ offsets are different messages (a statement sent twice, or two identical
 charges) and are all kept.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.fields import blank_to_null, parse_amount, parse_statement_date
 from ledgerlake.functions.json_text import computed_once, is_utf8, utf8_text, value_text, with_object
-from ledgerlake.schema import FIELD_COLUMNS, HEADER, MESSAGE_KEY, TYPED_COLUMNS
+from ledgerlake.schema import FIELD_COLUMNS, HEADER, MESSAGE_KEY, TYPED_COLUMNS, TYPED_FROM
 
 
 def _header_array() -> Column:
@@ -49,9 +51,10 @@ def with_record(envelope: DataFrame, value_col: str = "value") -> DataFrame:
     return with_object(envelope, utf8_text(F.col(value_col)))
 
 
-def field_texts(obj: Column) -> list[Column]:
-    """The eight header fields of a record as field text."""
-    return [value_text(obj[h]).alias(c) for h, c in zip(HEADER, FIELD_COLUMNS)]
+def field_texts(obj: Column, wanted: Iterable[str] = FIELD_COLUMNS) -> list[Column]:
+    """The header fields of a record whose columns are wanted, as field text."""
+    wanted = set(wanted)
+    return [value_text(obj[h]).alias(c) for h, c in zip(HEADER, FIELD_COLUMNS) if c in wanted]
 
 
 def extra_keys(obj: Column) -> Column:
@@ -99,33 +102,32 @@ def decode_messages(envelope: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(records: DataFrame) -> list[Column]:
-    """Typed columns from a frame holding the eight field-text columns."""
-    c = F.col
-    return [
-        blank_to_null(c("account_type")).alias("account_type"),
-        blank_to_null(c("account_number")).alias("account_number"),
-        parse_statement_date(c("transaction_date")).alias("txn_date"),
-        blank_to_null(c("cheque_number")).alias("cheque_number"),
-        blank_to_null(c("description_1")).alias("merchant"),
-        blank_to_null(c("description_2")).alias("memo"),
-        parse_amount(c("cad_text")).alias("amount_cad"),
-        parse_amount(c("usd_text")).alias("amount_usd"),
-    ]
+def typed_records(wanted: Iterable[str] = TYPED_FROM) -> list[Column]:
+    """Typed columns from those that hold their field text."""
+    read = dict.fromkeys(TYPED_FROM, blank_to_null) | {"txn_date": parse_statement_date, "amount_cad": parse_amount, "amount_usd": parse_amount}
+    return [read[c](F.col(TYPED_FROM[c])).alias(c) for c in TYPED_FROM if c in wanted]
 
 
-def typed_transactions(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
+def typed_transactions(
+    envelope: DataFrame, dedupe: bool = True, columns: Iterable[str] = TYPED_COLUMNS, also: dict[str, Column] | None = None
+) -> DataFrame:
     """The typed transaction table: one row per message whose value is a JSON object.
 
     Text fields keep their case and blanks, with "" made NULL; amounts are
     exact decimal(18,2); dates are real calendar dates or NULL.  Parsing runs
     before the de-duplication shuffle, so only the typed columns cross it.
     Set `dedupe=False` when the input already holds each key once.
+
+    Only the fields behind `columns` are decoded; the message's key and time are
+    always there.  `also` adds columns made from the field texts.
     """
+    columns = set(columns)
+    needed = FIELD_COLUMNS if also else [TYPED_FROM[c] for c in columns if c in TYPED_FROM]
     msgs = envelope.where(F.col("value").isNotNull()).select(*MESSAGE_KEY, F.col("timestamp").alias("msg_ts"), "value")
     records = with_record(msgs).where(F.col("_obj").isNotNull())
-    fields = computed_once(records, *field_texts(F.col("_obj")))
-    typed = fields.select(*MESSAGE_KEY, "msg_ts", *typed_records(fields)).select(*TYPED_COLUMNS)
+    fields = computed_once(records, *field_texts(F.col("_obj"), needed)) if needed else records
+    more = [c.alias(name) for name, c in (also or {}).items()]
+    typed = fields.select(*MESSAGE_KEY, "msg_ts", *typed_records(columns), *more)
     return typed.dropDuplicates(list(MESSAGE_KEY)) if dedupe else typed
 
 

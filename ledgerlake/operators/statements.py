@@ -141,6 +141,17 @@ def publish_statements(lines: DataFrame) -> DataFrame:
     return good.select("file_name", "line_no", value.alias("value"))
 
 
+def _typed_records(records: DataFrame) -> DataFrame:
+    """Records with their header -> typed columns and balance; all NULL if the field count differs from the header's."""
+    backwards = F.reverse(F.transform("header", lambda h: F.trim(h)))
+    rec = records.select("file_name", "line_no", "fields", backwards.alias("_names"), (F.size("fields") == F.size("header")).alias("complete"))
+    names = {**dict(zip(HEADER, FIELD_COLUMNS)), "Balance": "balance_text"}
+    at = {c: F.array_position("_names", F.lit(h)).cast("int") for h, c in names.items()}
+    found = [F.when(F.col("complete") & (n > 0), F.get("fields", F.size("fields") - n)).alias(c) for c, n in at.items()]
+    texts = rec.select("file_name", "line_no", "complete", *found)
+    return texts.select("file_name", "line_no", "complete", *typed_records(), parse_amount(F.col("balance_text")).alias("balance"))
+
+
 def statement_transactions(lines: DataFrame) -> DataFrame:
     """Statement records as typed transactions with their stated balance, whatever the header's layout.
 
@@ -149,13 +160,36 @@ def statement_transactions(lines: DataFrame) -> DataFrame:
     lacks gives NULL; of a repeated name the last column counts.  Records
     whose field count differs from the header are left to the quarantine.
     """
-    rec = with_headers(statement_records(lines)).where(F.size("fields") == F.size("header"))
-    backwards = F.reverse(F.transform("header", lambda h: F.trim(h)))
-    rec = rec.select("file_name", "line_no", "fields", backwards.alias("_names"))
-    names = {**dict(zip(HEADER, FIELD_COLUMNS)), "Balance": "balance_text"}
-    at = {c: F.array_position("_names", F.lit(h)).cast("int") for h, c in names.items()}
-    texts = rec.select("file_name", "line_no", *[F.when(n > 0, F.get("fields", F.size("fields") - n)).alias(c) for c, n in at.items()])
-    return texts.select("file_name", "line_no", *typed_records(texts), parse_amount(F.col("balance_text")).alias("balance"))
+    return _typed_records(with_headers(statement_records(lines))).where("complete").drop("complete")
+
+
+def statement_balance_check(lines: DataFrame, bucket_lines: int = LINE_BUCKET) -> DataFrame:
+    """Files in which a stated balance isn't the balance before plus the record's amount.
+
+    A record is checked if it has an amount and a balance and the record just
+    before it has a balance; one with another field count than its header keeps
+    its place without values.  `difference` adds up what the breaking records
+    state too much.
+
+    The record before is looked up within buckets of line numbers; the first
+    one of a bucket takes the last one of the bucket before, so no file is put
+    in order in one task.
+    """
+    rows = _typed_records(with_headers(statement_records(lines))).select("file_name", "line_no", "amount_cad", "balance")
+    rows = rows.withColumn("_bucket", F.expr(f"line_no div {int(bucket_lines)}"))
+    within = Window.partitionBy("file_name", "_bucket").orderBy("line_no")
+    rows = rows.withColumns({"_first": F.row_number().over(within) == 1, "_before": F.lag("balance").over(within)})
+    lasts = rows.groupBy("file_name", "_bucket").agg(F.max_by(F.struct("balance"), "line_no").alias("_last"))
+    lasts = lasts.select("file_name", "_bucket", F.lag("_last").over(Window.partitionBy("file_name").orderBy("_bucket"))["balance"].alias("_carried"))
+    before = F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("_before"))
+    wrong = F.col("balance") - (before + F.col("amount_cad"))
+    checked = rows.join(lasts, ["file_name", "_bucket"]).select("file_name", "line_no", wrong.alias("wrong")).where("wrong is not null")
+    breaks = F.col("wrong") != 0
+    found = checked.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("checked"), F.count_if(breaks).alias("breaks"), F.min(F.when(breaks, F.col("line_no"))).alias("first_break"),
+        F.sum("wrong").cast("decimal(38,2)").alias("difference"),
+    )
+    return found.where("breaks > 0")
 
 
 def statement_header_variants(lines: DataFrame) -> DataFrame:

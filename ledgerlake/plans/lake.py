@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import lake, tables
+from ledgerlake.operators import analyses, lake, tables
 from ledgerlake.operators.messages import typed_transactions
 from ledgerlake.schema import TYPED_COLUMNS
 from ledgerlake.sources.tables import read_table
@@ -69,3 +69,10 @@ def merge_messages_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.merge_into_table(spark, typed_transactions(envelope), root)
     tables.merge_into_table(spark, typed_transactions(envelope), root)
     return read_current(spark, root).select(*TYPED_COLUMNS)
+
+
+def run_analyzers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the supplied analyses over the landed transactions; their results are kept beside the view they read."""
+    root = scratch_root(spark, "run_analyzers")
+    typed_lake_records(spark, data_dir).select(*analyses.SHOWN_COLUMNS).write.parquet(f"{root}/view")
+    return analyses.run_analyzers(spark.read.parquet(f"{root}/view"), analyses.SUPPLIED, f"{root}/results")

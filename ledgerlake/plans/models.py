@@ -12,7 +12,7 @@ def spending_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.account_spend_clusters(usable(spark, data_dir))
+    return models.account_spend_clusters(usable(spark, data_dir, "merchant"))
 
 
 def question_intent_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,4 +20,4 @@ def question_intent_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_kind_spending(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.merchant_kind_spending(usable(spark, data_dir))
+    return models.merchant_kind_spending(usable(spark, data_dir, "merchant"))

@@ -32,9 +32,19 @@ def duplicate_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.duplicate_statement_files(_lines(spark, data_dir))
 
 
+def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all statement files, those of banks that print balances included."""
+    return _lines(spark, data_dir).unionByName(read_table(spark, data_dir, "balance_lines"))
+
+
 def statement_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed transactions of all statement files, those with balances included."""
-    return statements.statement_transactions(_lines(spark, data_dir).unionByName(read_table(spark, data_dir, "balance_lines")))
+    """Typed transactions of all statement files."""
+    return statements.statement_transactions(_all_lines(spark, data_dir))
+
+
+def statement_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement files whose balances don't follow from their amounts."""
+    return statements.statement_balance_check(_all_lines(spark, data_dir))
 
 
 def statements_to_credit_report(spark: SparkSession, data_dir: str) -> DataFrame:

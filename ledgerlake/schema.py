@@ -62,6 +62,18 @@ TYPED_COLUMNS = (
     "amount_usd",
 )
 
+# The field text that each typed column is read from.
+TYPED_FROM = {
+    "account_type": "account_type",
+    "account_number": "account_number",
+    "txn_date": "transaction_date",
+    "cheque_number": "cheque_number",
+    "merchant": "description_1",
+    "memo": "description_2",
+    "amount_cad": "cad_text",
+    "amount_usd": "usd_text",
+}
+
 TYPED_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
