@@ -2,13 +2,11 @@
 
 `statement_lines` holds each exported file as rows of (file_name, line_no,
 line).  A quoted field may run over several lines, so a record is a run of
-lines.  Records are rebuilt without ordering whole files in one task: only
-lines with an odd number of quote characters change the "inside quotes"
-state, and each line finds the record it belongs to from running counts of
-such lines kept per bucket of line numbers.
+lines.  Records are rebuilt without ordering whole files in one task (see
+`statement_records`).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.fields import parse_amount
@@ -35,53 +33,72 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_no", text.alias("line"))
 
 
+def _ends_inside(text: Column) -> Column:
+    """Whether a line that starts a record ends within a quoted field.  A quote counts only where a field begins."""
+    last = F.element_at(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CSV_FIELD_PATTERN), 1), -1)
+    return last.rlike(f"^{_QUOTED}$")
+
+
+def _carried(lines: DataFrame) -> DataFrame:
+    """What each bucket of a file's lines starts with: whether it is inside quotes, and the line its open record began at.
+
+    For both ways a bucket can start it is known how it ends; going through the
+    buckets of a file, one small row each, tells which way it was.
+    """
+    bucket = lines.groupBy("file_name", "_b").agg(
+        F.max_by(F.struct(F.when(F.col("_if_out"), F.col("_in")).otherwise(F.col("_out")).alias("out"), F.when(F.col("_if_in"), F.col("_in")).otherwise(F.col("_out")).alias("in")), "line_no").alias("ends"),
+        F.max(F.when(~F.col("_if_out"), F.col("line_no"))).alias("start_out"),
+        F.max(F.when(~F.col("_if_in"), F.col("line_no"))).alias("start_in"),
+    )
+    files = bucket.groupBy("file_name").agg(F.array_sort(F.collect_list(F.struct("_b", "ends", "start_out", "start_in"))).alias("buckets"))
+    state = "struct<_b:bigint,inside:boolean,start:int>"
+
+    def step(done: Column, bucket: Column) -> Column:
+        before = F.element_at(done, -1)
+        inside = F.when(before["inside"], bucket["ends"]["in"]).otherwise(bucket["ends"]["out"])
+        start = F.coalesce(F.when(before["inside"], bucket["start_in"]).otherwise(bucket["start_out"]), before["start"])
+        # The row of a bucket is made by the one before it, and named when its turn comes.
+        named = F.struct(bucket["_b"], before["inside"], before["start"]).cast(state)
+        return F.concat(F.slice(done, 1, F.size(done) - 1), F.array(named, F.struct(F.lit(None), inside, start).cast(state)))
+
+    first = F.array(F.struct(F.lit(None), F.lit(False), F.lit(None)).cast(state))
+    return files.select("file_name", F.inline(F.aggregate("buckets", first, step))).where("_b is not null")
+
+
 def statement_records(lines: DataFrame, bucket_lines: int = LINE_BUCKET) -> DataFrame:
     """Rebuild CSV records from lines: (file_name, line_no of first line, record text).
 
     Lines of one record are joined with a line feed.  Empty one-line records
     are skipped.  A quote left open runs to the end of its file.
 
-    A line is inside quotes when an odd number of earlier lines of its file
-    have an odd quote count; it then belongs to the record opened by the
-    last such line, and otherwise starts a record of its own.  Both counts
-    are taken within fixed buckets of `bucket_lines` line numbers and
-    carried across buckets from a per-bucket summary, so a very large file
-    is never ordered in one task.
+    Each line turns one state of a CSV reader (inside quotes or not) into
+    another.  Most lines keep it, some set it whatever it was, some swap it: the
+    state at a line follows from the last line before that set it and the number
+    of swaps since.  This is worked out within buckets of `bucket_lines` line
+    numbers and carried from bucket to bucket, so a very large file is never
+    ordered in one task.
     """
-    lines = clean_lines(lines)
-    quotes = F.length(F.col("line")) - F.length(F.regexp_replace(F.col("line"), '"', ""))
-    odd = F.col("_odd")
-    bucket = F.expr(f"line_no div {int(bucket_lines)}")
-    marked = lines.select("*", (quotes % 2 == 1).alias("_odd"), bucket.alias("_b"))
-    before = Window.partitionBy("file_name", "_b").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    rows = marked.select(
+    text = F.col("line")
+    marked = clean_lines(lines).select(
         "*",
-        F.count(F.when(odd, 1)).over(before).alias("_c_in"),
-        F.max(F.when(odd, F.col("line_no"))).over(before).alias("_last_in"),
-    )
-    # The per-bucket summary is a plain aggregation with a map-side step,
-    # so only one small row per file bucket is shuffled for it.
-    earlier = Window.partitionBy("file_name").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = marked.groupBy("file_name", "_b").agg(
-        F.count(F.when(odd, 1)).alias("_n_odd"), F.max(F.when(odd, F.col("line_no"))).alias("_last_odd")
-    )
-    buckets = buckets.select(
-        "file_name",
-        "_b",
-        F.coalesce(F.sum("_n_odd").over(earlier), F.lit(0)).alias("_c_prev"),
-        F.max("_last_odd").over(earlier).alias("_last_prev"),
+        F.expr(f"line_no div {int(bucket_lines)}").alias("_b"),
+        F.when(text.contains('"'), _ends_inside(text)).otherwise(False).alias("_out"),
+        F.when(text.contains('"'), _ends_inside(F.concat(F.lit('"'), text))).otherwise(True).alias("_in"),
     )
-    owned = rows.join(buckets, ["file_name", "_b"])
-    inside = (F.col("_c_in") + F.col("_c_prev")) % 2 == 1
-    start = F.when(inside, F.coalesce("_last_in", "_last_prev")).otherwise(F.col("line_no"))
-    records = owned.groupBy("file_name", start.alias("start")).agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
-        F.count(F.lit(1)).alias("_n"),
+    earlier = Window.partitionBy("file_name", "_b").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    swaps = F.count(F.when(F.col("_out") & ~F.col("_in"), 1)).over(earlier)
+    last_set = F.max(F.when(F.col("_out") == F.col("_in"), F.struct("line_no", "_out", "_swaps"))).over(earlier)
+    rows = marked.withColumn("_swaps", swaps).withColumn("_set", last_set)
+    odd = (F.col("_swaps") - F.coalesce(F.col("_set._swaps"), F.lit(0))) % 2 == 1
+    rows = rows.withColumns({"_if_out": F.coalesce(F.col("_set._out"), F.lit(False)) != odd, "_if_in": F.coalesce(F.col("_set._out"), F.lit(True)) != odd})
+
+    owned = rows.join(_carried(rows), ["file_name", "_b"]).withColumn("_begins", ~F.when(F.col("inside"), F.col("_if_in")).otherwise(F.col("_if_out")))
+    latest = F.max(F.when(F.col("_begins"), F.col("line_no"))).over(earlier.rowsBetween(Window.unboundedPreceding, 0))
+    records = owned.withColumn("_start", F.coalesce(latest, F.col("start"))).groupBy("file_name", F.col("_start").alias("line_no")).agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts")
     )
-    text = F.array_join(F.transform(F.col("_parts"), lambda p: p["line"]), "\n")
-    return records.select("file_name", F.col("start").alias("line_no"), text.alias("record"), "_n").where(
-        (F.col("_n") > 1) | (F.col("record") != "")
-    ).drop("_n")
+    record = F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
+    return records.select("file_name", "line_no", record.alias("record"), F.size("_parts").alias("_n")).where("_n > 1 or record != ''").drop("_n")
 
 
 def split_fields(record):

@@ -240,7 +240,7 @@ def test_spend_profiles_and_clusters(spark):
 
     d["kind"] = d.merchant.map(kind)
     d["x"] = -d.amount_cad.astype(float)
-    spending_rows = spending_jobs.usable(spark, folder)
+    spending_rows = spending_jobs.usable(spark, folder, "merchant")
     prof = {r["account_number"]: r for r in account_spend_profiles(spending_rows).collect()}
     assert set(prof) == set(d.account_number)
     for acct, g in d.groupby("account_number"):

@@ -68,16 +68,13 @@ def test_records_match_csv_module(spark):
 
 
 def _brute_records(files):
+    """Records as runs of lines, each as long as the csv module reads on."""
     out = []
     for f, ls in files.items():
-        cur = None
-        for i, t in enumerate(ls, 1):
-            cur = [i, [t]] if cur is None else [cur[0], cur[1] + [t]]
-            if sum(x.count('"') for x in cur[1]) % 2 == 0:
-                out.append((f, cur[0], "\n".join(cur[1])))
-                cur = None
-        if cur is not None:
-            out.append((f, cur[0], "\n".join(cur[1])))
+        reader, before = csv.reader([line + "\n" for line in ls]), 0
+        for _ in reader:
+            out.append((f, before + 1, "\n".join(ls[before : reader.line_num])))
+            before = reader.line_num
     return sorted(r for r in out if r[2] != "")
 
 
