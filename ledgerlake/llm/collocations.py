@@ -29,7 +29,7 @@ from ledgerlake.session import ensure_checkpoint_dir
 
 SHARDS = 3
 FILTER_BITS = 25  # 4 MB for each length of phrase
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 BREAKS = ".,;:!?\n\v\f\r"  # no phrase goes over these
 COUNTS = "lang string, words int, phrase string, hash long, n long"
 
