@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.texts import UPPER, as_text, mix, slices, span_hashes
 from ledgerlake.session import ensure_checkpoint_dir
 
-SHARDS = 3
+SHARDS = 2
 FILTER_BITS = 25  # 4 MB for each length of phrase
 SLICE_BYTES = 1 << 21
 BREAKS = ".,;:!?\n\v\f\r"  # no phrase goes over these
