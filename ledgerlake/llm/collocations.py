@@ -5,12 +5,13 @@ shards, which are read one after another in a circle.  Counting starts with
 single words; as soon as both parts of a longer phrase (all words but the last,
 all but the first) have reached the threshold in what was read so far, it is
 counted too, beginning with the next shard, until every shard was read once with
-it.  Short and long phrases are so counted in the same readings, and reading
-ends once no shard holds anything that it wasn't asked for.
+it.  Short and long phrases are so counted in the same readings, and these end
+once no shard holds anything that it wasn't asked for.
 
-Which phrases have reached the threshold is told to the tasks by bit arrays of a
-fixed size, one for each length.  A bit set by chance only makes a phrase be
-counted that turns out too rare; totals are taken over the phrases themselves.
+While that goes on, a phrase is a number of 32 bits, and which ones have reached
+the threshold is told to the tasks by a bit array of a fixed size.  Numbers that
+are shared by chance only make a phrase be counted that turns out too rare: a
+last reading counts the phrases that are left, and the longest ones, as texts.
 """
 
 import uuid
@@ -28,160 +29,163 @@ from ledgerlake.llm.texts import UPPER, as_text, mix, slices, span_hashes
 from ledgerlake.session import ensure_checkpoint_dir
 
 SHARDS = 2
-FILTER_BITS = 25  # 4 MB for each length of phrase
+FILTER_BITS = 26  # 8 MB
 SLICE_BYTES = 1 << 21
 BREAKS = ".,;:!?\n\v\f\r"  # no phrase goes over these
-COUNTS = "lang string, words int, phrase string, hash long, n long"
+KEYS = "words int, key int, n int"
+COUNTS = "lang string, words int, phrase string, n long"
 
 _TABLE = bytes.maketrans((UPPER + BREAKS + "\t").encode(), (UPPER.lower() + "\n" * len(BREAKS) + " ").encode())
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Filter:
-    """For each number of words the hashes of phrases that have reached the threshold, in a bit array.
+    """The numbers of phrases that have reached the threshold: each sets two bits, those of its first and of its last bits."""
 
-    Those of the longest phrases decide nothing while counting, but spare the
-    totals most of the rare phrases.
-    """
-
-    def __init__(self, lengths: int, bits: int):
+    def __init__(self, bits: int, packed: bytes | None = None):
         self.bits = bits
-        self.words = [np.zeros(1 << bits - 6, dtype=np.uint64) for _ in range(lengths)]
-
-    def __getstate__(self) -> tuple[int, list[bytes]]:
-        """Packed, as most bits are unset: tasks get little more than the phrases' places."""
-        return self.bits, [zstandard.compress(w.tobytes()) for w in self.words]
+        self.words = np.zeros(1 << bits - 6, np.uint64) if packed is None else np.frombuffer(zstandard.decompress(packed), np.uint64)
 
-    def __setstate__(self, state: tuple[int, list[bytes]]) -> None:
-        self.bits = state[0]
-        self.words = [np.frombuffer(zstandard.decompress(w), dtype=np.uint64) for w in state[1]]
+    def __reduce__(self) -> tuple:
+        # Most bits are unset: tasks get little more than the phrases' places.
+        return Filter, (self.bits, zstandard.compress(self.words.tobytes()))
 
     def with_bits(self, found: pa.Table) -> "Filter":
-        """A copy with more bits set: rows of (words, at, bits)."""
-        more = Filter(0, self.bits)
-        more.words = [w.copy() for w in self.words]
-        for k, at, bits in zip(*(found[c].to_numpy() for c in ("words", "at", "bits"))):
-            more.words[k - 1][at] |= np.uint64(int(bits) & (1 << 64) - 1)
+        """A copy with more bits set: rows of (at, bits), as `_filter_bits` makes them."""
+        more = Filter(self.bits)
+        more.words |= self.words
+        more.words[found["at"].to_numpy()] |= found["bits"].to_numpy().view(np.uint64)
         return more
 
-    def has(self, length: int, hashes: np.ndarray) -> np.ndarray:
-        found = np.ones(len(hashes), dtype=bool)
-        for shift in (0, 32):
-            at = hashes >> np.uint64(shift) & np.uint64((1 << self.bits) - 1)
-            found &= self.words[length - 1][at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) == 1
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        found = np.ones(len(keys), dtype=bool)
+        for at in (keys & np.uint32((1 << self.bits) - 1), keys >> np.uint32(32 - self.bits)):
+            found &= self.words[at >> np.uint32(6)] >> (at & np.uint32(63)).astype(np.uint64) & np.uint64(1) == 1
         return found
 
-    def same(self, other: "Filter | None") -> bool:
-        """Whether both ask for the same phrases."""
-        return other is not None and all(np.array_equal(a, b) for a, b in zip(self.words[:-1], other.words[:-1]))
-
-
-def _filter_bits(frequent: DataFrame, bits: int) -> DataFrame:
-    """(words, hash) -> the words of the bit arrays, in the places that `Filter.has` looks at."""
-    mask = (1 << bits) - 1
-    places = F.array(*[F.shiftrightunsigned("hash", s).bitwiseAND(F.lit(mask)) for s in (0, 32)])
-    one = frequent.select("words", F.explode(places).alias("place"))
-    return one.groupBy("words", F.shiftright("place", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
-
-
-def _counted(lang: str, texts: list[bytes], longest: int, now: Filter, before: Filter | None) -> Iterator[pa.RecordBatch]:
-    """Counts of phrases in some texts that `now` asks for and `before` didn't; words only if nothing was asked for before."""
-    data = np.frombuffer(b"\n".join([*texts, b""]).translate(_TABLE), dtype=np.uint8)
-    line = data == 10
-    inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = ~(line | (data == 32))
-    edges = np.diff(inside)
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    if not len(starts):
-        return
-    piece = np.cumsum(line, dtype=np.int32)[starts]
-    offsets = np.concatenate(([0], np.cumsum(ends - starts)))
-    compact = data[inside[1:-1].view(bool)]
-    coded = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(compact)]).dictionary_encode()
-    code, distinct = coded.indices.to_numpy().astype(np.int64), coded.dictionary
-    bounds = np.frombuffer(distinct.buffers()[1], np.int64)[: len(distinct) + 1]
-    own = span_hashes(np.frombuffer(distinct.buffers()[2], np.uint8)[: bounds[-1]], bounds[:-1], bounds[1:])
-    name = lang.encode()
-    seed = span_hashes(np.frombuffer(name, np.uint8), np.array([0]), np.array([len(name)]))[0]
-
-    def batch(length: int, phrases: pa.Array, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        size = len(phrases)
-        columns = [pa.repeat(pa.scalar(lang), size), pa.repeat(pa.scalar(length, pa.int32()), size), phrases.cast(pa.string()), pa.array(hashes.view(np.int64)), pa.array(counts)]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "hash", "n"])
-
-    hashes = mix(own ^ seed)
-    if before is None:
-        yield batch(1, distinct, hashes, np.bincount(code, minlength=len(distinct)))
-
-    # `at`: the places where a phrase of `length` words begins that is counted; `raw` and `same`: its hash and its number among them.
-    at, raw, same = np.arange(len(code)), own[code], code
-    frequent, frequent_before = now.has(1, hashes)[code], None if before is None else before.has(1, hashes)[code]
-    for length in range(2, longest + 1):
-        chosen = np.flatnonzero(frequent[:-1] & frequent[1:] & (at[1:] == at[:-1] + 1) & (piece[at[:-1]] == piece[np.minimum(at[:-1] + length - 1, len(piece) - 1)]))
-        chosen = chosen[at[chosen] + length <= len(piece)]
-        if not len(chosen):
-            return
-        new = np.ones(len(chosen), dtype=bool) if before is None else ~(frequent_before[chosen] & frequent_before[chosen + 1])
-        at, last = at[chosen], code[at[chosen] + length - 1]
-        raw = raw[chosen] * _FACTOR + own[last]
-        same, _ = pd.factorize(same[chosen] * len(distinct) + last)
-        hashes = mix(raw ^ seed)
-        if new.any():
-            groups, _ = pd.factorize(same[new])
-            first = np.zeros(groups.max() + 1, dtype=np.int64)
-            first[groups[::-1]] = np.flatnonzero(new)[::-1]
-            parts = [distinct.take(pa.array(code[at[first] + k])) for k in range(length)]
-            yield batch(length, pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())), hashes[first], np.bincount(groups))
-        if length < longest:
-            frequent = now.has(length, hashes)
-            frequent_before = None if before is None else before.has(length, hashes)
 
+def _filter_bits(keys: DataFrame, bits: int) -> DataFrame:
+    """The words of the bit array (at, bits) in which the `key`s of some rows set a bit."""
+    key = F.col("key").cast("long").bitwiseAND((1 << 32) - 1)
+    places = F.explode(F.array(key.bitwiseAND((1 << bits) - 1), F.shiftright(key, 32 - bits)))
+    return keys.select(places.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
 
-def phrase_counts(docs: DataFrame, min_count: int, longest: int, lang: str, text: str, shards: int, bits: int) -> tuple[DataFrame, DataFrame]:
-    """(lang, phrase, words, n) of all phrases found at least `min_count` times, and (lang, total) words of each lang."""
-    spark = docs.sparkSession
-    folder = f"{ensure_checkpoint_dir(spark)}/phrases-{uuid.uuid4().hex}"
-    rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), as_text(F.col(text)).alias("text"))
-    rows.withColumn("shard", F.spark_partition_id() % shards).write.partitionBy("shard").parquet(f"{folder}/texts")
-    texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
-    found = spark.createDataFrame([], COUNTS)
 
+class Phrases:
+    """The words of some texts of one language, and where phrases of them stand.
+
+    distinct: the different words; code: which of them each word is.
+    """
+
+    def __init__(self, lang: str, texts: list[bytes]):
+        data = np.frombuffer(b"\n".join([*texts, b""]).translate(_TABLE), dtype=np.uint8)
+        line = data == 10
+        inside = np.zeros(len(data) + 2, dtype=np.int8)
+        inside[1:-1] = ~(line | (data == 32))
+        edges = np.diff(inside)
+        starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        self.piece = np.cumsum(line, dtype=np.int32)[starts]
+        offsets = np.concatenate(([0], np.cumsum(ends - starts)))
+        letters = data[inside[1:-1].view(bool)]
+        coded = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
+        self.code, self.distinct = coded.indices.to_numpy(), coded.dictionary
+        bounds = np.concatenate(([0], np.cumsum(pc.binary_length(self.distinct).to_numpy())))
+        self.own = span_hashes(np.frombuffer(b"".join(self.distinct.to_numpy(zero_copy_only=False)), np.uint8), bounds[:-1], bounds[1:])
+        name = np.frombuffer(lang.encode() + b"/", np.uint8)
+        self.seed = span_hashes(name, np.array([0]), np.array([len(name)]))[0]
+
+    def counted(self, longest: int, now: Filter, before: Filter | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length the places and numbers of phrases that `now` asks for and `before` didn't.
+
+        All words are asked for from the start, longer phrases if both parts are in the filter.
+        """
+        at, raw = np.arange(len(self.code)), self.own[self.code]
+        asked = np.ones(len(at), dtype=bool) if before is None else np.zeros(len(at), dtype=bool)
+        for length in range(1, longest + 1):
+            keys = (mix(raw ^ self.seed) >> np.uint64(32)).astype(np.uint32)
+            yield length, at[asked], keys[asked]
+            if length == longest:
+                return
+            known = now.has(keys)
+            known_before = None if before is None else before.has(keys)
+            first = np.flatnonzero(known[:-1] & known[1:] & (at[1:] == at[:-1] + 1))
+            first = first[self.piece[at[first]] == self.piece[at[first + 1] + length - 1]]
+            asked = np.ones(len(first), dtype=bool) if before is None else ~(known_before[first] & known_before[first + 1])
+            at = at[first]
+            raw = raw[first] * _FACTOR + self.own[self.code[at + length]]
+
+    def texts(self, at: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray]:
+        """The different phrases of `length` words at some places, and how often each stands there."""
+        group = self.code[at].astype(np.int64)
+        for k in range(1, length):
+            group = pd.factorize(group * len(self.distinct) + self.code[at + k])[0]
+        group = pd.factorize(group)[0]
+        first = np.zeros(group.max(initial=-1) + 1, dtype=np.int64)
+        first[group[::-1]] = at[::-1]
+        parts = [self.distinct.take(pa.array(self.code[first + k])) for k in range(length)]
+        return pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())).cast(pa.string()), np.bincount(group)
+
+
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Phrases]]:
+    for batch in batches:
+        langs = batch["lang"].dictionary_encode()
+        for k, name in enumerate(langs.dictionary.to_pylist()):
+            for _, run in slices(batch["text"].filter(pc.equal(langs.indices, k)).to_pylist(), SLICE_BYTES):
+                phrases = Phrases(name, run)
+                if len(phrases.code):
+                    yield name, phrases
+
+
+def frequent_parts(texts: DataFrame, folder: str, min_count: int, longest: int, shards: int, bits: int) -> Filter:
+    """A filter that has all words and phrases of up to `longest` words found at least `min_count` times in (lang, text, shard)."""
+    spark = texts.sparkSession
     asked: list[Filter | None] = [None] * shards
-    now, step = Filter(longest, bits), 0
-    while not all(now.same(a) for a in asked):
+    now, step = Filter(bits), 0
+    while any(a is None or not np.array_equal(a.words, now.words) for a in asked):
         shard = step % shards
         step += 1
-        if now.same(asked[shard]):
+        if asked[shard] is not None and np.array_equal(asked[shard].words, now.words):
             continue
         told = spark.sparkContext.broadcast((now, asked[shard]))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                langs = batch["lang"].dictionary_encode()
-                for k, name in enumerate(langs.dictionary.to_pylist()):
-                    for _, run in slices(batch["text"].filter(pc.equal(langs.indices, k)).to_pylist(), SLICE_BYTES):
-                        yield from _counted(name, run, longest, *told.value)
+            for _, phrases in _by_language(batches):
+                for length, _, keys in phrases.counted(longest, *told.value):
+                    group, distinct = pd.factorize(keys)
+                    columns = [np.full(len(distinct), length, np.int32), distinct.view(np.int32), np.bincount(group, minlength=len(distinct)).astype(np.int32)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["words", "key", "n"])
 
-        texts.where(F.col("shard") == shard).select("lang", "text").mapInArrow(count, COUNTS).write.parquet(f"{folder}/counts/step={step}")
+        texts.where(F.col("shard") == shard).select("lang", "text").mapInArrow(count, KEYS).write.parquet(f"{folder}/keys/step={step}")
         told.destroy()
         asked[shard] = now
-        found = spark.read.schema(COUNTS + ", step int").parquet(f"{folder}/counts")
+        found = spark.read.schema(KEYS + ", step int").parquet(f"{folder}/keys")
         changed = [r["words"] for r in found.where(F.col("step") == step).select("words").distinct().collect()]
-        totals = found.where(F.col("words").isin(changed)).groupBy("words", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        totals = found.where(F.col("words").isin(changed)).groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
         now = now.with_bits(_filter_bits(totals, bits).toArrow())
+    return now
 
-    told = spark.sparkContext.broadcast(now)
-
-    @F.pandas_udf("boolean")
-    def may_be_frequent(words: pd.Series, hashes: pd.Series) -> pd.Series:
-        kept = np.zeros(len(words), dtype=bool)
-        for length in words.unique():
-            own = (words == length).to_numpy()
-            kept[own] = told.value.has(int(length), hashes.to_numpy()[own].view(np.uint64))
-        return pd.Series(kept)
 
-    kept = found.where(may_be_frequent("words", "hash")).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    return kept.where(F.col("n") >= min_count).checkpoint(), found.where("words = 1").groupBy("lang").agg(F.sum("n").alias("total"))
+def phrase_counts(docs: DataFrame, min_count: int, longest: int, lang: str, text: str, shards: int, bits: int) -> tuple[DataFrame, DataFrame]:
+    """(lang, phrase, words, n) of all phrases found at least `min_count` times, and (lang, total) words of each lang."""
+    spark = docs.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark)}/phrases-{uuid.uuid4().hex}"
+    rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), as_text(F.col(text)).alias("text"))
+    rows.withColumn("shard", F.spark_partition_id() % shards).write.partitionBy("shard").parquet(f"{folder}/texts")
+    texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
+    told = spark.sparkContext.broadcast(frequent_parts(texts, folder, min_count, longest - 1, shards, bits))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, phrases in _by_language(batches):
+            found = [(0, pa.array([None], pa.string()), np.array([len(phrases.code)]))]
+            for length, at, keys in phrases.counted(longest, told.value):
+                found.append((length, *phrases.texts(at if length == longest else at[told.value.has(keys)], length)))
+            for length, texts, n in found:
+                columns = [pa.repeat(pa.scalar(name), len(n)), pa.repeat(pa.scalar(length, pa.int32()), len(n)), texts, pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "n"])
+
+    counts = texts.select("lang", "text").mapInArrow(count, COUNTS).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    counts = counts.where((F.col("n") >= min_count) | (F.col("words") == 0)).checkpoint()
+    return counts.where("words > 0"), counts.where("words = 0").select("lang", F.col("n").alias("total"))
 
 
 def collocations(
