@@ -9,7 +9,7 @@ it.  Short and long phrases are so counted in the same readings, and these end
 once no shard holds anything that it wasn't asked for.
 
 While that goes on, a phrase is a number of 32 bits, and which ones have reached
-the threshold is told to the tasks by a bit array of a fixed size.  Numbers that
+the threshold is told to the tasks by bit arrays of a fixed size.  Numbers that
 are shared by chance only make a phrase be counted that turns out too rare: a
 last reading counts the phrases that are left, and the longest ones, as texts.
 """
@@ -29,8 +29,8 @@ from ledgerlake.llm.texts import UPPER, as_text, mix, slices, span_hashes
 from ledgerlake.session import ensure_checkpoint_dir
 
 SHARDS = 2
-FILTER_BITS = 26  # 8 MB
-SLICE_BYTES = 1 << 21
+FILTER_BITS = 25  # 4 MB for each length of phrase
+SLICE_BYTES, SLICE_ROWS = 1 << 20, 1500  # what a task works on at once
 BREAKS = ".,;:!?\n\v\f\r"  # no phrase goes over these
 KEYS = "words int, key int, n int"
 COUNTS = "lang string, words int, phrase string, n long"
@@ -40,35 +40,40 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Filter:
-    """The numbers of phrases that have reached the threshold: each sets two bits, those of its first and of its last bits."""
+    """The numbers of phrases that have reached the threshold, a bit array for each length of phrase.
 
-    def __init__(self, bits: int, packed: bytes | None = None):
+    A phrase sets two bits, those that its first and its last bits name.
+    """
+
+    def __init__(self, lengths: int, bits: int, packed: bytes | None = None):
         self.bits = bits
-        self.words = np.zeros(1 << bits - 6, np.uint64) if packed is None else np.frombuffer(zstandard.decompress(packed), np.uint64)
+        words = np.zeros(lengths << bits - 6, np.uint64) if packed is None else np.frombuffer(zstandard.decompress(packed), np.uint64)
+        self.words = words.reshape(lengths, -1)
 
     def __reduce__(self) -> tuple:
         # Most bits are unset: tasks get little more than the phrases' places.
-        return Filter, (self.bits, zstandard.compress(self.words.tobytes()))
+        return Filter, (len(self.words), self.bits, zstandard.compress(self.words.tobytes()))
 
     def with_bits(self, found: pa.Table) -> "Filter":
-        """A copy with more bits set: rows of (at, bits), as `_filter_bits` makes them."""
-        more = Filter(self.bits)
+        """A copy with more bits set: rows of (words, at, bits), as `_filter_bits` makes them."""
+        more = Filter(len(self.words), self.bits)
         more.words |= self.words
-        more.words[found["at"].to_numpy()] |= found["bits"].to_numpy().view(np.uint64)
+        more.words[found["words"].to_numpy() - 1, found["at"].to_numpy()] |= found["bits"].to_numpy().view(np.uint64)
         return more
 
-    def has(self, keys: np.ndarray) -> np.ndarray:
+    def has(self, length: int, keys: np.ndarray) -> np.ndarray:
         found = np.ones(len(keys), dtype=bool)
         for at in (keys & np.uint32((1 << self.bits) - 1), keys >> np.uint32(32 - self.bits)):
-            found &= self.words[at >> np.uint32(6)] >> (at & np.uint32(63)).astype(np.uint64) & np.uint64(1) == 1
+            found &= self.words[length - 1][at >> np.uint32(6)] >> (at & np.uint32(63)).astype(np.uint64) & np.uint64(1) == 1
         return found
 
 
-def _filter_bits(keys: DataFrame, bits: int) -> DataFrame:
-    """The words of the bit array (at, bits) in which the `key`s of some rows set a bit."""
+def _filter_bits(phrases: DataFrame, bits: int) -> DataFrame:
+    """The parts of the bit arrays (words, at, bits) in which some phrases (words, key) set a bit."""
     key = F.col("key").cast("long").bitwiseAND((1 << 32) - 1)
     places = F.explode(F.array(key.bitwiseAND((1 << bits) - 1), F.shiftright(key, 32 - bits)))
-    return keys.select(places.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
+    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    return phrases.select("words", places.alias("place")).groupBy("words", F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits"))
 
 
 class Phrases:
@@ -106,8 +111,8 @@ class Phrases:
             yield length, at[asked], keys[asked]
             if length == longest:
                 return
-            known = now.has(keys)
-            known_before = None if before is None else before.has(keys)
+            known = now.has(length, keys)
+            known_before = None if before is None else before.has(length, keys)
             first = np.flatnonzero(known[:-1] & known[1:] & (at[1:] == at[:-1] + 1))
             first = first[self.piece[at[first]] == self.piece[at[first + 1] + length - 1]]
             asked = np.ones(len(first), dtype=bool) if before is None else ~(known_before[first] & known_before[first + 1])
@@ -127,7 +132,7 @@ class Phrases:
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Phrases]]:
-    for batch in batches:
+    for batch in (b.slice(first, SLICE_ROWS) for b in batches for first in range(0, b.num_rows, SLICE_ROWS)):
         langs = batch["lang"].dictionary_encode()
         for k, name in enumerate(langs.dictionary.to_pylist()):
             for _, run in slices(batch["text"].filter(pc.equal(langs.indices, k)).to_pylist(), SLICE_BYTES):
@@ -140,7 +145,7 @@ def frequent_parts(texts: DataFrame, folder: str, min_count: int, longest: int,
     """A filter that has all words and phrases of up to `longest` words found at least `min_count` times in (lang, text, shard)."""
     spark = texts.sparkSession
     asked: list[Filter | None] = [None] * shards
-    now, step = Filter(bits), 0
+    now, step = Filter(longest, bits), 0
     while any(a is None or not np.array_equal(a.words, now.words) for a in asked):
         shard = step % shards
         step += 1
@@ -160,7 +165,7 @@ def frequent_parts(texts: DataFrame, folder: str, min_count: int, longest: int,
         asked[shard] = now
         found = spark.read.schema(KEYS + ", step int").parquet(f"{folder}/keys")
         changed = [r["words"] for r in found.where(F.col("step") == step).select("words").distinct().collect()]
-        totals = found.where(F.col("words").isin(changed)).groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        totals = found.where(F.col("words").isin(changed)).groupBy("words", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
         now = now.with_bits(_filter_bits(totals, bits).toArrow())
     return now
 
@@ -178,7 +183,7 @@ def phrase_counts(docs: DataFrame, min_count: int, longest: int, lang: str, text
         for name, phrases in _by_language(batches):
             found = [(0, pa.array([None], pa.string()), np.array([len(phrases.code)]))]
             for length, at, keys in phrases.counted(longest, told.value):
-                found.append((length, *phrases.texts(at if length == longest else at[told.value.has(keys)], length)))
+                found.append((length, *phrases.texts(at if length == longest else at[told.value.has(length, keys)], length)))
             for length, texts, n in found:
                 columns = [pa.repeat(pa.scalar(name), len(n)), pa.repeat(pa.scalar(length, pa.int32()), len(n)), texts, pa.array(n)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "n"])
