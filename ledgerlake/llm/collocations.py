@@ -18,7 +18,6 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -30,7 +29,7 @@ from ledgerlake.session import ensure_checkpoint_dir
 
 SHARDS = 2
 FILTER_BITS = 25  # 4 MB for each length of phrase
-SLICE_BYTES, SLICE_ROWS = 1 << 20, 1500  # what a task works on at once
+SLICE_BYTES, SLICE_ROWS = 1 << 20, 1000  # what a task works on at once
 BREAKS = ".,;:!?\n\v\f\r"  # no phrase goes over these
 KEYS = "words int, key int, n int"
 COUNTS = "lang string, words int, phrase string, n long"
@@ -123,12 +122,11 @@ class Phrases:
         """The different phrases of `length` words at some places, and how often each stands there."""
         group = self.code[at].astype(np.int64)
         for k in range(1, length):
-            group = pd.factorize(group * len(self.distinct) + self.code[at + k])[0]
-        group = pd.factorize(group)[0]
-        first = np.zeros(group.max(initial=-1) + 1, dtype=np.int64)
-        first[group[::-1]] = at[::-1]
+            group = np.unique(group * len(self.distinct) + self.code[at + k], return_inverse=True)[1]
+        _, first, n = np.unique(group, return_index=True, return_counts=True)
+        first = at[first]
         parts = [self.distinct.take(pa.array(self.code[first + k])) for k in range(length)]
-        return pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())).cast(pa.string()), np.bincount(group)
+        return pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())).cast(pa.string()), n
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Phrases]]:
@@ -156,8 +154,8 @@ def frequent_parts(texts: DataFrame, folder: str, min_count: int, longest: int,
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, phrases in _by_language(batches):
                 for length, _, keys in phrases.counted(longest, *told.value):
-                    group, distinct = pd.factorize(keys)
-                    columns = [np.full(len(distinct), length, np.int32), distinct.view(np.int32), np.bincount(group, minlength=len(distinct)).astype(np.int32)]
+                    distinct, n = np.unique(keys, return_counts=True)
+                    columns = [np.full(len(distinct), length, np.int32), distinct.view(np.int32), n.astype(np.int32)]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["words", "key", "n"])
 
         texts.where(F.col("shard") == shard).select("lang", "text").mapInArrow(count, KEYS).write.parquet(f"{folder}/keys/step={step}")
