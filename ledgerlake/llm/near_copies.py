@@ -8,7 +8,8 @@ linked when their sets' Jaccard similarity reaches a threshold.
    gets back those that other texts have too.  Linked texts have nearly all of
    their shingles in common with another text, so most texts end here.
 2. Of the texts left, two can only be linked if they share one of their
-   rarest shingles.  Groups connected by such shingles are searched apart.
+   rarest shingles and are of similar size.  Groups connected in this way are
+   searched apart.
 3. In a group, the texts that share enough shingles with a text are found from
    inverted lists (the T-occurrence problem) by DivideSkip: the short lists are
    merged by counting, and only texts that can still reach the threshold are
@@ -28,7 +29,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.texts import as_text, mix, shingle_sets, slices
@@ -130,6 +131,25 @@ def _candidates(rows: pd.DataFrame, share: Fraction) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["text_set", "size", "shingles", "rare"])
 
 
+def _meetings(candidates: DataFrame, share: Fraction) -> DataFrame:
+    """Pairs (text_set, hub) that connect the texts which share a rare shingle and whose sizes allow a link.
+
+    The sizes of a shingle's texts fall into runs without a gap that no link
+    can bridge, and every text of a run is paired with the run's smallest.
+    """
+    meets = candidates.select("text_set", "size", F.explode("rare").alias("shingle"))
+    by_size = Window.partitionBy("shingle").orderBy("size")
+    near = F.lag("size").over(by_size) * share.denominator >= F.col("size") * share.numerator
+    runs = (
+        meets.groupBy("shingle", "size").agg(F.min("text_set").alias("first"))
+        .withColumn("starts", F.when(near, 0).otherwise(1))
+        .withColumn("run", F.sum("starts").over(by_size))
+        .withColumn("hub", F.min("first").over(Window.partitionBy("shingle", "run")))
+        .select("shingle", "size", "hub")
+    )
+    return meets.join(runs, ["shingle", "size"]).where("text_set != hub").select("text_set", "hub").distinct()
+
+
 class Lists:
     """Inverted lists of some sets: for every shingle the sorted numbers of the sets that have it."""
 
@@ -248,14 +268,10 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: str = "0.8", id: st
         .checkpoint(eager=True)
     )
 
-    # Groups of texts that are connected by rare shingles.
-    meets = candidates.select(F.col("text_set").alias("src"), F.explode("rare").alias("dst"))
-    groups = connected_components(meets).withColumnRenamed("node", "text_set").withColumnRenamed("component", "group")
+    groups = connected_components(_meetings(candidates, share), "text_set", "hub").withColumnRenamed("node", "text_set").withColumnRenamed("component", "group")
     members = candidates.select("text_set", F.octet_length("shingles").alias("bytes")).join(groups, "text_set").checkpoint(eager=True)
-    sizes = members.groupBy("group").agg(
-        F.count(F.lit(1)).alias("members"), F.ceil(F.sum("bytes") / (8 * PART_SHINGLES)).cast("int").alias("parts")
-    )
-    placed = members.join(sizes.where("members > 1").checkpoint(eager=True), "group").select("text_set", "group", "parts")
+    sizes = members.groupBy("group").agg(F.ceil(F.sum("bytes") / (8 * PART_SHINGLES)).cast("int").alias("parts"))
+    placed = members.join(sizes, "group").select("text_set", "group", "parts")
     dealt = (
         candidates.drop("rare").join(placed, "text_set")
         .withColumn("own", F.pmod(F.xxhash64("text_set"), "parts").cast("int"))
