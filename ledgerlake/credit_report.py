@@ -13,8 +13,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ledgerlake.operators.lake import lake_credit_report, lake_credit_report_legacy, read_lake_records
-from ledgerlake.sources.lake import read_lake_objects
+from ledgerlake.operators.lake import lake_credit_report, lake_credit_report_legacy, lake_records
+from ledgerlake.sources.lake import read_lake_lines
 
 
 def store_options(endpoint: str | None, access_key: str | None, secret_key: str | None) -> dict[str, str]:
@@ -41,8 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("credit-report").getOrCreate()
     try:
-        objects = read_lake_objects(spark, args.lake, store_options(args.endpoint, args.access_key, args.secret_key))
-        records = read_lake_records(objects)
+        records = lake_records(read_lake_lines(spark, args.lake, store_options(args.endpoint, args.access_key, args.secret_key)))
         report = lake_credit_report_legacy(records) if args.legacy else lake_credit_report(records)
         report.orderBy("path", "line_no").show(args.rows, truncate=False)
     except Exception as e:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import lake, statements
 from ledgerlake.schema import FIELD_COLUMNS
-from ledgerlake.sources.lake import read_lake_objects
+from ledgerlake.sources.lake import read_lake_lines
 from ledgerlake.sources.tables import read_table
 from ledgerlake.sources.topic import read_topic
 from ledgerlake.streaming.landing import land_topics
@@ -61,5 +61,5 @@ def statements_to_credit_report(spark: SparkSession, data_dir: str) -> DataFrame
     )
     log.write.parquet(f"{root}/log")
     land_topics(read_topic(spark, f"{root}/log", fmt="parquet", streaming=True), f"{root}/lake", f"{root}/checkpoint", [topic])
-    records = lake.read_lake_records(read_lake_objects(spark, f"{root}/lake"))
+    records = lake.lake_records(read_lake_lines(spark, f"{root}/lake", numbered=False))
     return lake.lake_credit_report(records).select(*FIELD_COLUMNS, "amount_cad")

@@ -36,8 +36,7 @@ def resume_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = lake.resume_start_offsets(
         read_table(spark, data_dir, "committed_offsets"), read_table(spark, data_dir, "topic_messages")
     )
-    resumed = landing.resume_from_commits(_stream(spark, data_dir), starts)
-    landing.land_topics(resumed, f"{root}/lake", f"{root}/checkpoints", topics)
+    landing.resume_topics(_stream(spark, data_dir), starts, f"{root}/lake", f"{root}/checkpoints", topics)
     return landing.read_landed(spark, f"{root}/lake", topics)
 
 

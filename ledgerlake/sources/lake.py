@@ -1,13 +1,18 @@
 """The landed JSON lake: objects named <topic>/partition=<n>/<topic>+<n>+<start>.json, or as Spark names its files.
 
 Lake records can come from two places: the object listing as a table
-(`path`, `content`, `size`, `modified`) or the files themselves in a store.
+(`path`, `content`, `size`, `modified`) or the files themselves in a store,
+which are read line by line and may be of any size.
 Both are turned into (path, line_no, line) rows and parsed the same way.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.sources.text_lines import file_lines, number_lines
+
 # <topic>/partition=<n>/<any name>.json at the end of a path; the name may end in +<start offset>.
 LAKE_PATH_PATTERN = r"([^/]+)/partition=([0-9]+)/[^/]*\.json$"
 START_OFFSET_PATTERN = r"/partition=[0-9]+/[^/]*\+([0-9]+)\.json$"
@@ -38,10 +43,11 @@ def read_lake_objects(
 ) -> DataFrame:
     """List and read the objects under a lake root (every topic and partition folder).
 
-    Returns the object-table shape (path, content, size, modified).  Each
-    lake object is small (a few records), so whole-file reads are cheap and
-    keep line numbers exact.  `store_options` are passed to the reader, for
-    example S3A endpoint and credentials given by the caller.
+    Returns the object-table shape (path, content, size, modified), with each
+    object as one value, so it is for small objects; `read_lake_lines` reads
+    files of any size and leaves out those of unfinished batches.
+    `store_options` are passed to the reader, for example S3A endpoint and
+    credentials given by the caller.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
     for k, v in (store_options or {}).items():
@@ -55,6 +61,53 @@ def read_lake_objects(
     )
 
 
+def _file_system(spark: SparkSession, path: str, store_options: dict[str, str] | None):
+    jvm = spark.sparkContext._jvm
+    conf = jvm.org.apache.hadoop.conf.Configuration(spark.sparkContext._jsc.hadoopConfiguration())
+    for k, v in (store_options or {}).items():
+        conf.set(k, v)
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(conf), folder
+
+
+def record_folders(spark: SparkSession, root: str, store_options: dict[str, str] | None = None) -> list[tuple[str, bool]]:
+    """(folder, whether a streaming sink keeps a commit log there) for every topic folder at or below a root.
+
+    Only folders above the `partition=<n>` level are listed.  A missing root is an error.
+    """
+    fs, folder = _file_system(spark, root, store_options)
+    below = list(fs.listStatus(folder))
+    names = [s.getPath().getName() for s in below]
+    if "_spark_metadata" in names:
+        return [(root, True)]
+    if any(s.isFile() or "=" in n for s, n in zip(below, names)):
+        return [(root, False)]
+    return [f for n in sorted(names) if not n.startswith(("_", ".")) for f in record_folders(spark, f"{root.rstrip('/')}/{n}", store_options)]
+
+
+def read_lake_lines(spark: SparkSession, root: str, store_options: dict[str, str] | None = None, numbered: bool = True) -> DataFrame:
+    """(path, line_no, line) for every non-empty line of the landed files under a root, as `lake_records` takes them.
+
+    Where a streaming sink keeps a commit log, its files are read through the
+    log, so those that a crash left behind don't count.  Objects that were in
+    the folder before, named <topic>+<n>+<start>.json, are read besides.
+    Without `numbered`, line_no is NULL and the files are read once, not twice.
+    """
+    def reader():
+        return spark.read.options(**(store_options or {})).option("pathGlobFilter", "*.json")
+
+    frames = [spark.createDataFrame([], "path string, block long, line string")]
+    for folder, logged in record_folders(spark, root, store_options):
+        frames.append(file_lines(reader(), folder))
+        fs, older = _file_system(spark, f"{folder.rstrip('/')}/partition=*", store_options)
+        if logged and len(fs.globStatus(older)):
+            # A path with a wildcard is listed, not looked up in the log.
+            frames.append(file_lines(reader().option("pathGlobFilter", "*+*+*.json"), older.toString()))
+    lines = reduce(DataFrame.unionByName, frames)
+    lines = number_lines(lines) if numbered else lines.select("path", F.lit(None).cast("int").alias("line_no"), "line")
+    return lines.where("line != ''")
+
+
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """Object paths, sizes and times under a lake root, without reading contents."""
     files = (

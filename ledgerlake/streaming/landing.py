@@ -16,6 +16,7 @@ from ledgerlake.functions.json_text import computed_once, utf8_text, with_object
 from ledgerlake.operators.messages import field_texts
 from ledgerlake.operators.messages_sql import utf8_text_sql
 from ledgerlake.schema import FIELD_COLUMNS, HEADER
+from ledgerlake.sources.versioned import current_version, read_current, write_version
 from ledgerlake.streaming.dedupe import drop_reread_copies
 
 LANDED_SCHEMA = T.StructType(
@@ -150,6 +151,21 @@ def resume_from_commits(
     return joined.where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
 
 
+def resume_topics(envelope: DataFrame, starts: DataFrame, lake_root: str, checkpoint_root: str, topics: list[str], **kwargs) -> None:
+    """Land all messages from each partition's start offset on into a lake that may already hold objects.
+
+    Nothing in the lake is rewritten.  Spark records its progress after every
+    batch, but only from where this landing began.  So the start offsets are
+    kept with the checkpoints when it first runs, and later runs use these,
+    whatever `starts` says by then: a commit made since can neither skip
+    messages nor land them twice.
+    """
+    spark, kept = starts.sparkSession, f"{checkpoint_root.rstrip('/')}/start_offsets"
+    if current_version(spark, kept) is None:
+        write_version(starts, kept)
+    land_topics(resume_from_commits(envelope, read_current(spark, kept)), lake_root, checkpoint_root, topics, **kwargs)
+
+
 def kafka_starting_offsets(starts: DataFrame) -> str:
     """The `startingOffsets` JSON for Kafka from a (topic, partition, start_offset) table."""
     import json
