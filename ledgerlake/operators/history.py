@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.lake import read_lake_records
+from ledgerlake.operators.lake import lake_records
 from ledgerlake.operators.messages import typed_records, typed_transactions
+from ledgerlake.operators.repairs import account_fits, account_kind, is_mangled, parse_wide_amount, parse_wide_date
 from ledgerlake.schema import FIELD_COLUMNS, TYPED_COLUMNS, TYPED_FROM
 from ledgerlake.session import ensure_checkpoint_dir
-from ledgerlake.sources.lake import path_partition, path_start_offset, path_topic
+from ledgerlake.sources.lake import object_lines, path_partition, path_start_offset, path_topic
 
 # A statement is sent in one go: after so many seconds of silence, equal rows are another sending.
 SENDING_GAP = 600
@@ -20,8 +21,8 @@ def same_text() -> Column:
     return F.unhex(F.sha2(F.concat(*framed), 256))
 
 
-def transactions_without_resends(envelope: DataFrame) -> DataFrame:
-    """The typed transactions, with every statement that was sent again counted once.
+def without_resends(rows: DataFrame) -> DataFrame:
+    """Rows with topic, msg_ts and `_same` (see `same_text`), with every statement that was sent again counted once.
 
     Rows of a topic with the same field texts form sendings, parted by more than
     ten minutes of silence.  Of these, the one with the most rows is kept, the
@@ -30,11 +31,9 @@ def transactions_without_resends(envelope: DataFrame) -> DataFrame:
 
     Rows are counted per ten minutes first, so a text that occurs very often is
     never gathered in one task: only one row for each such span is put in order.
+    The rows are read twice, so they should come from a table or a checkpoint.
     """
-    ensure_checkpoint_dir(envelope.sparkSession)
-    span = F.floor(F.unix_seconds("msg_ts") / SENDING_GAP)
-    rows = typed_transactions(envelope, also={"_same": same_text()}).withColumn("_span", span).checkpoint()
-
+    rows = rows.withColumn("_span", F.floor(F.unix_seconds("msg_ts") / SENDING_GAP))
     of_text = ["topic", "_same"]
     at = F.unix_micros("msg_ts")
     spans = rows.groupBy(*of_text, "_span").agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("n"))
@@ -44,7 +43,13 @@ def transactions_without_resends(envelope: DataFrame) -> DataFrame:
     sending = Window.partitionBy(*of_text, "_sending")
     spans = spans.withColumn("_size", F.struct(F.sum("n").over(sending).alias("rows"), (-F.min("first").over(sending)).alias("early")))
     extra = spans.withColumn("_largest", F.max("_size").over(Window.partitionBy(*of_text))).where(F.col("_size") != F.col("_largest"))
-    return rows.join(extra.select(*of_text, "_span"), [*of_text, "_span"], "left_anti").select(*TYPED_COLUMNS)
+    return rows.join(extra.select(*of_text, "_span"), [*of_text, "_span"], "left_anti").drop("_span")
+
+
+def transactions_without_resends(envelope: DataFrame) -> DataFrame:
+    """The typed transactions, with every statement that was sent again counted once (see `without_resends`)."""
+    ensure_checkpoint_dir(envelope.sparkSession)
+    return without_resends(typed_transactions(envelope, also={"_same": same_text()}).checkpoint()).select(*TYPED_COLUMNS)
 
 
 def _edges(objects: DataFrame, envelope: DataFrame) -> DataFrame:
@@ -65,20 +70,52 @@ def full_transaction_history(objects: DataFrame, envelope: DataFrame) -> DataFra
     what the topic holds.  For each message there, one equal record of that
     object is left out.  Equal transactions each count, so rows can repeat.
     """
-    typed = [c for c in TYPED_COLUMNS if c in TYPED_FROM]
+    return timed_history(objects, envelope).select("source", "topic", "partition", *TYPED_FROM)
+
+
+def timed_history(objects: DataFrame, envelope: DataFrame, also: dict[str, Column] | None = None) -> DataFrame:
+    """`full_transaction_history` with `_same`, msg_ts and columns made from the field texts.
+
+    A lake record's msg_ts is the time its object was written.
+    """
+    also = {"_same": same_text(), **(also or {})}
     edges = F.broadcast(_edges(objects, envelope))  # as many rows as the topics have partitions
-    topic = typed_transactions(envelope, also={"_same": same_text()})
-    records = read_lake_records(objects).where(F.col("corrupt_record").isNull())
-    lake = records.select("topic", "partition", "start_offset", same_text().alias("_same"), *typed_records()).join(edges, ["topic", "partition"])
+    topic = typed_transactions(envelope, also=also)
+    records = lake_records(object_lines(objects, keep=["modified"]), keep=["modified"]).where(F.col("corrupt_record").isNull())
+    made = [c.alias(name) for name, c in also.items()]
+    lake = records.select("topic", "partition", "start_offset", F.col("modified").alias("msg_ts"), *typed_records(), *made).join(edges, ["topic", "partition"])
 
-    key = ["topic", "partition", "_same"]
-    last = lake.where(F.col("start_offset") == F.col("_last")).groupBy(*key).agg(F.first(F.struct(*typed)).alias("row"), F.count(F.lit(1)).alias("n"))
+    key, rest = ["topic", "partition", "_same"], ["msg_ts", *TYPED_FROM, *(name for name in also if name != "_same")]
+    last = lake.where(F.col("start_offset") == F.col("_last")).groupBy(*key).agg(F.first(F.struct(*rest)).alias("row"), F.count(F.lit(1)).alias("n"))
     overlap = topic.join(edges, ["topic", "partition"]).where(F.col("_next").isNull() | (F.col("offset") < F.col("_next")))
     held = overlap.groupBy(*key).agg(F.count(F.lit(1)).alias("held"))
     left = last.join(held, key, "left").withColumn("n", F.col("n") - F.coalesce("held", F.lit(0))).where("n > 0")
-    left = left.select("topic", "partition", "row.*", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_each"))
+    left = left.select(*key, "row.*", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_each"))
 
     def named(rows: DataFrame, source: str) -> DataFrame:
-        return rows.select(F.lit(source).alias("source"), "topic", "partition", *typed)
+        return rows.select(F.lit(source).alias("source"), *key, *rest)
 
     return named(topic, "topic").union(named(lake.where(F.col("start_offset") < F.col("_last")), "lake")).union(named(left, "lake"))
+
+
+def clean_ledger(objects: DataFrame, envelope: DataFrame) -> DataFrame:
+    """The list of transactions to base totals on: topic and typed fields, with what is known to go wrong put right.
+
+    Lake and topic together make the history, in which a statement that was sent
+    again counts once, also if one sending is in the lake and the other in the
+    topic.  Amounts and dates that the typed table can't read are read by the
+    wider rules of `repairs`, and account numbers in scientific notation become
+    the one known account that fits.  What stays unknown is kept as it is.
+    """
+    ensure_checkpoint_dir(objects.sparkSession)
+    wide = {"amount_cad": parse_wide_amount(F.col("cad_text")), "amount_usd": parse_wide_amount(F.col("usd_text")), "txn_date": parse_wide_date(F.col("transaction_date"))}
+    rows = timed_history(objects, envelope, also={f"_{c}": value for c, value in wide.items()})
+    rows = rows.withColumns({c: F.coalesce(c, f"_{c}") for c in wide}).select("topic", "_same", "msg_ts", *TYPED_FROM).checkpoint()
+
+    # Resent rows carry no other accounts than those that stay, so accounts can be learnt from all rows.
+    fits = account_fits(rows).where("found = 1").select("account_number", "kind", "only")
+    kept = without_resends(rows).select("topic", *TYPED_FROM)
+    mangled = F.coalesce(is_mangled(), F.lit(False))
+    restored = kept.where(mangled).withColumn("kind", account_kind()).join(fits, ["account_number", "kind"], "left")
+    restored = restored.withColumn("account_number", F.coalesce("only", "account_number")).select(*kept.columns)
+    return kept.where(~mangled).union(restored)

@@ -1,5 +1,7 @@
 """Reports over the landed JSON lake: records, credits, inventory, typing, reconciliation."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from ledgerlake.sources.lake import object_lines, path_partition, path_start_off
 EXTRA_LAKE_KEYS = {"Balance": "balance"}
 
 
-def lake_records(lines: DataFrame) -> DataFrame:
-    """Parse (path, line_no, line) rows into lake records.
+def lake_records(lines: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Parse (path, line_no, line) rows into lake records, with their `keep` columns.
 
     A line that is a JSON object gives field text for the eight header keys
     and `balance`; any other line is corrupt and kept whole in
@@ -33,6 +35,7 @@ def lake_records(lines: DataFrame) -> DataFrame:
         path_start_offset(F.col("path")).alias("start_offset"),
         *keys.values(),
         "corrupt_record",
+        *keep,
     )
 
 

@@ -26,13 +26,17 @@ def drop_tombstones(envelope: DataFrame) -> DataFrame:
     return envelope.where(F.col("value").isNotNull())
 
 
+def record_json(fields: dict[str, Column], nulls: bool = True) -> Column:
+    """A record as a compact JSON object with its keys in the given order; NULL fields are written as null or, without `nulls`, left out."""
+    return F.to_json(F.struct(*[c.alias(name) for name, c in fields.items()]), {"ignoreNullFields": str(not nulls).lower()})
+
+
 def encode_records(records: DataFrame, columns: tuple[str, ...] = HEADER) -> DataFrame:
     """Each row's `columns` as a compact UTF-8 JSON object in column order (the message value).
 
     NULL fields are written as JSON null, so every record carries every key.
     """
-    obj = F.to_json(F.struct(*[F.col(f"`{c}`").alias(c) for c in columns]), {"ignoreNullFields": "false"})
-    return records.select(obj.cast("binary").alias("value"))
+    return records.select(record_json({c: F.col(f"`{c}`") for c in columns}).cast("binary").alias("value"))
 
 
 def distinct_messages(envelope: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.fields import parse_amount
 from ledgerlake.operators.messages import typed_records
 from ledgerlake.schema import FIELD_COLUMNS, HEADER
+from ledgerlake.session import ensure_checkpoint_dir
+from ledgerlake.sources.topic import write_topic
 
 # One CSV field after a separator: text in quotes (with "" for a quote
 # inside), if any, and plain text up to the next comma.  Records are matched
@@ -128,11 +130,10 @@ def with_headers(records: DataFrame) -> DataFrame:
     return fields.join(headers, "file_name").where(F.col("line_no") != F.col("_h")).drop("_h")
 
 
-def statement_record_errors(lines: DataFrame) -> DataFrame:
-    """Data records whose field count differs from their file's header (the quarantine)."""
-    rec = with_headers(statement_records(lines))
+def record_errors(records: DataFrame) -> DataFrame:
+    """Records with their header -> those whose field count differs from it, with both counts (the quarantine)."""
     n, expected = F.size("fields"), F.size("header")
-    return rec.where(n != expected).select(
+    return records.where(n != expected).select(
         "file_name",
         "line_no",
         n.cast("int").alias("field_count"),
@@ -141,31 +142,52 @@ def statement_record_errors(lines: DataFrame) -> DataFrame:
     )
 
 
-def publish_statements(lines: DataFrame) -> DataFrame:
-    """One JSON message value per well-formed data record.
+def statement_record_errors(lines: DataFrame) -> DataFrame:
+    """Data records whose field count differs from their file's header."""
+    return record_errors(with_headers(statement_records(lines)))
+
+
+def record_messages(records: DataFrame) -> DataFrame:
+    """Records with their header -> one JSON message value per well-formed record.
 
     The value maps each header name as written to its field text, in header
     order, as compact JSON that keeps non-ASCII text.  Records whose field
     count differs from the header are left to the quarantine.  Of a repeated
-    header name the last field counts.  Copies of a file or line publish
-    again: nothing is deduplicated.
+    header name the last field counts.
     """
-    rec = with_headers(statement_records(lines))
-    good = rec.where(F.size("fields") == F.size("header"))
+    good = records.where(F.size("fields") == F.size("header"))
     header, fields = F.col("header"), F.col("fields")
     last = F.transform(F.array_distinct(header), lambda h: F.get(fields, (F.size(header) - F.array_position(F.reverse(header), h)).cast("int")))
     value = F.to_json(F.map_from_arrays(F.array_distinct(header), last))
     return good.select("file_name", "line_no", value.alias("value"))
 
 
-def _typed_records(records: DataFrame) -> DataFrame:
-    """Records with their header -> typed columns and balance; all NULL if the field count differs from the header's."""
+def publish_statements(lines: DataFrame) -> DataFrame:
+    """The message of every well-formed data record (see `record_messages`).
+
+    Copies of a file or line publish again: nothing is deduplicated.
+    """
+    return record_messages(with_headers(statement_records(lines)))
+
+
+def named_fields(records: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Records with their header -> (file_name, line_no, record, complete) and the fields under some header names.
+
+    `names` gives each name's column.  Blanks around a name in the header don't
+    count, and of a repeated name the last field does.  A field is NULL if the
+    header lacks its name or the record isn't `complete`, that is if its field
+    count differs from the header's.
+    """
     backwards = F.reverse(F.transform("header", lambda h: F.trim(h)))
-    rec = records.select("file_name", "line_no", "fields", backwards.alias("_names"), (F.size("fields") == F.size("header")).alias("complete"))
-    names = {**dict(zip(HEADER, FIELD_COLUMNS)), "Balance": "balance_text"}
+    rec = records.select("file_name", "line_no", "record", "fields", backwards.alias("_names"), (F.size("fields") == F.size("header")).alias("complete"))
     at = {c: F.array_position("_names", F.lit(h)).cast("int") for h, c in names.items()}
     found = [F.when(F.col("complete") & (n > 0), F.get("fields", F.size("fields") - n)).alias(c) for c, n in at.items()]
-    texts = rec.select("file_name", "line_no", "complete", *found)
+    return rec.select("file_name", "line_no", "record", "complete", *found)
+
+
+def typed_statement_records(lines: DataFrame) -> DataFrame:
+    """Every data record as typed columns and balance, with `complete`; all values NULL if its field count differs from the header's."""
+    texts = named_fields(with_headers(statement_records(lines)), {**dict(zip(HEADER, FIELD_COLUMNS)), "Balance": "balance_text"})
     return texts.select("file_name", "line_no", "complete", *typed_records(), parse_amount(F.col("balance_text")).alias("balance"))
 
 
@@ -177,7 +199,7 @@ def statement_transactions(lines: DataFrame) -> DataFrame:
     lacks gives NULL; of a repeated name the last column counts.  Records
     whose field count differs from the header are left to the quarantine.
     """
-    return _typed_records(with_headers(statement_records(lines))).where("complete").drop("complete")
+    return typed_statement_records(lines).where("complete").drop("complete")
 
 
 def statement_balance_check(lines: DataFrame, bucket_lines: int = LINE_BUCKET) -> DataFrame:
@@ -192,7 +214,7 @@ def statement_balance_check(lines: DataFrame, bucket_lines: int = LINE_BUCKET) -
     one of a bucket takes the last one of the bucket before, so no file is put
     in order in one task.
     """
-    rows = _typed_records(with_headers(statement_records(lines))).select("file_name", "line_no", "amount_cad", "balance")
+    rows = typed_statement_records(lines).select("file_name", "line_no", "amount_cad", "balance")
     rows = rows.withColumn("_bucket", F.expr(f"line_no div {int(bucket_lines)}"))
     within = Window.partitionBy("file_name", "_bucket").orderBy("line_no")
     rows = rows.withColumns({"_first": F.row_number().over(within) == 1, "_before": F.lag("balance").over(within)})
@@ -270,15 +292,17 @@ SELECT file_name, group_first, copies FROM g WHERE copies >= 2
 """
 
 
-def publish_statement_lines(lines: DataFrame, target: str, topic: str, quarantine_path: str, fmt: str = "kafka", options: dict | None = None) -> None:
-    """The statement producer as a batch job.
+def publish_statement_lines(lines: DataFrame, target: str, topic: str, quarantine_path: str, fmt: str = "kafka", options: dict | None = None) -> DataFrame:
+    """The statement producer as a batch job; returns what it sent (file_name, line_no, value).
 
     Records whose field count differs from their header go to the
     quarantine table at `quarantine_path` (Parquet, appended); every other
     data record is published as one keyless JSON message to `topic`.  The
     write returns after all producers have flushed.
     """
-    from ledgerlake.sources.topic import write_topic
-
-    statement_record_errors(lines).write.mode("append").parquet(quarantine_path)
-    write_topic(publish_statements(lines).select("value"), target, topic, fmt=fmt, options=options)
+    ensure_checkpoint_dir(lines.sparkSession)
+    records = with_headers(statement_records(lines)).checkpoint()
+    record_errors(records).write.mode("append").parquet(quarantine_path)
+    messages = record_messages(records)
+    write_topic(messages.select("value"), target, topic, fmt=fmt, options=options)
+    return messages

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import analyses, lake, tables
+from ledgerlake.operators import analyses, history, lake, refill, tables
 from ledgerlake.operators.messages import typed_transactions
 from ledgerlake.schema import TYPED_COLUMNS
 from ledgerlake.sources.tables import read_table
-from ledgerlake.sources.versioned import read_current
+from ledgerlake.sources.versioned import read_current, write_version
 from ledgerlake.streaming.runner import scratch_root
 
 
@@ -76,3 +76,21 @@ def run_analyzers(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_root(spark, "run_analyzers")
     typed_lake_records(spark, data_dir).select(*analyses.SHOWN_COLUMNS).write.parquet(f"{root}/view")
     return analyses.run_analyzers(spark.read.parquet(f"{root}/view"), analyses.SUPPLIED, f"{root}/results")
+
+
+def refill_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the lake's records to a topic again, for which a folder stands in, and return what was sent; corrupt lines go to a table of their own."""
+    root = scratch_root(spark, "refill_topic")
+    records = lake.read_lake_records(_objects(spark, data_dir))
+    records.where("corrupt_record is not null").write.parquet(f"{root}/corrupt")
+    refill.refill_messages(records).write.parquet(f"{root}/messages")
+    messages = spark.read.parquet(f"{root}/messages")
+    refill.send_in_order(messages, f"{root}/sent", fmt="parquet")
+    return messages
+
+
+def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ledger of all transactions as a table and read its published version."""
+    root = scratch_root(spark, "clean_ledger")
+    write_version(history.clean_ledger(_objects(spark, data_dir), read_table(spark, data_dir, "topic_messages")), root)
+    return read_current(spark, root)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import lake, statements
+from ledgerlake.operators import balances, lake, statements
 from ledgerlake.schema import FIELD_COLUMNS
 from ledgerlake.sources.lake import read_lake_lines
 from ledgerlake.sources.tables import read_table
@@ -17,11 +17,16 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statements.publish_statements(_lines(spark, data_dir))
+    """Publish the statement files to a topic, for which a folder stands in, and return what was sent."""
+    root = scratch_root(spark, "publish_statements")
+    return statements.publish_statement_lines(_lines(spark, data_dir), f"{root}/sent", "statements", f"{root}/quarantine", fmt="parquet")
 
 
 def statement_record_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statements.statement_record_errors(_lines(spark, data_dir))
+    """Write the records that can't be published to a table of their own and read it."""
+    quarantine = f"{scratch_root(spark, 'statement_record_errors')}/quarantine"
+    statements.statement_record_errors(_lines(spark, data_dir)).write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def statement_header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +52,16 @@ def statement_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.statement_balance_check(_all_lines(spark, data_dir))
 
 
+def statement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements before which transactions of their account are missing."""
+    return balances.statement_gaps(read_table(spark, data_dir, "balance_lines"))
+
+
+def net_worth_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What all accounts together are worth on each day."""
+    return balances.net_worth_by_day(read_table(spark, data_dir, "balance_lines"))
+
+
 def statements_to_credit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the statement files, land the topic as a JSON lake and list the credits in that lake.
 

@@ -6,6 +6,7 @@ which are read line by line and may be of any size.
 Both are turned into (path, line_no, line) rows and parsed the same way.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +31,10 @@ def path_start_offset(path):
     return F.regexp_extract(path, START_OFFSET_PATTERN, 1).try_cast("bigint")
 
 
-def object_lines(objects: DataFrame) -> DataFrame:
-    """(path, line_no, line) for every non-empty line of every object; line_no is 1-based."""
-    exploded = objects.select("path", F.posexplode(F.split(F.col("content"), "\n", -1)).alias("pos", "line"))
-    return exploded.where(F.col("line") != "").select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+def object_lines(objects: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """(path, line_no, line) for every non-empty line of every object, with the object's `keep` columns; line_no is 1-based."""
+    exploded = objects.select("path", *keep, F.posexplode(F.split(F.col("content"), "\n", -1)).alias("pos", "line"))
+    return exploded.where(F.col("line") != "").select("path", *keep, (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def read_lake_objects(

@@ -62,17 +62,19 @@ def read_topic(
     return df
 
 
-def write_topic(values: DataFrame, target: str, topic: str, fmt: str = "kafka", options: dict[str, str] | None = None) -> None:
+def write_topic(values: DataFrame, target: str, topic: str | None = None, fmt: str = "kafka", options: dict[str, str] | None = None) -> None:
     """Publish each row's `value` (and `key` when present) as one message.
 
-    A batch write returns only after every task has flushed its producer,
-    so all messages are sent when this returns.  For a folder stand-in the
-    rows are appended with the topic name.
+    Messages go to `topic`, or without one to the topic in each row; a
+    `partition` column says which of its partitions they go to.  A task sends its
+    rows in their order.  A batch write returns only after every task has flushed
+    its producer, so all messages are sent when this returns; a task that is run
+    again sends its messages again.  For a folder stand-in the rows are appended
+    with the topic name.
     """
-    cols = ["value"] + (["key"] if "key" in values.columns else [])
-    out = values.select(*[F.col(c).cast("binary").alias(c) for c in cols])
+    out = values.select(*[F.col(c).cast("binary").alias(c) for c in ("value", "key") if c in values.columns],
+                        *[c for c in ("partition",) if c in values.columns], (F.col("topic") if topic is None else F.lit(topic)).alias("topic"))
     if fmt == "kafka":
-        opts = {"kafka.bootstrap.servers": target, "topic": topic, **(options or {})}
-        out.write.format("kafka").options(**opts).save()
+        out.write.format("kafka").options(**{"kafka.bootstrap.servers": target, **(options or {})}).save()
     else:
-        out.withColumn("topic", F.lit(topic)).write.mode("append").format(fmt).options(**(options or {})).save(target)
+        out.write.mode("append").format(fmt).options(**(options or {})).save(target)

@@ -16,11 +16,11 @@ def test_csv_round_trip(spark, scratch_dir):
     with open(path, "w", encoding="utf-8", newline="") as f:
         f.write(text)
     df = read_statement_csv(spark, path)
-    rows = df.collect()
+    rows = df.orderBy("line_no").collect()
     assert [r["Description 1"] for r in rows[:2]] == ["A, B", 'SAY "HI"']
     assert rows[0]["Cheque Number"] == "" and rows[0]["_corrupt_record"] is None
     assert rows[2]["_corrupt_record"] is not None
-    good = df.where("_corrupt_record IS NULL")
+    good = df.where("_corrupt_record IS NULL").orderBy("line_no")
     values = encode_records(good)
     assert json.loads(bytes(values.first()["value"]).decode())["CAD$"] == "-65.54"
     env = values.selectExpr("CAST(NULL AS BINARY) AS key", "value", "'t' AS topic", "0 AS partition",
