@@ -67,6 +67,40 @@ class Filter:
         return found
 
 
+class Sums:
+    """Counts of phrases by number, added up over what a task reads, as rows of KEYS.
+
+    At most about `most` numbers are held for each length of phrase; when they
+    are more than half of that after adding up, they are given out.
+    """
+
+    def __init__(self, lengths: int, most: int = 1 << 21):
+        self.most = most
+        self.held: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(lengths)]
+
+    def add(self, length: int, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+        held = self.held[length - 1]
+        held.append(np.unique(keys, return_counts=True))
+        if sum(len(k) for k, _ in held) > self.most:
+            held[:] = [self._summed(length)]
+            if len(held[0][0]) > self.most // 2:
+                yield from self.flush(length)
+
+    def _summed(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = (np.concatenate(c) for c in zip(*self.held[length - 1]))
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        return keys[first], np.add.reduceat(counts[order], first)
+
+    def flush(self, length: int) -> Iterator[pa.RecordBatch]:
+        if any(len(k) for k, _ in self.held[length - 1]):
+            keys, counts = self._summed(length)
+            columns = [np.full(len(keys), length, np.int32), keys.view(np.int32), counts.astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["words", "key", "n"])
+        self.held[length - 1] = []
+
+
 def _filter_bits(phrases: DataFrame, bits: int) -> DataFrame:
     """The parts of the bit arrays (words, at, bits) in which some phrases (words, key) set a bit."""
     key = F.col("key").cast("long").bitwiseAND((1 << 32) - 1)
@@ -144,6 +178,7 @@ def frequent_parts(texts: DataFrame, folder: str, min_count: int, longest: int,
     spark = texts.sparkSession
     asked: list[Filter | None] = [None] * shards
     now, step = Filter(longest, bits), 0
+    totals: dict[int, str] = {}  # where the latest counts of each length of phrase are
     while any(a is None or not np.array_equal(a.words, now.words) for a in asked):
         shard = step % shards
         step += 1
@@ -152,19 +187,28 @@ def frequent_parts(texts: DataFrame, folder: str, min_count: int, longest: int,
         told = spark.sparkContext.broadcast((now, asked[shard]))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known, before = told.value
+            sums = Sums(longest)
             for _, phrases in _by_language(batches):
-                for length, _, keys in phrases.counted(longest, *told.value):
-                    distinct, n = np.unique(keys, return_counts=True)
-                    columns = [np.full(len(distinct), length, np.int32), distinct.view(np.int32), n.astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["words", "key", "n"])
+                for length, _, keys in phrases.counted(longest, known, before):
+                    # What has reached the threshold needs no more counting here.
+                    yield from sums.add(length, keys[~known.has(length, keys)])
+            for length in range(1, longest + 1):
+                yield from sums.flush(length)
 
         texts.where(F.col("shard") == shard).select("lang", "text").mapInArrow(count, KEYS).write.parquet(f"{folder}/keys/step={step}")
         told.destroy()
         asked[shard] = now
-        found = spark.read.schema(KEYS + ", step int").parquet(f"{folder}/keys")
-        changed = [r["words"] for r in found.where(F.col("step") == step).select("words").distinct().collect()]
-        totals = found.where(F.col("words").isin(changed)).groupBy("words", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-        now = now.with_bits(_filter_bits(totals, bits).toArrow())
+        found = spark.read.schema(KEYS).parquet(f"{folder}/keys/step={step}")
+        changed = [r["words"] for r in found.select("words").distinct().collect()]
+        # Rare phrases so far, one row each, are carried on instead of adding up all steps again.
+        for path in {totals[words] for words in changed if words in totals}:
+            lengths = [words for words in changed if totals.get(words) == path]
+            found = found.union(spark.read.schema(KEYS).parquet(path).where(F.col("words").isin(lengths) & (F.col("n") < min_count)))
+        path = f"{folder}/totals/step={step}"
+        found.groupBy("words", "key").agg(F.least(F.sum("n"), F.lit(min_count)).cast("int").alias("n")).write.parquet(path)
+        totals.update(dict.fromkeys(changed, path))
+        now = now.with_bits(_filter_bits(spark.read.schema(KEYS).parquet(path).where(F.col("n") >= min_count), bits).toArrow())
     return now
 
 

@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from ledgerlake.llm.collocations import collocations
+from ledgerlake.llm.collocations import Sums, collocations
 from tests.llm.rows import documents, odd_documents
 
 UPPER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
@@ -54,3 +55,17 @@ def test_odd_documents_and_none(spark):
     rows = [(t, None) for _, t in odd_documents()]
     assert {tuple(r) for r in collocations(documents(spark, odd_documents()), min_count=2).collect()} == plain(rows, 2, 5, 2000)
     assert collocations(documents(spark, [])).count() == 0
+
+
+def test_sums_give_every_count_whatever_they_hold():
+    rng, expected = np.random.default_rng(1), Counter()
+    sums, rows = Sums(2, most=50), []
+    for k in range(40):
+        keys = rng.integers(0, 1 << 32, 30, dtype=np.uint32) if k % 3 else np.full(k, 7, np.uint32)
+        expected.update((1 + k % 2, int(x)) for x in keys)
+        rows += sums.add(1 + k % 2, keys)
+    rows += [*sums.flush(1), *sums.flush(2), *sums.flush(2)]
+    got = Counter()
+    for r in (r for batch in rows for r in batch.to_pylist()):
+        got[r["words"], r["key"] % (1 << 32)] += r["n"]
+    assert got == expected
