@@ -120,3 +120,9 @@ def test_merchants_named_in_the_tables(spark):
     questions = [tuple(r) for r in spark.read.parquet(f"{data}/questions.parquet").select("question_id", "description").collect()]
     got = {tuple(r) for r in question_jobs.question_merchants(spark, data).collect()}
     assert got == plain_merchants(questions, merchants) and got
+
+
+def test_words_of_questions_are_never_broadcast(spark, capsys):
+    question_jobs.question_merchants(spark, sf_dir("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
