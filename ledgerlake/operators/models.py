@@ -159,7 +159,7 @@ def intent_examples(questions: DataFrame, completions: DataFrame) -> DataFrame:
     spark = questions.sparkSession
     done = completions.dropDuplicates(["question_id", "attempt"]).where(F.col("finish_reason") == "stop")
     cleaned = done.select("question_id", "attempt", cleaned_code(F.col("completion")).alias("generated_code"))
-    empty = spark.createDataFrame([], TYPED_SCHEMA)
+    empty = spark.createDataFrame([], TYPED_SCHEMA).limit(0)  # known to be empty when a query is planned, so nothing is left to run
     ran = run_completions(spark, empty, cleaned)
     accepted = ran.where(F.col("status") == "ok").select(
         "question_id", "attempt", query_template(F.col("generated_code")).alias("template")
