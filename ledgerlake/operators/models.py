@@ -16,6 +16,7 @@ from ledgerlake.functions.text import cleaned_code, question_key
 from ledgerlake.operators.messages_sql import with_typed
 from ledgerlake.operators.questions import run_completions
 from ledgerlake.schema import TYPED_SCHEMA
+from ledgerlake.session import ensure_checkpoint_dir
 
 
 def _month_index(d: Column) -> Column:
@@ -102,11 +103,9 @@ def account_spend_profiles(txns: DataFrame) -> DataFrame:
         month_start(F.col("txn_date")).alias("month"), (-F.col("amount_cad")).cast("double").alias("x"),
     )
     kinds = [k for k, _ in MERCHANT_KINDS] + ["other"]
-    by_kind = debits.groupBy("account_number").pivot("kind", kinds).agg(F.sum("x")).na.fill(0.0)
-    totals = debits.groupBy("account_number").agg(
-        F.sum("x").alias("total"), F.count_distinct("month").alias("months")
-    )
-    prof = by_kind.join(totals, "account_number")
+    monthly = debits.groupBy("account_number", "month", "kind").agg(F.sum("x").alias("x"))
+    by_kind = [F.sum(F.when(F.col("kind") == k, F.col("x")).otherwise(0.0)).alias(k) for k in kinds]
+    prof = monthly.groupBy("account_number").agg(*by_kind, F.sum("x").alias("total"), F.count_distinct("month").alias("months"))
     shares = [(F.col(k) / F.col("total")).alias(f"share_{k}") for k in kinds]
     return prof.select(
         "account_number", *shares, "months", F.log1p(F.col("total") / F.col("months")).alias("log_monthly_spend")
@@ -116,9 +115,11 @@ def account_spend_profiles(txns: DataFrame) -> DataFrame:
 def account_spend_clusters(txns: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     """Cluster accounts by spending profile (merchant-kind shares, activity, size) with k-means.
 
-    Features are scaled to equal spread, so that no single one decides.
+    Features are scaled to equal spread, so that no single one decides.  The
+    profiles are stored first, since k-means reads them once per step.
     """
-    prof = account_spend_profiles(txns)
+    ensure_checkpoint_dir(txns.sparkSession)
+    prof = account_spend_profiles(txns).checkpoint(eager=True)
     features = [c for c in prof.columns if c != "account_number"]
     model = Pipeline(
         stages=[

@@ -251,3 +251,8 @@ def test_spend_profiles_and_clusters(spark):
     clusters = account_spend_clusters(spending_rows, k=3).collect()
     assert {r["account_number"] for r in clusters} == set(prof)
     assert {r["cluster"] for r in clusters} <= {0, 1, 2}
+
+
+def test_clusters_are_fitted_on_stored_profiles(spark, capsys):
+    model_jobs.account_spend_clusters(spark, sf_dir("sf0.001")).explain()
+    assert "FileScan" not in capsys.readouterr().out
