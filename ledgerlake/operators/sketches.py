@@ -1,34 +1,39 @@
 """Approximate summaries and sampling over the typed transaction table.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Spark's
+Distinct counts use HyperLogLog sketches and quantiles use Spark's
 mergeable quantile summaries: both are built per task and merged, so their
-memory is fixed per group whatever the group's size.
+memory is bounded per group whatever the group's size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.messages_sql import with_typed
 from ledgerlake.operators.spending import normalized_account_type
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Distinct-count sketches have 2 to this power registers: a relative standard deviation of 0.8 %.
+DISTINCT_REGISTERS = 14
 # Quantile accuracy: rank error is about 1 / QUANTILE_ACCURACY of a group's rows.
 QUANTILE_ACCURACY = 10_000
 
 
+def _distinct(value: str) -> Column:
+    """Estimated number of distinct values; the sketch of a small group is as small as the group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(value), DISTINCT_REGISTERS))
+
+
 def approx_distinct_merchants_per_account(txns: DataFrame) -> DataFrame:
     """Estimated distinct merchants (exact text) per account with any merchant."""
     return (
         txns.where(F.col("merchant").isNotNull())
         .groupBy("account_number")
-        .agg(F.approx_count_distinct("merchant", DISTINCT_RSD).alias("merchants"))
+        .agg(_distinct("merchant").alias("merchants"))
     )
 
 
 def approx_daily_active_accounts(txns: DataFrame) -> DataFrame:
     """Estimated distinct accounts with a transaction, per transaction day."""
-    return txns.groupBy("txn_date").agg(F.approx_count_distinct("account_number", DISTINCT_RSD).alias("accounts"))
+    return txns.groupBy("txn_date").agg(_distinct("account_number").alias("accounts"))
 
 
 def approx_amount_quantiles(txns: DataFrame) -> DataFrame:

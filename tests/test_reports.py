@@ -256,3 +256,15 @@ def test_spend_profiles_and_clusters(spark):
 def test_clusters_are_fitted_on_stored_profiles(spark, capsys):
     model_jobs.account_spend_clusters(spark, sf_dir("sf0.001")).explain()
     assert "FileScan" not in capsys.readouterr().out
+
+
+def test_distinct_counts_of_many_small_groups(spark, capsys):
+    from ledgerlake.operators.sketches import approx_distinct_merchants_per_account
+
+    rows = spark.range(9000).selectExpr("cast(id % 3000 AS string) AS account_number", "if(id % 3 = 0, '', cast(id AS string)) AS merchant")
+    found = approx_distinct_merchants_per_account(rows)
+    assert {r["merchants"]: r["count"] for r in found.groupBy("merchants").count().collect()} == {1: 1000, 3: 2000}
+    capsys.readouterr()
+    found.explain()
+    # Its groups share sorted memory; a plain hash aggregate holds a full sketch for each.
+    assert "ObjectHashAggregate" in capsys.readouterr().out
