@@ -76,14 +76,21 @@ def full_transaction_history(objects: DataFrame, envelope: DataFrame) -> DataFra
 def timed_history(objects: DataFrame, envelope: DataFrame, also: dict[str, Column] | None = None) -> DataFrame:
     """`full_transaction_history` with `_same`, msg_ts and columns made from the field texts.
 
-    A lake record's msg_ts is the time its object was written.
+    A lake record's msg_ts is the time its object was written.  Messages and
+    records are needed twice, so they are parsed once and stored; objects that
+    the topic still holds in full aren't read.
     """
+    ensure_checkpoint_dir(objects.sparkSession)
     also = {"_same": same_text(), **(also or {})}
-    edges = F.broadcast(_edges(objects, envelope))  # as many rows as the topics have partitions
-    topic = typed_transactions(envelope, also=also)
-    records = lake_records(object_lines(objects, keep=["modified"]), keep=["modified"]).where(F.col("corrupt_record").isNull())
+    edges = F.broadcast(_edges(objects, envelope).checkpoint())  # as many rows as the topics have partitions
+    topic = typed_transactions(envelope, also=also).checkpoint()
+    p = F.col("path")
+    older = objects.withColumns({"topic": path_topic(p), "partition": path_partition(p)}).join(edges, ["topic", "partition"])
+    older = older.where(path_start_offset(p) <= F.col("_last")).select(*objects.columns)
+    records = lake_records(object_lines(older, keep=["modified"]), keep=["modified"]).where(F.col("corrupt_record").isNull())
     made = [c.alias(name) for name, c in also.items()]
-    lake = records.select("topic", "partition", "start_offset", F.col("modified").alias("msg_ts"), *typed_records(), *made).join(edges, ["topic", "partition"])
+    lake = records.select("topic", "partition", "start_offset", F.col("modified").alias("msg_ts"), *typed_records(), *made)
+    lake = lake.checkpoint().join(edges, ["topic", "partition"])
 
     key, rest = ["topic", "partition", "_same"], ["msg_ts", *TYPED_FROM, *(name for name in also if name != "_same")]
     last = lake.where(F.col("start_offset") == F.col("_last")).groupBy(*key).agg(F.first(F.struct(*rest)).alias("row"), F.count(F.lit(1)).alias("n"))

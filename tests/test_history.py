@@ -173,3 +173,8 @@ def test_restored_account_numbers_of_the_table(spark):
     assert got == plain_fits(rows) and sum(got.values())
 
 
+
+
+def test_history_parses_its_sources_once(spark, capsys):
+    message_jobs.full_transaction_history(spark, sf_dir("sf0.001")).explain()
+    assert "FileScan" not in capsys.readouterr().out
