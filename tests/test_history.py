@@ -176,5 +176,5 @@ def test_restored_account_numbers_of_the_table(spark):
 
 
 def test_history_parses_its_sources_once(spark, capsys):
-    message_jobs.full_transaction_history(spark, sf_dir("sf0.001")).explain()
+    jobs.full_transaction_history(spark, sf_dir("sf0.001")).explain()
     assert "FileScan" not in capsys.readouterr().out
