@@ -1,5 +1,6 @@
 """Many generated queries at once: equal ones run once, and each text keeps its own outcome."""
 
+from ledgerlake.operators.answers import question_answer_accuracy
 from ledgerlake.operators.query_batches import run_queries
 from ledgerlake.operators.query_guard import bare
 from ledgerlake.operators.questions import run_completions
@@ -42,3 +43,10 @@ def test_previews_keep_the_names_of_their_columns(spark):
     codes = [(1, 1, "SELECT count(*) AS a FROM transactions"), (2, 1, "SELECT count(*) AS b FROM transactions"), (3, 1, "select count(*) as b from transactions")]
     ran = run_completions(spark, transactions(spark), spark.createDataFrame(codes, "question_id long, attempt int, generated_code string"))
     assert {r["question_id"]: r["output"] for r in ran.collect()} == {1: '[{"a":2}]', 2: '[{"b":2}]', 3: '[{"b":2}]'}
+
+
+def test_accuracy_of_answers_in_another_spelling(spark):
+    checked = spark.createDataFrame([(1, "SELECT merchant FROM transactions"), (2, "SELECT memo FROM transactions")], "question_id long, query string")
+    codes = [(1, 1, "SELECT merchant AS m\nFROM transactions;"), (2, 1, "select merchant from transactions"), (2, 2, "SELECT memo FROM transactions")]
+    got = question_answer_accuracy(transactions(spark), checked, spark.createDataFrame(codes, "question_id long, attempt int, generated_code string"))
+    assert {tuple(r) for r in got.collect()} == {("SELECT merchant FROM transactions", 1, 1, 1, 1.0), ("SELECT memo FROM transactions", 1, 1, 0, 0.0)}
