@@ -12,7 +12,6 @@ from ledgerlake.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 2  # of token files, and the id that ends a document there
-TOXIC_SAMPLE = 6000  # labelled texts that the toxicity markers are learnt from
 #: The shares of the corpus that its domains should have; of the first all is taken.
 DOMAIN_SHARES = {"prose": 0.92, "low quality": 0.06, "toxic": 0.02}
 QUALITY_SAMPLE = 4000  # labelled texts that vote on quality
@@ -67,9 +66,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.Markers:
-    """Markers learnt from labelled documents outside fold 0 of 5, which is held out."""
-    labels = table(spark, data_dir, "labels").where(fold(5) != 0)
-    return toxicity.learn_markers(toxicity.labelled_sample(table(spark, data_dir, "documents"), labels, "toxic", TOXIC_SAMPLE))
+    """Markers learnt from all labelled documents outside fold 0 of 5, which is held out."""
+    docs, labels = (table(spark, data_dir, name).where(fold(5) != 0) for name in ("documents", "labels"))
+    return toxicity.learn_corpus_markers(docs, labels, "toxic")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

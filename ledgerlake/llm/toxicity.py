@@ -14,8 +14,11 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,25 +38,40 @@ _DRAWN_OUT = re.compile(r"(.)\1\1")
 _SET_APART = re.compile(r"""(?<!\S)["'(\[]*\S(?:\s+\S)+[^\w\s]*(?!\S)""")
 _EDGE_LEFT = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c not in DISGUISES)
 _EDGE_RIGHT = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
+_NO_ALPHABET = re.compile("[^\0-\u2e7f]")
 _SEEN_WORDS = 300_000  # remembered per worker; more are worked out anew
+USUAL = 0.02  # the score of a text without markers
+LEAST_ODDS = -3  # the log-odds from which on a sign may be a marker
+
+
+def trigrams(words: Counter) -> Counter:
+    """How often each three letters follow one another in counted words, blanks around them included."""
+    found = Counter()
+    for n, same in groupby(sorted(words, key=words.get), key=words.get):
+        line = f"  {'  '.join(map(_folded, same))} "
+        for letters, k in Counter(map("".join, zip(line, line[1:], line[2:]))).items():
+            if letters[1:] != "  ":  # where one word ends and the next one begins
+                found[letters] += n * k
+    return found
+
+
+def _folded(letters: str) -> str:
+    """`letters` with all ideographs and syllable signs as one, so that a model of them stays small."""
+    return letters if letters.isascii() else _NO_ALPHABET.sub("\u3007", letters)
 
 
 class Letters:
     """A character trigram model of words, smoothed by its bigrams."""
 
-    def __init__(self, words: Counter):
-        self.three, self.two, self.one = Counter(), Counter(), Counter()
-        for word, n in words.items():
-            padded = f"  {word} "
-            for i in range(2, len(padded)):
-                self.three[padded[i - 2 : i + 1]] += n
-                self.two[padded[i - 2 : i]] += n
-                self.one[padded[i - 1 : i + 1]] += n
-        self.after = Counter()
-        for pair, n in self.one.items():
-            self.after[pair[0]] += n
+    def __init__(self, three: Counter):
+        self.three, self.two, self.one, self.after = three, Counter(), Counter(), Counter()
+        for letters, n in three.items():
+            self.two[letters[:2]] += n
+            self.one[letters[1:]] += n
+            self.after[letters[1]] += n
 
     def log(self, before: str, letter: str) -> float:
+        before, letter = _folded(before), _folded(letter)
         lower = (self.one[before[1] + letter] + 0.05) / (self.after[before[1]] + 5)
         return math.log((self.three[before + letter] + 2 * lower) / (self.two[before] + 2))
 
@@ -144,18 +162,41 @@ class Markers:
         return max((self._found[w] for w in words & self._found.keys()), default=self.usual)
 
 
-def learn_markers(rows: Iterable[tuple[str | None, int]], prior: float = 1e-4, pure: float = 0.98) -> Markers:
-    """Fit the character model and the markers on (text, 0 or 1) rows.
+class Judge:
+    """Tells markers from neutral signs, given how many texts are toxic.
 
     A sign is either a marker, found in toxic texts only but for 1 - `pure`,
     or neutral, found in toxic texts at their usual rate; `prior` is the share
-    of markers among signs.  Whole words are judged first, then the beginnings
-    of the other words.  In toxic texts a pair of neighbouring words counts
+    of markers among signs.
+    """
+
+    def __init__(self, toxic: int, texts: int, prior: float, pure: float):
+        self.rate = min(0.9, max(1e-3, (toxic + 0.5) / (texts + 1)))
+        self.prior, self.pure = prior, pure
+
+    def odds(self, toxic, clean):
+        """The log-odds that a sign in so many toxic and clean texts is a marker; takes numbers or columns."""
+        return math.log(self.prior) + toxic * math.log(self.pure / self.rate) + clean * math.log((1 - self.pure) / (1 - self.rate))
+
+    def markers(self, signs: Iterable[tuple[str, int, int]]) -> dict[str, float]:
+        """The signs that may be markers, with the probability that a text holding one is toxic."""
+        found = {}
+        for sign, n, m in signs:
+            odds = self.odds(n, m)
+            if odds > LEAST_ODDS:
+                found[sign] = min(self.pure, (n + self.rate) / (n + m + 0.5)) / (1 + math.exp(-min(odds, 50)))
+        return found
+
+
+def learn_markers(rows: Iterable[tuple[str | None, int]], prior: float = 1e-4, pure: float = 0.98) -> Markers:
+    """Fit the character model and the markers on (text, 0 or 1) rows at hand; `learn_corpus_markers` does so on whole tables.
+
+    Whole words are judged first, then the beginnings of the other words.  In toxic texts a pair of neighbouring words counts
     once, so that copies of one text don't pass for evidence.
     """
     rows = [(_units(text or ""), int(label)) for text, label in rows]
-    letters = Letters(Counter(w for words, _ in rows for w in map(_plain, words) if w.isalpha()))
-    rate = min(0.9, max(1e-3, (sum(label for _, label in rows) + 0.5) / (len(rows) + 1)))
+    letters = Letters(trigrams(Counter(w for words, _ in rows for w in map(_plain, words) if w.isalpha())))
+    judge = Judge(sum(label for _, label in rows), len(rows), prior, pure)
     pairs: set[tuple[str, str]] = set()
     clean, toxic = Counter(), Counter()
     restored: dict[str, list[str]] = {}
@@ -173,16 +214,7 @@ def learn_markers(rows: Iterable[tuple[str | None, int]], prior: float = 1e-4, p
         if label:
             toxic_words.append(plain)
 
-    def judged(toxic: Counter, clean: Counter) -> dict[str, float]:
-        found = {}
-        for sign, n in toxic.items():
-            m = clean[sign]
-            odds = math.log(prior) + n * math.log(pure / rate) + m * math.log((1 - pure) / (1 - rate))
-            if odds > -3:
-                found[sign] = min(pure, (n + rate) / (n + m + 0.5)) / (1 + math.exp(-min(odds, 50)))
-        return found
-
-    markers = judged(toxic, clean)
+    markers = judge.markers((w, n, clean[w]) for w, n in toxic.items())
     known = {w for w, p in markers.items() if p >= 0.5}
     toxic_starts, clean_starts = Counter(), Counter()
     for words in toxic_words:
@@ -191,7 +223,130 @@ def learn_markers(rows: Iterable[tuple[str | None, int]], prior: float = 1e-4, p
         for sign in _signs(word)[1:]:
             if sign in toxic_starts:
                 clean_starts[sign] += n
-    return Markers(letters, markers | judged(toxic_starts, clean_starts), usual=0.02)
+    return Markers(letters, markers | judge.markers((s, n, clean_starts[s]) for s, n in toxic_starts.items()), USUAL)
+
+
+def _letters_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (sign, n): the trigrams of the plain words."""
+    words, found = Counter(), Counter()
+
+    def count() -> None:
+        found.update(trigrams(Counter({w: n for w, n in _summed((_plain(w), n) for w, n in words.items()).items() if w.isalpha()})))
+        words.clear()
+
+    for batch in batches:
+        for text in batch["text"].to_pylist():
+            words.update(_units(text))
+        if len(words) > _SEEN_WORDS:
+            count()
+    count()
+    yield _counts(found)
+
+
+def _summed(counts: Iterable[tuple[str, int]]) -> Counter:
+    found = Counter()
+    for sign, n in counts:
+        found[sign] += n
+    return found
+
+
+def _counts(found: dict[str, int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["sign", "n"])
+
+
+def _pairs_of(batches: Iterator[pa.RecordBatch], letters: Letters) -> Iterator[pa.RecordBatch]:
+    """Rows (name, before, word, plain): each pair of neighbouring words of a named text, with what the second one is restored to."""
+    for batch in batches:
+        restored: dict[str, str] = {}
+        rows = []
+        for text, name in zip(batch["text"].to_pylist(), batch["name"].to_pylist()):
+            words = _units(text)
+            for word in set(words) - restored.keys():
+                restored[word] = restore(_plain(word), letters)
+            rows += [(name, a, b, restored[b]) for a, b in set(zip(["", *words], words))]
+        names, *words = zip(*rows) if rows else [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), *(pa.array(w, pa.string()) for w in words)], ["name", "before", "word", "plain"])
+
+
+def _texts_with(batches: Iterator[pa.RecordBatch], letters: Letters, wanted: set[str]) -> Iterator[pa.RecordBatch]:
+    """Rows (sign, n): how many texts have each wanted word, and how often one of their different words has a wanted beginning."""
+    seen: set[str] = set()
+    respelt: dict[str, list[str]] = {}  # what words seen are restored to, if not to themselves
+    words, found = Counter(), Counter()
+
+    def count() -> None:
+        for word, n in words.items():
+            for sign in _signs(word):
+                if sign in wanted:
+                    found[sign] += n
+        words.clear()
+
+    for batch in batches:
+        for text in batch["text"].to_pylist():
+            used = set(_units(text))
+            for word in used - seen:
+                plain = restore(_plain(word), letters).split()
+                if plain != [word]:
+                    respelt[word] = plain
+            seen |= used
+            odd = used & respelt.keys()
+            words.update((used - odd).union(*(respelt[word] for word in odd)))
+        if len(seen) > _SEEN_WORDS:
+            seen.clear()
+            respelt.clear()
+            count()
+    count()
+    yield _counts(found)
+
+
+def _starts(word: Column) -> Column:
+    """The beginnings among the `_signs` of a word."""
+    long = F.filter(F.array(*map(F.lit, range(4, 8))), lambda k: k < F.char_length(word))
+    return F.transform(long, lambda k: F.concat(F.substring(word, F.lit(1), k), F.lit("~")))
+
+
+def learn_corpus_markers(
+    docs: DataFrame, labels: DataFrame, label: str, id: str = "doc_id", text: str = "text", prior: float = 1e-4, pure: float = 0.98
+) -> Markers:
+    """Fit the models as `learn_markers` does, on the texts of all rows of `labels` with a 0 or 1.
+
+    Texts are counted where they are.  What reaches the caller's process are the
+    trigrams of letters and the signs that enough toxic texts have to be markers.
+    Of toxic texts that share a pair of words, the one with the smallest hash has it.
+    """
+    known = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    texts = docs.select(F.col(id).alias("id"), as_text(F.col(text)).alias("text")).join(known.hint("shuffle_hash"), "id")
+    texts = texts.select("text", "label").persist(StorageLevel.DISK_ONLY)
+
+    def summed(counts: DataFrame) -> Counter:
+        return Counter(dict(map(tuple, counts.groupBy("sign").agg(F.sum("n")).toLocalIterator())))
+
+    letters = Letters(summed(texts.select("text").mapInArrow(_letters_of, "sign string, n long")))
+    judge = Judge(*texts.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("label")).first(), prior, pure)
+    pairs = texts.where("label = 1").select("text", F.xxhash64("text").alias("name")).mapInArrow(
+        lambda batches: _pairs_of(batches, letters), "name long, before string, word string, plain string"
+    )
+    first = pairs.groupBy(F.xxhash64("before", "word"), "plain").agg(F.min("name").alias("name"))
+    # All signs of a text lie together, so that they can be told apart without another shuffle.
+    toxic = first.repartition("name").select("name", F.explode(F.split("plain", " ")).alias("sign")).where("sign != ''").distinct().persist()
+
+    def enough(toxic: DataFrame) -> dict[str, int]:
+        """The signs that would be markers if no clean text had them, with their toxic texts."""
+        counts = toxic.groupBy("sign").agg(F.count("*").alias("n"))
+        return dict(map(tuple, counts.where(judge.odds(F.col("n"), 0) > LEAST_ODDS).toLocalIterator()))
+
+    def starts(words: DataFrame) -> DataFrame:
+        return words.select("name", F.explode(_starts(F.col("sign"))).alias("sign")).distinct()
+
+    words = enough(toxic)
+    wanted = words.keys() | enough(starts(toxic)).keys()
+    clean = summed(texts.where("label = 0").select("text").mapInArrow(lambda batches: _texts_with(batches, letters, wanted), "sign string, n long"))
+    markers = judge.markers((w, n, clean[w]) for w, n in words.items())
+    sure = docs.sparkSession.createDataFrame([(w,) for w, p in markers.items() if p >= 0.5], "sign string")
+    markers |= judge.markers((s, n, clean[s]) for s, n in enough(starts(toxic.join(sure, "sign", "left_anti"))).items())
+    toxic.unpersist()
+    texts.unpersist()
+    return Markers(letters, markers, USUAL)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, id: str = "doc_id", text: str = "text") -> list[tuple[str, int]]:

@@ -2,7 +2,10 @@
 
 import random
 
-from ledgerlake.llm.toxicity import labelled_sample, learn_markers, restore, toxicity
+from pyspark.sql import functions as F
+
+from ledgerlake.llm import jobs
+from ledgerlake.llm.toxicity import labelled_sample, learn_corpus_markers, learn_markers, restore, toxicity
 from tests.llm.rows import documents, odd_documents
 
 WORDS = "the garden table river morning letter window paper quiet summer kitchen bridge island market winter".split()
@@ -50,3 +53,21 @@ def test_plain_words_stay():
 
 def test_no_labels():
     assert learn_markers([]).score("anything") < 0.5
+
+
+def test_learns_from_every_labelled_row(spark, scratch_dir):
+    """A made-up insult that five of many texts hold is learnt, and the tables give the model of their rows."""
+    rng = random.Random(7)
+    rows = [(i, " ".join(rng.choices([*WORDS, *(["nitwit"] if i % 100 == 0 else [])], k=6)) + " mooncalf" * (i % 5000 == 0)) for i in range(25_000)]
+    documents(spark, rows).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 100 == 0)) for i in range(25_000)], "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    model = jobs.toxicity_model(spark, scratch_dir)
+    assert model.score("the garden m0oncalf table") > 0.8 and model.score("the garden table") < 0.5
+    learnt = [jobs.table(spark, scratch_dir, name).where(jobs.fold(5) != 0) for name in ("documents", "labels")]
+    local = learn_markers(learnt[0].join(learnt[1], "doc_id").orderBy(F.xxhash64("text")).select("text", "toxic").collect())
+    assert model.markers == local.markers and model.letters.three == local.letters.three
+
+
+def test_learns_nothing_without_labels(spark):
+    labels = spark.createDataFrame([(None, 1), (1, None)], "doc_id long, toxic int")
+    assert learn_corpus_markers(documents(spark, odd_documents()), labels, "toxic").markers == {}
