@@ -18,7 +18,8 @@ def merge_into_table(spark: SparkSession, updates: DataFrame, root: str) -> str:
     A key already present is replaced by the incoming row, a new key is
     inserted, nothing is deleted; re-applying the same batch gives the same
     table.  The merged table is written as a new version and published
-    atomically.  Incoming copies of a key count once.  This rewrites the
+    atomically.  Incoming copies of a key count once.  `updates` is read
+    twice, so persist it if it is costly to compute.  This rewrites the
     table per batch; a table format with an in-place MERGE would rewrite
     only the files holding touched keys.
     """
@@ -27,6 +28,6 @@ def merge_into_table(spark: SparkSession, updates: DataFrame, root: str) -> str:
         merged = incoming
     else:
         existing = read_current(spark, root).select(*TYPED_COLUMNS)
-        kept = existing.join(incoming.select(*MESSAGE_KEY), list(MESSAGE_KEY), "left_anti")
+        kept = existing.join(updates.select(*MESSAGE_KEY), list(MESSAGE_KEY), "left_anti")
         merged = kept.unionByName(incoming)
     return write_version(merged.repartition("topic", "partition", F.floor(F.col("offset") / 100_000)), root, partition_by=["topic"])

@@ -63,11 +63,12 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_messages_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge messages sent before 2024-07-01, then all messages, then all again."""
     root = scratch_root(spark, "merge_messages_into_table")
-    envelope = read_table(spark, data_dir, "topic_messages")
-    first = envelope.where(F.col("timestamp") < F.lit("2024-07-01 00:00:00+00:00").cast("timestamp"))
-    tables.merge_into_table(spark, typed_transactions(first), root)
-    tables.merge_into_table(spark, typed_transactions(envelope), root)
-    tables.merge_into_table(spark, typed_transactions(envelope), root)
+    # Decoded once for all batches; copies of a message are left to the merge.
+    messages = typed_transactions(read_table(spark, data_dir, "topic_messages"), dedupe=False).persist()
+    first = messages.where(F.col("msg_ts") < F.lit("2024-07-01 00:00:00+00:00").cast("timestamp"))
+    for batch in (first, messages, messages):
+        tables.merge_into_table(spark, batch, root)
+    messages.unpersist()
     return read_current(spark, root).select(*TYPED_COLUMNS)
 
 

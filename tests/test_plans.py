@@ -61,3 +61,15 @@ def test_every_job_takes_the_same_texts_for_records(spark):
     assert typed == landed == {0: "123.0", 1: "a", 2: None}
     assert [decoded[n][0] for n in range(len(texts))] == ["ok"] * 3 + ["not_json"] * 6 + ["not_object"] * 3 + ["not_json"]
     assert {n: c for n, (status, c) in decoded.items() if status == "ok"} == typed
+
+
+def test_messages_are_decoded_once_for_all_merges(spark, monkeypatch):
+    merge, plans = lake_jobs.tables.merge_into_table, []
+
+    def seen(spark, updates, root):
+        plans.append(updates._jdf.queryExecution().withCachedData().toString())
+        return merge(spark, updates, root)
+
+    monkeypatch.setattr(lake_jobs.tables, "merge_into_table", seen)
+    lake_jobs.merge_messages_into_table(spark, sf_dir())
+    assert len(plans) == 3 and all("InMemoryRelation" in plan for plan in plans), plans
