@@ -18,6 +18,7 @@ linked when their sets' Jaccard similarity reaches a threshold.
 
 A set of identical texts counts as one throughout, no list or group is cut
 short, and no pair is written out but those that connect a class of texts.
+Tables with a row per text are merged, never broadcast through the driver.
 Sets and shingles are told apart by 64-bit hashes.
 """
 
@@ -147,7 +148,7 @@ def _meetings(candidates: DataFrame, share: Fraction) -> DataFrame:
         .withColumn("hub", F.min("first").over(Window.partitionBy("shingle", "run")))
         .select("shingle", "size", "hub")
     )
-    return meets.join(runs, ["shingle", "size"]).where("text_set != hub").select("text_set", "hub").distinct()
+    return meets.join(runs.hint("merge"), ["shingle", "size"]).where("text_set != hub").select("text_set", "hub").distinct()
 
 
 class Lists:
@@ -264,16 +265,16 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: str = "0.8", id: st
         .groupBy("chunk")
         .applyInPandas(lambda rows: _candidates(rows, share), "text_set long, size long, shingles binary, rare array<long>")
         .dropDuplicates(["text_set"])
-        .join(classes.select("text_set", "copies"), "text_set")
+        .join(classes.select("text_set", "copies").hint("merge"), "text_set")
         .checkpoint(eager=True)
     )
 
     groups = connected_components(_meetings(candidates, share), "text_set", "hub").withColumnRenamed("node", "text_set").withColumnRenamed("component", "group")
-    members = candidates.select("text_set", F.octet_length("shingles").alias("bytes")).join(groups, "text_set").checkpoint(eager=True)
+    members = candidates.select("text_set", F.octet_length("shingles").alias("bytes")).join(groups.hint("merge"), "text_set").checkpoint(eager=True)
     sizes = members.groupBy("group").agg(F.ceil(F.sum("bytes") / (8 * PART_SHINGLES)).cast("int").alias("parts"))
-    placed = members.join(sizes, "group").select("text_set", "group", "parts")
+    placed = members.join(sizes.hint("merge"), "group").select("text_set", "group", "parts")
     dealt = (
-        candidates.drop("rare").join(placed, "text_set")
+        candidates.drop("rare").join(placed.hint("merge"), "text_set")
         .withColumn("own", F.pmod(F.xxhash64("text_set"), "parts").cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("group", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"),
@@ -284,16 +285,16 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: str = "0.8", id: st
     ).checkpoint(eager=True)
 
     components = connected_components(found.where("other is not null"), "text_set", "other").withColumnRenamed("node", "text_set")
-    smallest = components.join(classes, "text_set").groupBy("component").agg(F.min("first_id").alias("component_id"))
+    smallest = components.join(classes.hint("merge"), "text_set").groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = found.where("other is null").groupBy("text_set").agg(F.sum("links").alias("links"))
     known = (
-        classes.join(components.join(smallest, "component"), "text_set", "left")
-        .join(linked, "text_set", "left")
+        classes.join(components.join(smallest.hint("merge"), "component").hint("merge"), "text_set", "left")
+        .join(linked.hint("merge"), "text_set", "left")
         .select("text_set", F.coalesce("component_id", "first_id").alias("component_id"),
                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
         .checkpoint(eager=True)
     )
-    return named.join(known, "text_set", "left").select(
+    return named.join(known.hint("merge"), "text_set", "left").select(
         "id", "text_set", "n_shingles", F.when(F.col("text_set").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
@@ -308,4 +309,4 @@ def drop_near_copies(docs: DataFrame, words: int = 5, similarity: str = "0.8", i
     found = near_copies(docs.select(key.alias("id"), docs[text].alias("text")), words, similarity, "id", "text")
     stay = found.where("id = component_id").select(F.col("id").alias("key")).distinct()
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), key.alias("key"))
-    return rows.join(stay, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return rows.join(stay.hint("merge"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")

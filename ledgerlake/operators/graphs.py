@@ -19,6 +19,25 @@ from ledgerlake.operators.patterns import transfer_pairs
 from ledgerlake.session import ensure_checkpoint_dir
 
 
+def next_labels(both: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round over edges (a, b) in both directions: each node takes its smallest neighbouring label, then its label's label.
+
+    Labels are one row per node and there are many rounds, so they are never
+    broadcast: each copy would pass through the driver and stay there for a while.
+    """
+    neighbour = (
+        both.join(labels.hint("merge"), both["b"] == labels["node"])
+        .groupBy("a")
+        .agg(F.min("label").alias("nl"))
+    )
+    step = labels.join(neighbour.hint("merge"), labels["node"] == neighbour["a"], "left").select(
+        "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+    )
+    return step.alias("s").join(step.alias("t").hint("merge"), F.col("s.label") == F.col("t.node"), "left").select(
+        F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")
+    )
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int | None = None) -> DataFrame:
     """(node, component) where component is the smallest node in the node's component.
 
@@ -38,19 +57,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"components not settled after {max_rounds} rounds")
-        neighbour = (
-            both.join(labels, both["b"] == labels["node"])
-            .groupBy("a")
-            .agg(F.min("label").alias("nl"))
-        )
-        step = labels.join(neighbour, labels["node"] == neighbour["a"], "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        hop = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left").select(
-            F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")
-        )
+        hop = next_labels(both, labels)
         hop = hop.checkpoint(eager=True)
-        changed = hop.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
+        changed = hop.join(labels.withColumnRenamed("label", "old").hint("merge"), "node").where(F.col("label") != F.col("old")).limit(1).count()
         labels = hop
         if changed == 0:
             break
