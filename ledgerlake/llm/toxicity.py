@@ -39,6 +39,7 @@ _SET_APART = re.compile(r"""(?<!\S)["'(\[]*\S(?:\s+\S)+[^\w\s]*(?!\S)""")
 _EDGE_LEFT = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c not in DISGUISES)
 _EDGE_RIGHT = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 _NO_ALPHABET = re.compile("[^\0-\u2e7f]")
+_BITMAP = 1 << 26  # bits that tell labelled ids from others: 8 MB
 _SEEN_WORDS = 300_000  # remembered per worker; more are worked out anew
 USUAL = 0.02  # the score of a text without markers
 LEAST_ODDS = -3  # the log-odds from which on a sign may be a marker
@@ -305,6 +306,24 @@ def _starts(word: Column) -> Column:
     return F.transform(long, lambda k: F.concat(F.substring(word, F.lit(1), k), F.lit("~")))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`docs` (id, text) joined with `labels` (id, label).
+
+    A bitmap of the labelled ids' hashes first leaves out most other texts where
+    they are read, so that they aren't sent anywhere.  Its size is bounded; with
+    very many ids it lets more texts through, which the join then drops.
+    """
+    spot = F.pmod(F.xxhash64("id"), F.lit(_BITMAP))
+    bitmap = (
+        labels.select(F.col("id").cast(docs.schema["id"].dataType)).select(spot.alias("spot"))
+        .groupBy(F.bitmap_bucket_number("spot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits"))
+    )
+    marked = F.expr("cast(conv(hex(substring(bits, cast(bit div 8 as int) + 1, 1)), 16, 10) as int) & shiftleft(1, cast(bit % 8 as int)) != 0")
+    near = docs.select("id", "text", F.bitmap_bucket_number(spot).alias("bucket"), F.bitmap_bit_position(spot).alias("bit"))
+    near = near.join(F.broadcast(bitmap), "bucket").where(marked).select("id", "text")
+    return near.join(labels.hint("shuffle_hash"), "id")
+
+
 def learn_corpus_markers(
     docs: DataFrame, labels: DataFrame, label: str, id: str = "doc_id", text: str = "text", prior: float = 1e-4, pure: float = 0.98
 ) -> Markers:
@@ -315,7 +334,7 @@ def learn_corpus_markers(
     Of toxic texts that share a pair of words, the one with the smallest hash has it.
     """
     known = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    texts = docs.select(F.col(id).alias("id"), as_text(F.col(text)).alias("text")).join(known.hint("shuffle_hash"), "id")
+    texts = labelled_texts(docs.select(F.col(id).alias("id"), as_text(F.col(text)).alias("text")), known)
     texts = texts.select("text", "label").persist(StorageLevel.DISK_ONLY)
 
     def summed(counts: DataFrame) -> Counter:

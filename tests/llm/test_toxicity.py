@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import jobs
-from ledgerlake.llm.toxicity import labelled_sample, learn_corpus_markers, learn_markers, restore, toxicity
+from ledgerlake.llm.toxicity import labelled_sample, labelled_texts, learn_corpus_markers, learn_markers, restore, toxicity
 from tests.llm.rows import documents, odd_documents
 
 WORDS = "the garden table river morning letter window paper quiet summer kitchen bridge island market winter".split()
@@ -71,3 +71,23 @@ def test_learns_from_every_labelled_row(spark, scratch_dir):
 def test_learns_nothing_without_labels(spark):
     labels = spark.createDataFrame([(None, 1), (1, None)], "doc_id long, toxic int")
     assert learn_corpus_markers(documents(spark, odd_documents()), labels, "toxic").markers == {}
+
+
+def test_repeated_ids_and_labels(spark):
+    """Each text counts once per label of its id, also if ids repeat, have both labels or none."""
+    rng = random.Random(9)
+    rows = [(i % 900, made_up(rng, i % 900 % 9 == 0)) for i in range(1000)] + odd_documents()
+    marks = [(i, int(i % 9 == 0)) for i in range(700)] + [(i, 0) for i in range(0, 700, 50)] + [(8, 0), (9, None), (None, 1), (5000, 1)]
+    docs, labels = documents(spark, rows), spark.createDataFrame(marks, "doc_id long, toxic int")
+    joined = docs.join(labels.where("toxic is not null"), "doc_id").orderBy(F.xxhash64("text")).select("text", "toxic").collect()
+    model, local = learn_corpus_markers(docs, labels, "toxic"), learn_markers(joined)
+    assert model.markers == local.markers and model.letters.three == local.letters.three
+
+
+def test_only_labelled_texts_move(spark):
+    """Texts without a label are left out before the join that sends texts to their labels."""
+    docs = spark.createDataFrame([(i, f"text {i}") for i in [None, *range(3000), 7]], "id long, text string")
+    found = labelled_texts(docs, spark.createDataFrame([(7, 1), (None, 1), (2999, 0), (2999, 1), (9999, 0)], "id long, label int"))
+    assert sorted(map(tuple, found.collect())) == [(7, "text 7", 1), (7, "text 7", 1), (2999, "text 2999", 0), (2999, "text 2999", 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "ShuffledHashJoin" in plan
