@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.fields import parse_amount, parse_legacy_amount
-from ledgerlake.functions.json_text import computed_once, utf8_text, value_text, with_object
+from ledgerlake.functions.json_text import computed_once, utf8_text, with_object, with_texts
 from ledgerlake.operators.messages import distinct_messages, typed_records
 from ledgerlake.schema import FIELD_COLUMNS, HEADER
 from ledgerlake.sources.lake import object_lines, path_partition, path_start_offset, path_topic
@@ -25,8 +25,8 @@ def lake_records(lines: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     parsed = with_object(lines, F.col("line"))
     obj = F.col("_obj")
     keys = {**dict(zip(HEADER, FIELD_COLUMNS)), **EXTRA_LAKE_KEYS}
-    corrupt = F.when(obj.isNull(), F.col("line")).otherwise(value_text(obj["corrupt_record"]))
-    parsed = computed_once(parsed, *[value_text(obj[k]).alias(c) for k, c in keys.items()], corrupt.alias("corrupt_record"))
+    parsed = with_texts(parsed, {c: obj[k] for k, c in keys.items()} | {"corrupt_record": obj["corrupt_record"]})
+    parsed = parsed.withColumn("corrupt_record", F.when(obj.isNull(), F.col("line")).otherwise(F.col("corrupt_record")))
     return parsed.select(
         "path",
         "line_no",

@@ -1,5 +1,7 @@
 """Physical plans: scans read only needed columns, and Python runs only where it must."""
 
+import re
+
 import pytest
 
 from ledgerlake.plans import lake as lake_jobs
@@ -73,3 +75,18 @@ def test_messages_are_decoded_once_for_all_merges(spark, monkeypatch):
     monkeypatch.setattr(lake_jobs.tables, "merge_into_table", seen)
     lake_jobs.merge_messages_into_table(spark, sf_dir())
     assert len(plans) == 3 and all("InMemoryRelation" in plan for plan in plans), plans
+
+
+@pytest.mark.parametrize("job", [message_jobs.typed_transactions, lake_jobs.read_lake_records])
+def test_records_are_read_by_methods_that_the_jvm_compiles(spark, capsys, job):
+    """HotSpot leaves methods of more than 8000 bytes to its interpreter."""
+    frame = job(spark, sf_dir())
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows its code only after it ran
+    try:
+        capsys.readouterr()
+        frame.select("*").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000, sizes
