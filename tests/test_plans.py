@@ -6,6 +6,7 @@ import pytest
 
 from ledgerlake.plans import lake as lake_jobs
 from ledgerlake.plans import messages as message_jobs
+from ledgerlake.plans import questions as question_jobs
 from ledgerlake.plans import spending as spending_jobs
 from tests.conftest import sf_dir
 
@@ -90,3 +91,13 @@ def test_records_are_read_by_methods_that_the_jvm_compiles(spark, capsys, job):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000, sizes
+
+
+def test_generated_queries_read_a_small_table_in_one_task(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the table is written in several files
+    try:
+        table = question_jobs.materialized_transactions(spark, sf_dir())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(table.inputFiles()) > 1 and table.rdd.getNumPartitions() == 1
