run_analyzers: hand accounts to Python many at a time

Symptom: An analysis by account took seconds of Python for a few thousand accounts, and more for each file that the view had.
Evidence: Each account went to Python as a stream of its own, about 4 ms each; an account was also taken apart by the files its rows lay in, so 20,329 accounts made 44,383 pieces.
Fix: Sorted rows go to Python in full frames and are parted by account there, small results go back together, and tasks take ranges of accounts, so only accounts on a border or with very many rows are taken apart.
Effect: at 1 GB of input CPU 2888 -> 598 s, shuffle 0.21 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.23 GB, longest task 179 -> 21 s, peak JVM execution memory of a task 84 -> 36 MB; at 6 GB of input CPU 15346 -> 2334 s, shuffle 1.25 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.42 GB, longest task 665 -> 48 s, peak JVM execution memory of a task 336 -> 38 MB; with hot keys, at 1 GB of input CPU 3032 -> 590 s, shuffle 0.21 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.23 GB, longest task 189 -> 20 s, peak JVM execution memory of a task 84 -> 36 MB.

@@ -9,8 +9,11 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +22,8 @@ from pyspark.sql import types as T
 #: What analyses see of the transactions.
 SHOWN_COLUMNS = ("account_number", "account_type", "amount_cad", "merchant", "txn_date")
 
-# An account's rows are dealt over so many tasks if its analysis can put partial results together.
-ACCOUNT_PARTS = 64
+# Results of so many rows at most are put together before they go back to Spark.
+RESULT_ROWS = 10_000
 
 Batches = Iterator[pd.DataFrame]
 
@@ -49,15 +52,63 @@ class Analysis:
     amount: str = "amount_cad"
 
 
-def _by_account(rows: DataFrame, keys: list[str], function: Callable, schema: T.StructType) -> DataFrame:
-    """Call `function(account, batches)` for each group; the account stays beside its results."""
+def _stretches(frames: Batches, gaps: dict[str, str]) -> Iterator[tuple[str | None, pd.DataFrame]]:
+    """(account, rows) for each stretch of rows of one account in frames that are sorted by `_account`."""
+    for frame in frames:
+        if frame.empty:
+            continue
+        codes, accounts = pd.factorize(frame.pop("_account"))
+        missing = {c: frame.pop(gap) for c, gap in gaps.items()}
+        ends = [*(np.flatnonzero(np.diff(codes)) + 1), len(frame)]
+        for start, end in zip([0, *ends], ends):
+            rows = frame.iloc[start:end].reset_index(drop=True)
+            for c, gap in missing.items():
+                null = gap.to_numpy()[start:end]
+                if null.any():
+                    rows[c] = rows[c].astype(object).mask(null, None) if rows[c].dtype == bool else rows[c].astype("float64").mask(null)
+            yield (None if codes[start] < 0 else accounts[codes[start]]), rows
+
+
+def _joined(results: Iterator[tuple[str | None, pd.DataFrame]], columns: list[str]) -> Batches:
+    """Results with their account beside them, those with the same columns and types put together."""
+    held, size = [], 0
+
+    def together() -> pd.DataFrame:
+        frame = pd.concat([r for _, r in held], ignore_index=True)
+        accounts = np.array([account for account, _ in held], dtype=object)
+        return frame.assign(_account=accounts.repeat([len(r) for _, r in held]))[columns]
+
+    for account, result in results:
+        kinds = result.dtypes
+        if held and (size >= RESULT_ROWS or not kinds.equals(held_kinds)):
+            yield together()
+            held, size = [], 0
+        held_kinds = kinds
+        held.append((account, result.copy()))  # the function may go on to fill the same frame
+        size += len(result) + 1
+    if held:
+        yield together()
+
+
+def _by_account(rows: DataFrame, function: Callable, schema: T.StructType) -> DataFrame:
+    """Call `function(account, batches)` for each account in each partition; the account stays beside its results.
+
+    Handing accounts over one by one takes Spark longer than most functions
+    need for an account with few rows.  So sorted rows are handed over, and are
+    parted by account here.
+    """
+    # A null would change the pandas type of whole numbers and booleans for the other accounts in a frame.
+    whole = [f.name for f in rows.schema if f.nullable and isinstance(f.dataType, (T.IntegralType, T.BooleanType))]
+    gaps = {c: f"_no_{c}" for c in whole}
+    filled = {c: F.coalesce(c, F.lit(0).cast(rows.schema[c].dataType)) for c in whole}
+    rows = rows.select("*", *[F.col(c).isNull().alias(gap) for c, gap in gaps.items()]).withColumns(filled)
 
-    def call(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        account = None if pd.isna(key[0]) else str(key[0])
-        for result in function(account, (b.drop(columns=["_account", "_part"]) for b in batches)):
-            yield result.assign(_account=account)[schema.names]
+    def call(frames: Batches) -> Batches:
+        accounts = groupby(_stretches(frames, gaps), key=itemgetter(0))
+        results = ((account, result) for account, stretches in accounts for result in function(account, map(itemgetter(1), stretches)))
+        return _joined(results, schema.names)
 
-    return rows.groupBy(*keys).applyInPandas(call, schema)
+    return rows.sortWithinPartitions("_account").mapInPandas(call, schema)
 
 
 def result_of(view: DataFrame, analysis: Analysis) -> DataFrame:
@@ -65,12 +116,14 @@ def result_of(view: DataFrame, analysis: Analysis) -> DataFrame:
     if analysis.schema is None:
         return analysis.function(view)
     schema = T.StructType([*T.StructType.fromDDL(analysis.schema).fields, T.StructField("_account", T.StringType())])
-    part = F.spark_partition_id() % ACCOUNT_PARTS if analysis.combine else F.lit(0)
-    rows = view.withColumns({"_account": F.col("account_number"), "_part": part})
-    found = _by_account(rows, ["_account", "_part"], analysis.function, schema)
-    if analysis.combine:
-        found = _by_account(found.withColumn("_part", F.lit(0)), ["_account"], analysis.combine, schema)
-    return found.drop("_account")
+    rows = view.withColumn("_account", F.col("account_number").cast("string"))
+    if not analysis.combine:
+        return _by_account(rows.repartition("_account"), analysis.function, schema).drop("_account")
+    # Each task gets a range of accounts; one with very many rows goes on over several tasks.
+    tasks = int(view.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(tasks, "_account", "_row").drop("_row")
+    found = _by_account(ranges, analysis.function, schema)
+    return _by_account(found.repartition("_account"), analysis.combine, schema).drop("_account")
 
 
 def result_path(target: str, name: str) -> str:

@@ -59,6 +59,50 @@ def test_a_common_account_is_shared_out_and_errors_in_tasks_are_kept_apart(spark
         run_analyzers(view, [ACCOUNT_TOTALS, Analysis("account_totals", account_total)], scratch_dir + "/twice")
 
 
+def _kept(account, batches):
+    return batches
+
+
+def test_accounts_with_few_rows_are_not_taken_apart(spark, scratch_dir):
+    view = _view(spark, [(str(i), "1") for i in range(200)] * 5).repartition(7)
+
+    def count(account, batches):
+        yield pd.DataFrame({"account_number": [account], "rows": [sum(len(b) for b in batches)]})
+
+    pieces = Analysis("pieces", count, "account_number string, rows long", _kept, "rows")
+    got = run_analyzers(view, [pieces], scratch_dir + "/results").first()
+    borders = int(spark.conf.get("spark.sql.shuffle.partitions")) - 1  # an account may lie on each border between two tasks
+    assert 200 <= got["result_rows"] <= 200 + borders and got["result_amount"] == 1000
+
+
+def test_an_account_gets_its_rows_as_if_it_were_alone(spark, scratch_dir):
+    large = 2**60 + 1
+    rows = [("1", large, True), ("1", 2, False), ("2", None, None), ("2", 3, True), (None, 4, True), ("", 5, None)]
+    view = spark.createDataFrame(rows, "account_number string, n long, flag boolean").coalesce(1)
+
+    def seen(account, batches):
+        for b in batches:
+            types = f"{list(b.columns)} {b['n'].dtype} {b['flag'].dtype}"
+            yield pd.DataFrame({"account": account, "types": types, "at": b.index, "n": b["n"], "flag": b["flag"]})
+
+    def unread(account, batches):
+        yield pd.DataFrame({"account": [account]})
+        yield pd.DataFrame({"account": []}, dtype=object)
+
+    kind = "account string, types string, at long, n long, flag boolean"
+    analyses = [Analysis("whole", seen, kind), Analysis("parts", seen, kind, _kept), Analysis("unread", unread, "account string")]
+    assert {r["status"] for r in run_analyzers(view, analyses, scratch_dir + "/results").collect()} == {"ok"}
+    for name in ("whole", "parts"):
+        found = [tuple(r) for r in spark.read.parquet(result_path(scratch_dir + "/results", name)).collect()]
+        assert {(a, n, flag) for a, _, _, n, flag in found} == set(rows) and len(found) == len(rows)
+    # Of these, an account may lie in two parts; the whole ones show what each function was given.
+    whole = spark.read.parquet(result_path(scratch_dir + "/results", "whole")).collect()
+    kinds = {None: "int64 bool", "": "int64 object", "1": "int64 bool", "2": "float64 object"}
+    assert {(r["account"], r["types"]) for r in whole} == {(a, f"['account_number', 'n', 'flag'] {k}") for a, k in kinds.items()}
+    assert sorted((r["account"] or "", r["at"]) for r in whole) == [("", 0), ("", 0), ("1", 0), ("1", 1), ("2", 0), ("2", 1)]
+    assert sorted(r[0] or "" for r in spark.read.parquet(result_path(scratch_dir + "/results", "unread")).collect()) == ["", "", "1", "2"]
+
+
 def test_job_over_the_lake(spark):
     typed = [r for r in lake_jobs.typed_lake_records(spark, sf_dir()).collect()]
     got = {r["analyzer"]: r for r in lake_jobs.run_analyzers(spark, sf_dir()).collect()}
