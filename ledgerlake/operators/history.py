clean_ledger: compare only texts that come again later

Symptom: The ledger shuffled over eight times its input, most of it to find the few statements that were sent again.
Evidence: Of 416 MB over 0.05 GB, 75 and 76 MB were spans of ten minutes of every text, and 124 MB were whole rows on their way to a join that drops only those of 24,347 spans.
Fix: One count per text first finds those whose rows lie more than ten minutes apart. A table of bits with a fixed size marks their rows, and only marked rows are compared and joined; the digest of a text has 16 bytes, not 32.
Effect: at 1 GB of input CPU 1212 -> 1212 s, shuffle 4.28 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.76 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 5450 -> 5444 s, shuffle 26.39 -> 12.68 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 4.75 GB, longest task 74 -> 82 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1239 -> 1261 s, shuffle 4.28 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.76 GB, longest task 35 -> 39 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -13,12 +13,28 @@ from ledgerlake.sources.lake import object_lines, path_partition, path_start_off
 # A statement is sent in one go: after so many seconds of silence, equal rows are another sending.
 SENDING_GAP = 600
 
+# Texts are marked in a table of so many bits, which has the same size for any number of them.
+TEXT_MARKS = 1 << 24
+
 
 def same_text() -> Column:
-    """A digest that records share if all eight field texts are equal; missing counts as empty."""
+    """A digest of 16 bytes that records share if all eight field texts are equal; missing counts as empty."""
     texts = [F.coalesce(c, F.lit("")) for c in FIELD_COLUMNS]
     framed = [part for t in texts for part in (F.octet_length(t).cast("string"), F.lit(":"), t)]
-    return F.unhex(F.sha2(F.concat(*framed), 256))
+    return F.unhex(F.left(F.sha2(F.concat(*framed), 256), F.lit(32)))
+
+
+def _with_mark(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add `_marked`, which is true for each row whose (topic, _same) is in `texts`, and for few others.
+
+    Every task gets a table of bits, in which each text sets the one that its
+    hash points to.  With very many texts, more of the other rows are marked.
+    """
+    spot = F.pmod(F.xxhash64("topic", "_same"), F.lit(TEXT_MARKS))
+    places = {"_word": F.shiftright(spot, 6), "_bit": (spot % 64).cast("int")}
+    marks = texts.select(*[c.alias(name) for name, c in places.items()]).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    marked = F.coalesce(F.getbit("_bits", "_bit") == 1, F.lit(False))
+    return rows.withColumns(places).join(F.broadcast(marks), "_word", "left").select(*rows.columns, marked.alias("_marked"))
 
 
 def without_resends(rows: DataFrame) -> DataFrame:
@@ -29,21 +45,27 @@ def without_resends(rows: DataFrame) -> DataFrame:
     earliest of equally large ones: charges that repeat within a sending are
     real.
 
+    Most texts occur once or within ten minutes.  Their rows stay where they are;
+    only those of other texts are compared.
+
     Rows are counted per ten minutes first, so a text that occurs very often is
     never gathered in one task: only one row for each such span is put in order.
-    The rows are read twice, so they should come from a table or a checkpoint.
+    The rows are read several times, so they should come from a table or a checkpoint.
     """
     rows = rows.withColumn("_span", F.floor(F.unix_seconds("msg_ts") / SENDING_GAP))
     of_text = ["topic", "_same"]
     at = F.unix_micros("msg_ts")
-    spans = rows.groupBy(*of_text, "_span").agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("n"))
+    apart = rows.groupBy(*of_text).agg(F.min(at).alias("first"), F.max(at).alias("last")).where(F.col("last") - F.col("first") > SENDING_GAP * 1_000_000)
+    rows = _with_mark(rows, apart)
+    compared, others = rows.where("_marked").drop("_marked"), rows.where("not _marked").drop("_marked", "_span")
+    spans = compared.groupBy(*of_text, "_span").agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("n"))
     in_order = Window.partitionBy(*of_text).orderBy("_span")
     begins = F.col("first") - F.lag("last").over(in_order) > SENDING_GAP * 1_000_000
     spans = spans.withColumn("_begins", F.coalesce(begins, F.lit(False)).cast("int")).withColumn("_sending", F.sum("_begins").over(in_order))
     sending = Window.partitionBy(*of_text, "_sending")
     spans = spans.withColumn("_size", F.struct(F.sum("n").over(sending).alias("rows"), (-F.min("first").over(sending)).alias("early")))
     extra = spans.withColumn("_largest", F.max("_size").over(Window.partitionBy(*of_text))).where(F.col("_size") != F.col("_largest"))
-    return rows.join(extra.select(*of_text, "_span"), [*of_text, "_span"], "left_anti").drop("_span")
+    return others.unionByName(compared.join(extra.select(*of_text, "_span"), [*of_text, "_span"], "left_anti").drop("_span"))
 
 
 def transactions_without_resends(envelope: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.history import full_transaction_history, transactions_without_resends
+from ledgerlake.operators import history
+from ledgerlake.operators.history import full_transaction_history, transactions_without_resends, without_resends
 from ledgerlake.operators.messages import decode_messages, typed_transactions
 from ledgerlake.operators.repairs import repair_unparsed_fields, restore_account_numbers
 from ledgerlake.plans import lake as lake_jobs
@@ -67,6 +68,25 @@ def test_resends_in_the_tables(spark, folder):
     assert {tuple(r) for r in kept} <= {tuple(r) for r in typed_transactions(envelope).collect()}
 
 
+def test_rows_that_no_later_row_repeats_stay_where_they_are(spark):
+    rows = [("t", bytearray([i]), START + dt.timedelta(seconds=s)) for i in range(100) for s in (0, i)]
+    rows += [("t", bytearray([200]), START + dt.timedelta(hours=h)) for h in range(3)]
+    stored = spark.createDataFrame(rows, "topic string, _same binary, msg_ts timestamp").repartition(5).withColumn("at", F.spark_partition_id()).checkpoint()
+    kept = without_resends(stored).withColumn("now", F.spark_partition_id()).collect()
+    assert len(kept) == 201 and all(r["now"] == r["at"] for r in kept if r["_same"] != bytearray([200]))
+
+
+@pytest.mark.parametrize("marks", [64, history.TEXT_MARKS])
+def test_resends_without_a_time_or_topic(spark, monkeypatch, marks):
+    monkeypatch.setattr(history, "TEXT_MARKS", marks)  # with few marks, rows of other texts are compared as well
+    times = {"a": [None, 0, 5000, 5000], "b": [None, None], "c": [0, 601, 601], "d": [0, 600, 1200], "e": [7]}
+    rows = [(topic, bytearray(text.encode()), None if s is None else START + dt.timedelta(seconds=s), s) for topic in ("t", None) for text, seconds in times.items() for s in seconds]
+    stored = spark.createDataFrame(rows, "topic string, _same binary, msg_ts timestamp, s int").checkpoint()
+    got = Counter((r["topic"], r["_same"].decode(), r["s"]) for r in without_resends(stored).collect())
+    kept = times | {"a": [None, 0], "c": [601, 601]}
+    assert got == Counter([("t", t, s) for t, seconds in kept.items() for s in seconds] + [(None, t, s) for t, seconds in times.items() for s in seconds])
+
+
 def lake_object(partition, start, *amounts):
     lines = "\n".join(json.dumps({"CAD$": a}) if a else "oops" for a in amounts)
     return f"landing/t/partition={partition}/t+{partition}+{start:010d}.json", lines, len(lines), START
