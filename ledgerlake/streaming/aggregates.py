@@ -7,6 +7,8 @@ summary; row-level outputs (alerts, de-duplicated messages) are appended
 through an exactly-once file sink.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from ledgerlake.functions.json_text import is_utf8, utf8_text, with_object
 from ledgerlake.operators import spending
 from ledgerlake.operators.messages import typed_transactions, usable_transactions
 from ledgerlake.operators.messages_sql import with_typed
-from ledgerlake.schema import MESSAGE_KEY
+from ledgerlake.schema import MESSAGE_KEY, TYPED_COLUMNS
 from ledgerlake.streaming.dedupe import drop_reread_copies
 
 
@@ -30,13 +32,15 @@ def dedupe_messages(envelope: DataFrame) -> DataFrame:
     return envelope.dropDuplicates(list(MESSAGE_KEY))
 
 
-def _stream_typed(envelope: DataFrame) -> DataFrame:
-    return typed_transactions(dedupe_messages(envelope), dedupe=False)
+def _stream_typed(envelope: DataFrame, columns: Iterable[str] = TYPED_COLUMNS) -> DataFrame:
+    """Typed transactions of a stream; only what they are read from goes through the de-duplication."""
+    needed = envelope.select(*MESSAGE_KEY, "timestamp", "value")
+    return typed_transactions(dedupe_messages(needed), dedupe=False, columns=columns)
 
 
 def daily_spend(envelope: DataFrame) -> DataFrame:
     """Spend, credits and count per account and transaction day."""
-    txns = usable_transactions(_stream_typed(envelope))
+    txns = usable_transactions(_stream_typed(envelope, columns=("account_number", "txn_date", "amount_cad")))
     a = F.col("amount_cad")
     return txns.groupBy("account_number", "txn_date").agg(
         F.sum(F.when(a < 0, -a).otherwise(F.lit(0))).cast(spending.MONEY).alias("spend"),

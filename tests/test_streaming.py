@@ -155,3 +155,28 @@ def test_credit_report_reads_the_landed_lake(spark, scratch_dir):
     assert sorted(map(tuple, credits), key=str) == [("1", "12.50", 12.5), (None, "7.0", 7.0)]
     assert {r["corrupt_record"] for r in records.where("corrupt_record IS NOT NULL").collect()} == set(corrupt.values())
     assert {(r["topic"], r["partition"]) for r in records.collect()} == {("made-up", 0)}
+
+
+def test_daily_spend_decodes_only_the_fields_it_uses(spark, capsys):
+    from ledgerlake.streaming import aggregates
+
+    source = table_path(sf_dir("odd"), "topic_messages")
+    aggregates.daily_spend(read_topic(spark, source, fmt="parquet", streaming=True)).explain()
+    plan = capsys.readouterr().out
+    assert "[CAD$]" in plan and "[Description 1]" not in plan and "[USD$]" not in plan
+
+
+def test_daily_spend_of_incomplete_transactions(spark):
+    from decimal import Decimal
+
+    from ledgerlake.schema import ENVELOPE
+    from ledgerlake.streaming import aggregates
+    from tests.test_history import START, message
+
+    # Made-up transactions: a refund, one message read twice, and rows that lack an account, a date or an amount.
+    full = {"Account_Number": "1", "Transaction_Date": "3/5/2024", "CAD$": "-2.50"}
+    lacking = [full | {name: text} for name in full for text in (None, "", "?") if (name, text) != ("Account_Number", "?")]
+    rows = [message(0, 0, **full), message(0, 0, **full), message(1, 0, **full | {"CAD$": 4}), message(2, 0, **full | {"CAD$": "0"})]
+    rows += [message(3 + i, 0, **fields) for i, fields in enumerate(lacking)] + [(None, None, "t", 0, 99, START, 0), (None, bytearray(b"oops"), "t", 0, 100, START, 0)]
+    got = aggregates.daily_spend(spark.createDataFrame(rows, ENVELOPE)).collect()
+    assert [(r["account_number"], str(r["txn_date"]), r["spend"], r["credits"], r["txns"]) for r in got] == [("1", "2024-03-05", Decimal("2.50"), Decimal(4), 3)]
